@@ -160,3 +160,45 @@ def log_profile(messages: DataFrame) -> DataFrame:
         F.max(F.when(valid, F.col("event_time"))).alias("last_event"),
         F.max(F.when(valid, delay)).alias("max_delay_ms"),
     )
+
+
+def late_dropping_counts_exact(events: DataFrame, delay_ms: int = 300_000, size_ms: int = 60_000) -> DataFrame:
+    """Per-window counts as a watermarked stream in arrival order would emit them, computed in batch.
+
+    The watermark seen by a message is the greatest event time among messages
+    with strictly earlier arrival, minus ``delay_ms``; a message counts if its
+    window ends after that watermark.  Windows are emitted once the final
+    watermark (greatest event time minus ``delay_ms``) has passed their end.
+
+    The running maximum over arrival order is split in two so no task holds
+    the whole stream: a running maximum over per-minute arrival buckets (one
+    small row per minute of arrival), and inside each minute a running
+    maximum over the strictly earlier arrivals of that minute.
+    """
+    arrival_us = F.unix_micros(F.col("arrival"))
+    ev = events.select(
+        F.col("event_ms"),
+        arrival_us.alias("_arr"),
+        F.floor(arrival_us / 60_000_000).alias("_minute"),
+    )
+    per_minute = ev.groupBy("_minute").agg(F.max("event_ms").alias("_minute_max"))
+    before_minute = per_minute.select(
+        "_minute",
+        F.max("_minute_max")
+        .over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_minute"),
+    )
+    earlier_in_minute = Window.partitionBy("_minute").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
+    seen = ev.withColumn("_in_minute", F.max("event_ms").over(earlier_in_minute)).join(before_minute, "_minute")
+    watermark = F.greatest(F.col("_in_minute"), F.col("_before_minute")) - delay_ms
+    start_ms = F.floor(F.col("event_ms") / size_ms) * size_ms
+    counted = seen.withColumn("_start", start_ms).where(
+        watermark.isNull() | (F.col("_start") + size_ms > watermark)
+    )
+    final_watermark = events.agg((F.max("event_ms") - delay_ms).alias("_final"))
+    per_window = counted.groupBy("_start").agg(F.count(F.lit(1)).alias("events"))
+    return per_window.join(F.broadcast(final_watermark), F.col("_start") + size_ms <= F.col("_final")).select(
+        F.timestamp_millis(F.col("_start")).alias("window_start"),
+        F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"),
+        "events",
+    )
