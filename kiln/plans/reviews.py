@@ -129,6 +129,25 @@ def review_monthly_report(spark: SparkSession, data_folder: str) -> DataFrame:
     return rv.monthly_report(scored_reviews(spark, data_folder))
 
 
+def review_polarity_model(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Learn per-word weights from star ratings and predict favourable (4-5 stars) vs unfavourable (1-2).
+
+    Reviews whose id ends in 0 or 1 are held out for testing; the model is
+    trained on the others.  Returns the held-out rows with their predicted
+    probability of being favourable.
+    """
+    from kiln.operators.polarity import fit_polarity_model, polarity_features, predict_polarity
+
+    examples = review_clean(spark, data_folder).where(F.col("original_star").isin(1, 2, 4, 5))
+    examples = examples.withColumn("label", (F.col("original_star") >= 4).cast("int"))
+    featured = polarity_features(examples, lexicon(spark, data_folder))
+    held_out = F.col("review_id").rlike("[01]$")
+    model = fit_polarity_model(featured.where(~held_out))
+    return predict_polarity(model, featured.where(held_out)).select(
+        "review_id", "label", F.col("probability_favourable").alias("probability")
+    )
+
+
 def review_sample(spark: SparkSession, data_folder: str) -> DataFrame:
     """A repeatable Bernoulli sample of about a tenth of the raw review rows."""
     raw = read_table(spark, data_folder, "review_rows")

@@ -224,6 +224,35 @@ def cart_then_buy(spark: SparkSession, data_folder: str) -> DataFrame:
     return _append(jobs.cart_buy_pairs(carts, buys, "30 minutes"), run_dir(spark, "cart_then_buy"))
 
 
+def log_counts_to_database(spark: SparkSession, data_folder: str, url: str | None = None) -> DataFrame:
+    """Streaming per-day action counts written to a relational table, each batch tagged with its id.
+
+    A replayed batch first deletes the rows an earlier attempt wrote, so the
+    table never holds a batch twice; the current count of a (day, action) is
+    its row from the latest batch.  Without ``url`` an embedded in-memory
+    database of this process is used.
+    """
+    import uuid
+
+    from kiln.sinks.jdbc import write_batch_tagged
+
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url is None else {}
+    url = url or f"jdbc:derby:memory:counts_{uuid.uuid4().hex[:8]};create=true"
+    counts = _event_stream(spark, data_folder).groupBy("day", "action").agg(F.count(F.lit(1)).alias("events"))
+    root = run_dir(spark, "log_counts_to_database")
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_batch_tagged(batch, batch_id, url, "DAILY_ACTION_COUNTS", props))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    finish(query)
+    rows = spark.read.jdbc(url, "DAILY_ACTION_COUNTS", properties=props).toDF("day", "action", "events", "batch_id")
+    latest = F.max_by(F.col("events"), F.col("batch_id"))
+    return rows.groupBy("day", "action").agg(latest.alias("events"))
+
+
 def log_region_enrich(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each streamed valid event with the sales area of its region (null when unknown)."""
     areas = read_table(spark, data_folder, "province_areas")

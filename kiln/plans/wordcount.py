@@ -60,6 +60,11 @@ def word_count_ranked_job(spark: SparkSession, data_folder: str) -> DataFrame:
     return ranked
 
 
+WORD_COUNT_PLAIN_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT lower(unnest(regexp_extract_all(line, '[A-Za-z0-9]+'))) AS word FROM corpus_lines) GROUP BY word
+"""
+
 WORD_COUNT_RANKED_SQL = """
 WITH words AS (
   SELECT lower(unnest(regexp_extract_all(line, '[A-Za-z0-9]+'))) AS word FROM corpus_lines
