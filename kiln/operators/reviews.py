@@ -93,15 +93,31 @@ def _quote(word: str) -> str:
 def segmentation_pattern(vocabulary: tuple[str, ...]) -> str:
     """A pattern whose successive matches are the longest dictionary word at each position, else one character.
 
-    Alternatives are tried in order, so listing words longest first makes the
-    first match the longest.  Words with characters outside the kept range can
-    never match and are left out.
+    The words are laid out as a trie (``好(?:看(?:极了)?)?``): at each position
+    the next character selects at most one branch, so matching costs a few
+    steps however large the dictionary, and greedy optional groups with
+    backtracking take the longest word that matches.  Words with characters
+    outside the kept range can never match and are left out.
     """
     import re
 
     han_only = re.compile(f"[{HAN_CHARACTERS}]+")
-    words = sorted({w for w in vocabulary if han_only.fullmatch(w)}, key=lambda w: (-len(w), w))
-    return "(?s)(?:" + "".join(_quote(w) + "|" for w in words) + ".)"
+    trie: dict = {}
+    for word in {w for w in vocabulary if han_only.fullmatch(w)}:
+        node = trie
+        for ch in word:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def branches(node: dict) -> str:
+        kids = sorted(k for k in node if k)
+        if not kids:
+            return ""
+        group = "(?:" + "|".join(_quote(k) + branches(node[k]) for k in kids) + ")"
+        return group + "?" if "" in node else group
+
+    words = branches(trie)
+    return "(?s)(?:" + (words + "|" if words else "") + ".)"
 
 
 def _member(token: Column, words: tuple[str, ...]) -> Column:

@@ -32,7 +32,8 @@ def map_reduce(
     ``mapper(value)`` yields (key, value) pairs.  ``reducer(a, b)`` must be
     associative and commutative, like a MapReduce combiner: it first folds
     each map batch's pairs per key, then the partial results after the
-    shuffle, so no task ever holds all values of a key.
+    shuffle, so no task ever holds all values of a key, only one partial
+    result per key and map batch.
     """
     schema = f"key {key_type}, value {value_type}"
 
@@ -47,12 +48,17 @@ def map_reduce(
             acc = fold(pair for value in batch[column] for pair in mapper(value))
             yield pd.DataFrame({"key": list(acc.keys()), "value": list(acc.values())})
 
-    def reduce_side(group: pd.DataFrame) -> pd.DataFrame:
-        acc = fold(zip(group["key"], group["value"]))
-        return pd.DataFrame({"key": list(acc.keys()), "value": list(acc.values())})
+    def reduce_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for batch in batches:
+            for k, v in zip(batch["key"], batch["value"]):
+                acc[k] = reducer(acc[k], v) if k in acc else v
+        yield pd.DataFrame({"key": list(acc.keys()), "value": list(acc.values())})
 
     partials = df.select(column).mapInPandas(map_side, schema)
-    return partials.groupBy("key").applyInPandas(reduce_side, schema)
+    # The shuffle brings all partial results of a key to one partition; one
+    # Python call then folds the whole partition (not one call per key).
+    return partials.repartition("key").mapInPandas(reduce_side, schema)
 
 
 def apply_scalar(

@@ -22,7 +22,7 @@ from kiln.streaming.sources import roll_into_files, stream_folder, stream_table
 
 # Messages per trigger of the relay.  The collector of the course used 20;
 # a replay of a whole table uses larger batches so it needs fewer triggers.
-RELAY_BATCH_LIMIT = 5000
+RELAY_BATCH_LIMIT = 20000
 QUIET_GAP = "30 minutes"
 ANOMALY_LIMIT = 6
 

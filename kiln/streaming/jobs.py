@@ -82,7 +82,7 @@ def window_counts(
     return flat_window(windowed(events, size, slide, keys, allowed_lateness).agg(F.count(F.lit(1)).alias("events")))
 
 
-def window_views_approx(events: DataFrame, size: str, allowed_lateness: str | None = None, rsd: float = 0.01):
+def window_views_approx(events: DataFrame, size: str, allowed_lateness: str | None = None, rsd: float = 0.02):
     """Exact views and approximate distinct viewers per window (HyperLogLog++, relative error ``rsd``)."""
     views = events.where(F.col("action") == "View")
     agg = windowed(views, size, None, (), allowed_lateness).agg(
