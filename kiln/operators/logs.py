@@ -85,26 +85,6 @@ def daily_usage(events: DataFrame) -> DataFrame:
     )
 
 
-def period_over_period(report: DataFrame, key: str, day: str, measure: str, lags: dict[str, int]) -> DataFrame:
-    """Add, per lag name, the measure ``lag`` days earlier for the same key and the relative change.
-
-    A range frame over the day number finds exactly that day, or nothing:
-    missing days are never filled from other days.  Each key's window holds
-    one row per day, so it stays small however large the data.
-    """
-    day_no = F.unix_date(F.col(day))
-    out = report
-    for name, lag in lags.items():
-        frame = Window.partitionBy(key).orderBy(day_no).rangeBetween(-lag, -lag)
-        earlier = F.max(F.col(measure)).over(frame)
-        out = out.withColumn(f"{name}_{measure}", earlier)
-        change = F.when(
-            F.col(f"{name}_{measure}") != 0, F.col(measure) / F.col(f"{name}_{measure}") - 1
-        ).cast("double")
-        out = out.withColumn(f"change_vs_{name}", change)
-    return out
-
-
 def with_area(events: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the sales area of each event's region (exact text match); the region table is small and fixed."""
     return events.join(F.broadcast(areas.select("region", "area")), "region", how)

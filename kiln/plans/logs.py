@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import logs as lg
+from kiln.operators.analytics import period_over_period
 from kiln.runtime import run_dir
 from kiln.sources.tables import read_table
 from kiln.sources.text import split_key_value
@@ -79,7 +80,7 @@ def user_daily_usage(spark: SparkSession, data_folder: str) -> DataFrame:
 def daily_change_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """Daily events per action with the change from the previous day and from a week before."""
     base = lg.daily_actions(events(spark, data_folder)).select("day", "action", "events")
-    out = lg.period_over_period(base, "action", "day", "events", {"prev_day": 1, "week_ago": 7})
+    out = period_over_period(base, "action", F.unix_date(F.col("day")), "events", {"prev_day": 1, "week_ago": 7})
     return out.select(
         "day", "action", "events", "prev_day_events", "change_vs_prev_day", "week_ago_events", "change_vs_week_ago"
     )
