@@ -149,3 +149,24 @@ def to_wide(snapshot: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("_key").isNotNull() & ~F.col("_key").isin(*known), F.struct(F.col("_key"), F.col("value"))))
     ).alias("extra")
     return cells.groupBy("row_key").agg(*picks, extra)
+
+
+def wide_to_puts(
+    wide: DataFrame, key: str, columns: list[str], families: list[str], qualifiers: list[str], seq: str, ts: str
+) -> DataFrame:
+    """One put per non-null mapped column of each record: row key ``key``, value as text.
+
+    ``columns``, ``families`` and ``qualifiers`` pair up position by
+    position; lists of different lengths are refused.
+    """
+    if not (len(columns) == len(families) == len(qualifiers)) or not columns:
+        raise ValueError("columns, families and qualifiers must be non-empty and of equal length")
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("family"), F.lit(q).alias("qualifier"), F.col(c).cast("string").alias("value"))
+        for c, f, q in zip(columns, families, qualifiers)
+    ])).alias("_cell")
+    return (
+        wide.select(F.col(seq).alias("seq"), F.col(key).cast("string").alias("row_key"), F.col(ts).alias("ts"), cells)
+        .select("seq", F.lit("put").alias("op"), "row_key", "_cell.family", "_cell.qualifier", "ts", "_cell.value")
+        .where(F.col("value").isNotNull())
+    )

@@ -91,3 +91,21 @@ def insert_values(spark: SparkSession, table: str, rows: list[tuple], partition:
     values = ", ".join("(" + ", ".join(literal(v) for v in r) + ")" for r in rows)
     col, val = partition
     spark.sql(f"INSERT INTO {table} PARTITION ({col} = {literal(val)}) VALUES {values}")
+
+
+def load_files(spark: SparkSession, table: str, path: str, sep: str = ",") -> None:
+    """Append delimited files to ``table`` with its own column types; the source files stay in place."""
+    from kiln.sources.text import scan_delimited
+
+    schema = spark.table(table).schema
+    load_partitions(scan_delimited(spark, path, schema, sep), table)
+
+
+def overwrite_table(df: DataFrame, table: str) -> None:
+    """Replace ``table`` (definition and data) with ``df``."""
+    df.write.mode("overwrite").saveAsTable(table)
+
+
+def register_temporary(df: DataFrame, name: str) -> None:
+    """A session-scoped name for an intermediate result; nothing is written."""
+    df.createOrReplaceTempView(name)

@@ -17,6 +17,21 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def scan_text_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with the byte offset where each starts, as Hadoop's line reader reports them.
+
+    The only RDD use of the library: the line reader's offsets are not
+    exposed by the DataFrame text source.
+    """
+    pairs = spark.sparkContext.newAPIHadoopFile(
+        path,
+        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+    )
+    return pairs.toDF("offset long, line string")
+
+
 def split_key_value(lines: DataFrame, column: str, sep: str = "\t") -> DataFrame:
     """Cut each line at the first ``sep``: ``key`` before it, ``rest`` after it ('' when absent)."""
     parts = F.split(F.col(column), "\\Q" + sep + "\\E", 2)

@@ -72,3 +72,33 @@ def read_latest(spark: SparkSession, path: str, keys: list[str] | None) -> DataF
     newest = F.max_by(F.struct(*[c for c in values if c not in keys]), "batch")
     others = [c for c in values if c not in keys]
     return rows.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
+
+
+def foreach_rows(df: DataFrame, writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hand every row to a caller's writer object with ``open(partition_id, epoch_id)``, ``process(row)`` and ``close(error)``.
+
+    ``open`` returning False skips a partition of an epoch already written,
+    which is how a writer makes replays harmless.
+    """
+    query = df.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
+    if available_now:
+        query = query.trigger(availableNow=True)
+    return query.start()
+
+
+def to_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Publish the ``value`` column (and ``key`` if present) to a Kafka topic; needs the Kafka connector."""
+    cols = [c for c in ("key", "value") if c in df.columns]
+    return (
+        df.select(*[F.col(c).cast("string") for c in cols])
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
+def show_on_console(df: DataFrame, rows: int = 20) -> StreamingQuery:
+    """Print arriving rows, for debugging."""
+    return df.writeStream.format("console").option("numRows", rows).option("truncate", False).start()
