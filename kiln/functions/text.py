@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Anything that is not an ASCII letter or digit separates words.
 ASCII_WORD_SEPARATORS = "[^A-Za-z0-9]+"
+# A word: a maximal run of ASCII letters and digits.
+ASCII_WORD = "[A-Za-z0-9]+"
 # Characters kept from Chinese review text: the CJK Unified Ideographs U+4E00 to U+9FA5.
 HAN_CHARACTERS = "一-龥"
 # Unicode White_Space at either end of a string (space, tab, ideographic space, ...).
@@ -23,8 +25,13 @@ def clean_text(col: Column) -> Column:
 
 
 def ascii_words(col: Column) -> Column:
-    """The lowercased maximal runs of ASCII letters and digits, as an array."""
-    return F.filter(F.split(clean_text(col), " "), lambda w: w != "")
+    """The maximal runs of ASCII letters and digits, as an array, case kept.
+
+    Extracting the runs is several times faster than splitting on the
+    separators over long lines; callers lowercase each word afterwards,
+    which is safe because the words are ASCII.
+    """
+    return F.regexp_extract_all(col, F.lit(ASCII_WORD), 0)
 
 
 def keep_han(col: Column) -> Column:

@@ -10,8 +10,9 @@ from kiln.operators.ordering import global_row_number
 
 
 def tokenize_words(lines: DataFrame, column: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per word of ``column`` (flat map); lines without words give no rows."""
-    return lines.select(*keep, F.explode(ascii_words(F.col(column))).alias("word"))
+    """One lowercased row per word of ``column`` (flat map); lines without words give no rows."""
+    words = lines.select(*keep, F.explode(ascii_words(F.col(column))).alias("_word"))
+    return words.select(*keep, F.lower(F.col("_word")).alias("word"))
 
 
 def word_count(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
