@@ -66,28 +66,52 @@ def after_row_deletes(changes: DataFrame) -> DataFrame:
     )
 
 
-def resolve_versions(changes: DataFrame, families: DataFrame) -> DataFrame:
-    """Apply an ordered change log; one row per surviving version (version 1 = current)."""
+def resolve_versions(changes: DataFrame, families: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """Apply an ordered change log; one row per surviving version (version 1 = current).
+
+    A cell's changes are cut into blocks of ``block_size`` consecutive seq
+    values, so even a cell holding a large share of all changes is spread
+    over many tasks.  Inside each block the running sum and its suffix
+    minimum and maximum are window aggregates; each block then contributes
+    one summary row (total, lowest and highest running sum), and a window
+    over a cell's few summary rows supplies the block's starting offset and
+    the extremes of all later blocks.
+    """
     live = after_row_deletes(known_family_changes(changes, families))
-    step = F.when(F.col("op") == "put", 1).otherwise(-1)
-    by_cell = Window.partitionBy(*CELL).orderBy("seq")
-    later = by_cell.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    whole = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    walked = live.withColumn("_s", F.sum(step).over(by_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    walked = walked.select(
-        "*",
-        F.min("_s").over(later).alias("_low"),
-        F.max("_s").over(later).alias("_high"),
-        F.last("_s").over(whole).alias("_end"),
+    steps = live.withColumns(
+        {"_step": F.when(F.col("op") == "put", 1).otherwise(-1), "_block": F.floor(F.col("seq") / block_size)}
+    )
+    in_block = Window.partitionBy(*CELL, "_block").orderBy("seq")
+    walked = steps.withColumn("_s", F.sum("_step").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rest_of_block = in_block.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    walked = walked.withColumns({"_low": F.min("_s").over(rest_of_block), "_high": F.max("_s").over(rest_of_block)})
+
+    blocks = walked.groupBy(*CELL, "_block").agg(
+        F.sum("_step").alias("_total"), F.min("_s").alias("_min"), F.max("_s").alias("_max")
     )
-    kept = walked.where(
-        (F.col("op") == "put")
-        & (F.col("_low") >= F.col("_s"))
-        & (F.col("_high") <= F.col("_s") + F.col("max_versions") - 1)
+    by_block = Window.partitionBy(*CELL).orderBy("_block")
+    blocks = blocks.withColumns(
+        {
+            "_offset": F.coalesce(F.sum("_total").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_end": F.sum("_total").over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
-    return kept.select(
-        *CELL, (F.col("_end") - F.col("_s") + 1).cast("int").alias("version"), "ts", "value", "seq"
+    later = by_block.rowsBetween(1, Window.unboundedFollowing)
+    blocks = blocks.select(
+        *[F.col(c).alias(f"_b_{c}") for c in CELL], F.col("_block").alias("_b_block"), "_offset", "_end",
+        F.min(F.col("_offset") + F.col("_min")).over(later).alias("_later_low"),
+        F.max(F.col("_offset") + F.col("_max")).over(later).alias("_later_high"),
+    )
+
+    s = F.col("_offset") + F.col("_s")
+    low = F.least(F.col("_offset") + F.col("_low"), F.coalesce(F.col("_later_low"), F.col("_offset") + F.col("_low")))
+    high = F.greatest(F.col("_offset") + F.col("_high"), F.coalesce(F.col("_later_high"), F.col("_offset") + F.col("_high")))
+    # Null-safe: a cell may have a null qualifier.
+    same_block = [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in CELL] + [F.col("_block") == F.col("_b_block")]
+    kept = walked.where(F.col("op") == "put").join(blocks, same_block).where(
+        (low >= s) & (high <= s + F.col("max_versions") - 1)
     )
+    return kept.select(*CELL, (F.col("_end") - s + 1).cast("int").alias("version"), "ts", "value", "seq")
 
 
 def snapshot_as_changes(snapshot: DataFrame) -> DataFrame:

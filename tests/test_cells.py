@@ -61,18 +61,19 @@ def test_version_retention_and_cell_delete(spark):
     assert [(r.version, r.value) for r in third.collect()] == [(1, "daming")]
 
 
-def test_window_plan_equals_fold(spark):
+@pytest.mark.parametrize("block_size", [1 << 20, 7, 1])
+def test_window_plan_equals_fold(spark, block_size):
     rng = random.Random(7)
     limits = {"a": 1, "b": 3, "c": 5}
     ch = []
     for seq in range(1, 1500):
         op = rng.choices(["put", "delete_cell", "delete_row", "merge"], [70, 22, 3, 1])[0]
-        row = str(rng.randint(1, 12))
+        row = "1" if rng.random() < 0.3 else str(rng.randint(1, 12))  # row 1 is a hot key
         fam = rng.choice(["a", "b", "c", "A", None]) if op != "delete_row" else None
-        ch.append((seq, op, row, fam, rng.choice(["x", "y"]) if fam else None, T0 + dt.timedelta(seconds=rng.randint(0, 99)),
+        ch.append((seq, op, row, fam, rng.choice(["x", "y", None]) if fam else None, T0 + dt.timedelta(seconds=rng.randint(0, 99)),
                    rng.choice(["v1", "v2", None])))
     fams = spark.createDataFrame(list(limits.items()), "family string, max_versions int")
-    got = {tuple(r) for r in ops.resolve_versions(spark.createDataFrame(ch, SCHEMA), fams).collect()}
+    got = {tuple(r) for r in ops.resolve_versions(spark.createDataFrame(ch, SCHEMA), fams, block_size).collect()}
     assert got == fold(ch, limits)
 
 
