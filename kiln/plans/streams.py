@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import logs as lg
+from kiln.operators.sessions import sessionize
 from kiln.plans.logs import LOG_EVENTS_SQL
 from kiln.runtime import run_dir
 from kiln.sources.tables import read_table
@@ -24,6 +25,7 @@ from kiln.streaming.sources import roll_into_files, stream_folder, stream_table
 # a replay of a whole table uses larger batches so it needs fewer triggers.
 RELAY_BATCH_LIMIT = 20000
 QUIET_GAP = "30 minutes"
+QUIET_GAP_SECONDS = 30 * 60
 ANOMALY_LIMIT = 6
 
 
@@ -150,12 +152,26 @@ def action_moving_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     return latest.select("window_start", "window_end", "action", "events", (F.col("events") / 60.0).alias("per_minute"))
 
 
+def archive_events(spark: SparkSession, data_folder: str, root: str) -> DataFrame:
+    """Stream valid events into a day-partitioned Parquet archive (exactly once) and return the archive."""
+    events = lg.valid_events(_log_stream(spark, data_folder)).select("log_partition", "log_offset", "event_time", "user_id", "action", "day")
+    return _append(events, root, partition_by=("day",))
+
+
 def _sessions(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
-    return _aggregate(jobs.sessions(_event_stream(spark, data_folder), QUIET_GAP), run_dir(spark, name), None, "complete")
+    archived = archive_events(spark, data_folder, run_dir(spark, name))
+    buys = F.when(F.col("action") == "Buy", 1).otherwise(0)
+    return sessionize(archived, "user_id", "event_time", QUIET_GAP_SECONDS, {"buys": buys})
 
 
 def user_sessions(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Per user, sessions separated by more than 30 minutes without events."""
+    """Per user, sessions separated by more than 30 minutes without events.
+
+    The stream lands parsed events in an archive with bounded state; the
+    sessions are then cut from the archive, so late events of any age still
+    join the right session and a very active user is not one task.  For a
+    live view, ``jobs.sessions`` is the session-window streaming operator.
+    """
     return _sessions(spark, data_folder, "user_sessions")
 
 
@@ -163,7 +179,9 @@ def user_quiet_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """An alert 30 minutes after a user's last event of a session, once the stream has reached that time.
 
     A session ends exactly where an alert is due, so alerts are the sessions
-    whose end is at or before the greatest event time seen.
+    whose end is at or before the greatest event time seen.  For a live
+    stream, ``kiln.streaming.timers.quiet_alerts`` raises the same alerts
+    from per-user event-time timers.
     """
     s = _sessions(spark, data_folder, "user_quiet_alerts")
     gap = F.expr(f"INTERVAL {QUIET_GAP}")

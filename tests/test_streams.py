@@ -122,3 +122,25 @@ def test_uv_approx_within_bounds(spark, small):
     assert set(approx) == set(exact)
     errors = [abs(approx[h] - exact[h]) / exact[h] for h in exact]
     assert max(errors) <= 0.2 and sum(errors) / len(errors) <= 0.05
+
+
+def test_session_window_stream_equals_batch_sessions(spark, odd, scratch):
+    events = lg.valid_events(st._log_stream(spark, odd))
+    finish(changelog(jobs.sessions(events), f"{scratch}/log", f"{scratch}/ckpt", output_mode="complete"))
+    streamed = read_latest(spark, f"{scratch}/log", None)
+    batch = st.user_sessions(spark, odd)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_sessionize_splits_hot_keys_exactly(spark):
+    from kiln.operators.sessions import sessionize
+
+    t0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    minutes = [0, 30, 60, 90, 121, 151, 151, 500, 530, 531]  # gaps of exactly 30 minutes stay in a session
+    rows = [(1, t0 + dt.timedelta(minutes=m), "Buy" if m % 2 else "View") for m in minutes]
+    df = spark.createDataFrame(rows, "user_id long, event_time timestamp, action string")
+    buys = F.when(F.col("action") == "Buy", 1).otherwise(0)
+    for bucket in (60, 600, 86400):
+        got = sorted((r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.events, r.buys)
+                     for r in sessionize(df, "user_id", "event_time", 1800, {"buys": buys}, bucket).collect())
+        assert got == [("00:00", "02:00", 4, 0), ("02:01", "03:01", 3, 3), ("08:20", "09:21", 3, 1)], bucket
