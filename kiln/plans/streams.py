@@ -5,6 +5,11 @@ below ``spark.checkpoint.dir`` and returns its final output read back as a
 batch DataFrame.  Aggregations run in update mode into a per-batch
 changelog; the report rolls the latest rows up on read (exact distinct
 users need that step, since streaming aggregations cannot count distinct).
+
+Windowed jobs take ``allowed_lateness``: by default no event is ever
+dropped and window state is kept; given a delay, a watermark lets Spark
+drop the state of windows older than it (events later than the delay are
+then ignored), which bounds state on an endless stream.
 """
 
 from __future__ import annotations
@@ -136,18 +141,18 @@ def collector_merge(spark: SparkSession, data_folder: str) -> DataFrame:
     return _append(web.unionByName(console), run_dir(spark, "collector_merge"))
 
 
-def action_counts_tumbling(spark: SparkSession, data_folder: str) -> DataFrame:
+def action_counts_tumbling(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
     """Events and distinct users per action in ten-minute event-time windows."""
-    per_user = jobs.window_user_counts(_event_stream(spark, data_folder), "10 minutes", ("action",))
+    per_user = jobs.window_user_counts(_event_stream(spark, data_folder), "10 minutes", ("action",), allowed_lateness)
     latest = _aggregate(per_user, run_dir(spark, "action_counts_tumbling"), ["window_start", "window_end", "action", "user_id"])
     return latest.groupBy("window_start", "window_end", "action").agg(
         F.sum("events").alias("events"), F.count(F.lit(1)).alias("users")
     )
 
 
-def action_moving_counts(spark: SparkSession, data_folder: str) -> DataFrame:
+def action_moving_counts(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
     """Hour-long event counts per action, advancing every ten minutes."""
-    counts = jobs.window_counts(_event_stream(spark, data_folder), "60 minutes", "10 minutes", ("action",))
+    counts = jobs.window_counts(_event_stream(spark, data_folder), "60 minutes", "10 minutes", ("action",), allowed_lateness)
     latest = _aggregate(counts, run_dir(spark, "action_moving_counts"), ["window_start", "window_end", "action"])
     return latest.select("window_start", "window_end", "action", "events", (F.col("events") / 60.0).alias("per_minute"))
 
@@ -213,33 +218,39 @@ def arrival_rate_per_second(spark: SparkSession, data_folder: str) -> DataFrame:
     return _aggregate(jobs.arrival_counts(_log_stream(spark, data_folder)), run_dir(spark, "arrival_rate"), ["second"])
 
 
-def hourly_pv_uv(spark: SparkSession, data_folder: str) -> DataFrame:
+def hourly_pv_uv(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
     """Page views and unique visitors per event-time hour."""
     views = _event_stream(spark, data_folder).where(F.col("action") == "View")
-    latest = _aggregate(jobs.window_user_counts(views, "1 hour"), run_dir(spark, "hourly_pv_uv"), ["window_start", "window_end", "user_id"])
+    latest = _aggregate(jobs.window_user_counts(views, "1 hour", (), allowed_lateness), run_dir(spark, "hourly_pv_uv"), ["window_start", "window_end", "user_id"])
     return latest.groupBy(F.col("window_start").alias("hour_start")).agg(
         F.sum("events").alias("page_views"), F.count(F.lit(1)).alias("visitors")
     )
 
 
-def hourly_uv_approx(spark: SparkSession, data_folder: str) -> DataFrame:
+def hourly_uv_approx(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
     """Page views and approximate unique visitors per event-time hour (HyperLogLog++)."""
-    latest = _aggregate(jobs.window_views_approx(_event_stream(spark, data_folder), "1 hour"), run_dir(spark, "hourly_uv_approx"), ["window_start", "window_end"])
+    latest = _aggregate(jobs.window_views_approx(_event_stream(spark, data_folder), "1 hour", allowed_lateness), run_dir(spark, "hourly_uv_approx"), ["window_start", "window_end"])
     return latest.select(F.col("window_start").alias("hour_start"), "page_views", "visitors_approx")
 
 
-def user_traffic_anomaly(spark: SparkSession, data_folder: str) -> DataFrame:
+def user_traffic_anomaly(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
     """Users with more than six events in one minute of event time."""
-    per_user = jobs.window_user_counts(_event_stream(spark, data_folder), "1 minute")
+    per_user = jobs.window_user_counts(_event_stream(spark, data_folder), "1 minute", (), allowed_lateness)
     latest = _aggregate(per_user, run_dir(spark, "user_traffic_anomaly"), ["window_start", "window_end", "user_id"])
     return latest.where(F.col("events") > ANOMALY_LIMIT).select("window_start", "user_id", "events")
 
 
-def cart_then_buy(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Purchases joined to the same user's cart events in the 30 minutes before, across two streams."""
+def cart_then_buy(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+    """Purchases joined to the same user's cart events in the 30 minutes before, across two streams.
+
+    Without ``allowed_lateness`` both sides are kept in state for good, so
+    no pair is ever missed; with it, state older than the watermarks is
+    dropped and pairs later than that are not formed.
+    """
     carts = _event_stream(spark, data_folder).where(F.col("action") == "Shopping_Car")
     buys = _event_stream(spark, data_folder).where(F.col("action") == "Buy")
-    return _append(jobs.cart_buy_pairs(carts, buys, "30 minutes"), run_dir(spark, "cart_then_buy"))
+    pairs = jobs.cart_buy_pairs(carts, buys, "30 minutes", allowed_lateness)
+    return _append(pairs, run_dir(spark, "cart_then_buy"))
 
 
 def log_counts_to_database(spark: SparkSession, data_folder: str, url: str | None = None) -> DataFrame:
