@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import ascii_words, letter_shard
@@ -81,7 +81,3 @@ def line_byte_offsets(
         "path", "line_no", (F.col("_block_start") + F.col("_inside")).cast("long").alias("offset"), "line_bytes"
     )
 
-
-def count_by(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Rows per group as a 64-bit ``count``."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
