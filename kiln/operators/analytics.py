@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.joins import broadcast_if_small
+
 
 def period_report(df: DataFrame, time: str, grain: str, keys: tuple[str, ...], measures: dict[str, Column]) -> DataFrame:
     """Totals per ``grain`` period ('day', 'week', 'month', 'quarter', 'year') of ``time`` and keys."""
@@ -57,10 +59,10 @@ def sales_by_order_dims(lineitem: DataFrame, orders: DataFrame, customer: DataFr
     """Order lines with their order year and the customer's region.
 
     Dimensions are joined to orders first (orders are far fewer than lines);
-    nation and region are fixed tables of a few rows and are broadcast.
+    nation and region are tables of a few rows and are broadcast after a size check.
     """
-    geo = F.broadcast(
-        nation.join(F.broadcast(region), nation["n_regionkey"] == region["r_regionkey"]).select(
+    geo = broadcast_if_small(
+        nation.join(broadcast_if_small(region), nation["n_regionkey"] == region["r_regionkey"]).select(
             "n_nationkey", F.col("r_name").alias("region")
         )
     )

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.joins import broadcast_if_small
+
 CELL = ["row_key", "family", "qualifier"]
 OPS = ("put", "delete_cell", "delete_row")
 # Columns shown by the wide view, as (family, qualifier); other cells go to the ``extra`` map.
@@ -34,9 +36,9 @@ WIDE_COLUMNS = [
 def known_family_changes(changes: DataFrame, families: DataFrame) -> DataFrame:
     """Changes that apply: valid ops, and puts and cell deletes naming an existing family exactly.
 
-    The family table is small and fixed (one row per family), so it is broadcast.
+    The family table has one row per family; it is broadcast once its size is checked.
     """
-    fams = F.broadcast(families.select("family", "max_versions"))
+    fams = broadcast_if_small(families.select("family", "max_versions"))
     cell_ops = changes.where(F.col("op").isin("put", "delete_cell")).join(fams, "family", "inner")
     row_deletes = changes.where(F.col("op") == "delete_row").withColumn("max_versions", F.lit(None).cast("int"))
     return cell_ops.unionByName(row_deletes)
@@ -44,7 +46,7 @@ def known_family_changes(changes: DataFrame, families: DataFrame) -> DataFrame:
 
 def invalid_changes(changes: DataFrame, families: DataFrame) -> DataFrame:
     """Puts and cell deletes whose family is null or not exactly a family of the table."""
-    fams = F.broadcast(families.select("family"))
+    fams = broadcast_if_small(families.select("family"))
     cell_ops = changes.where(F.col("op").isin("put", "delete_cell"))
     return cell_ops.join(fams, "family", "left_anti").select(*changes.columns)
 
@@ -151,6 +153,7 @@ def first_rows_in_family(snapshot: DataFrame, family: str, n: int) -> DataFrame:
     """Current cells of ``family`` for the first ``n`` row keys (byte order) that have one."""
     cells = current(snapshot).where(F.col("family") == family)
     first_keys = cells.select("row_key").distinct().orderBy("row_key").limit(n)
+    # At most ``n`` keys.
     return cells.join(F.broadcast(first_keys), "row_key", "left_semi")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.logs import parsed_log_columns, utc8_day, utc8_hour
+from kiln.operators.joins import broadcast_if_small
 
 EVENT_COLUMNS = [
     "log_partition", "log_offset", "ip", "region", "local_time", "event_ms", "event_time", "user_id", "site", "action",
@@ -86,8 +87,8 @@ def daily_usage(events: DataFrame) -> DataFrame:
 
 
 def with_area(events: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the sales area of each event's region (exact text match); the region table is small and fixed."""
-    return events.join(F.broadcast(areas.select("region", "area")), "region", how)
+    """Attach the sales area of each event's region (exact text match); the small region table is broadcast."""
+    return events.join(broadcast_if_small(areas.select("region", "area")), "region", how)
 
 
 def area_day_action(events_with_area: DataFrame) -> DataFrame:
@@ -177,6 +178,7 @@ def late_dropping_counts_exact(events: DataFrame, delay_ms: int = 300_000, size_
     )
     final_watermark = events.agg((F.max("event_ms") - delay_ms).alias("_final"))
     per_window = counted.groupBy("_start").agg(F.count(F.lit(1)).alias("events"))
+    # ``final_watermark`` is a one-row aggregate.
     return per_window.join(F.broadcast(final_watermark), F.col("_start") + size_ms <= F.col("_final")).select(
         F.timestamp_millis(F.col("_start")).alias("window_start"),
         F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"),

@@ -33,6 +33,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     # _mid = (partition index << 33) + index within the partition.
     position = F.coalesce(F.col("_start"), F.lit(0)) + (F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)) + 1
     return (
+        # One row per partition.
         tagged.join(F.broadcast(offsets), "_part")
         .select(position.alias(name), *[F.col(c) for c in df.columns])
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import logs as lg
 from kiln.operators.analytics import period_over_period
+from kiln.operators.joins import broadcast_if_small
 from kiln.runtime import run_dir
 from kiln.sources.tables import read_table
 from kiln.sources.text import split_key_value
@@ -120,8 +121,8 @@ def render_log_lines(events_table: DataFrame, areas: DataFrame) -> DataFrame:
 
     ip and region are derived from the user id; the region is the
     (user_id mod n)-th of the n region names in byte order.  ``ts`` is a
-    UTC+8 wall-clock time.  The region list is small and fixed, so it is
-    numbered in one task and broadcast.
+    UTC+8 wall-clock time.  The region list is a small table: it is numbered
+    in one task and broadcast after a size check.
     """
     regions = areas.select("region").distinct().select(
         "region", (F.row_number().over(Window.orderBy("region")) - 1).alias("_idx")
@@ -149,7 +150,7 @@ def render_log_lines(events_table: DataFrame, areas: DataFrame) -> DataFrame:
         F.lit(RENDERED_SITE),
         F.col("action"),
     )
-    return mapped.join(F.broadcast(regions), "_idx").select("event_id", line.alias("line"))
+    return mapped.join(broadcast_if_small(regions), "_idx").select("event_id", line.alias("line"))
 
 
 def events_to_log_lines(spark: SparkSession, data_folder: str) -> DataFrame:

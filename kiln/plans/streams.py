@@ -191,6 +191,7 @@ def user_quiet_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     s = _sessions(spark, data_folder, "user_quiet_alerts")
     gap = F.expr(f"INTERVAL {QUIET_GAP}")
     horizon = s.agg(F.max(F.col("session_end") - gap).alias("_horizon"))
+    # ``horizon`` is a one-row aggregate.
     return s.join(F.broadcast(horizon), F.col("session_end") <= F.col("_horizon")).select(
         "user_id", (F.col("session_end") - gap).alias("last_event"), F.col("session_end").alias("alert_time"), "events"
     )

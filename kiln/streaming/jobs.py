@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.logs import log_fields
+from kiln.operators.joins import broadcast_if_small
 from kiln.operators.logs import valid_events
 from kiln.operators.words import tokenize_words
 
@@ -151,4 +152,4 @@ def cart_buy_pairs(carts: DataFrame, buys: DataFrame, within: str = "30 minutes"
 
 def with_region_area(events: DataFrame, areas: DataFrame) -> DataFrame:
     """Stream-static left join to the small region table; unmatched regions get a null area."""
-    return events.join(F.broadcast(areas.select("region", "area")), "region", "left")
+    return events.join(broadcast_if_small(areas.select("region", "area")), "region", "left")

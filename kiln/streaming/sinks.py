@@ -68,6 +68,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str] | None) -> DataF
     values = [c for c in rows.columns if c != "batch"]
     if not keys:
         last = rows.agg(F.max("batch").alias("_last"))
+        # ``last`` is a one-row aggregate.
         return rows.join(F.broadcast(last), rows["batch"] == last["_last"]).select(*values)
     newest = F.max_by(F.struct(*[c for c in values if c not in keys]), "batch")
     others = [c for c in values if c not in keys]

@@ -44,3 +44,16 @@ def test_sorting_grouping_and_table_helpers(spark, scratch):
     wh.overwrite_table(df.where("v > 1"), "kiln_overwrite_test.t")
     assert spark.table("kiln_overwrite_test.t").count() == 2
     spark.sql("DROP DATABASE kiln_overwrite_test CASCADE")
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from kiln.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(100)
+
+    def plan(df):
+        return spark.range(1000).join(df, "id")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in plan(broadcast_if_small(small, 50)).lower()
+    assert "broadcast" not in plan(broadcast_if_small(big, 50)).lower()
