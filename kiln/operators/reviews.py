@@ -1,9 +1,12 @@
 """Review cleaning, dictionary segmentation, sentiment scoring and the per-movie reports.
 
-The three dictionaries are small, fixed-size lists.  They are brought to the
-driver once, behind a size check, and compiled into the plan as literals:
-a longest-first pattern for segmentation and hashed ``IN`` sets for
-scoring.  Scoring a review is then a projection with no join or shuffle.
+The three dictionaries are normally small lists.  Up to ``MAX_DICTIONARY_WORDS``
+entries they are brought to the driver once and compiled into the plan as
+literals: a longest-first trie pattern for segmentation and hashed ``IN``
+sets for scoring, so scoring a review is a projection with no join or
+shuffle.  Larger dictionaries take the join-based path of
+``lexicon_joins`` with the same results (``segment_with_lists``,
+``score_with_lists``).
 """
 
 from __future__ import annotations
@@ -74,11 +77,15 @@ class Lexicon:
         return tuple(w for w in self.negative if w not in pos)
 
 
+class DictionaryTooLarge(ValueError):
+    """The dictionaries exceed the size that is inlined into a plan."""
+
+
 def collect_lexicon(word_lists: DataFrame, max_words: int = MAX_DICTIONARY_WORDS) -> Lexicon:
     """Bring cleaned (list_name, word) rows to the driver, refusing lists above ``max_words``."""
     rows = word_lists.select("list_name", "word").limit(max_words + 1).collect()
     if len(rows) > max_words:
-        raise ValueError(f"dictionaries hold more than {max_words} entries; raise max_words deliberately")
+        raise DictionaryTooLarge(f"dictionaries hold more than {max_words} entries")
     by_list: dict[str, set[str]] = {"positive": set(), "negative": set(), "stop": set()}
     for r in rows:
         if r.list_name in by_list:
@@ -215,3 +222,33 @@ def monthly_report(scored: DataFrame) -> DataFrame:
             F.avg("sentiment_score").cast("double").alias("avg_score"),
         )
     )
+
+
+def segment_with_lists(reviews: DataFrame, word_lists: DataFrame, max_words: int = MAX_DICTIONARY_WORDS) -> DataFrame:
+    """``reviews`` plus ``tokens``; inline dictionaries when small, joins beyond ``max_words``."""
+    from kiln.operators import lexicon_joins as lj
+
+    try:
+        lexicon = collect_lexicon(word_lists, max_words)
+    except DictionaryTooLarge:
+        stop = word_lists.where(F.col("list_name") == "stop")
+        return lj.segment_by_join(lj.with_review_ids(reviews), "review_text", word_lists, stop).drop("_rid")
+    return reviews.withColumn("tokens", segment(F.col("review_text"), lexicon))
+
+
+def score_with_lists(reviews: DataFrame, word_lists: DataFrame, max_words: int = MAX_DICTIONARY_WORDS) -> DataFrame:
+    """Scored reviews as ``score_reviews``; inline dictionaries when small, joins beyond ``max_words``."""
+    from kiln.operators import lexicon_joins as lj
+
+    try:
+        lexicon = collect_lexicon(word_lists, max_words)
+    except DictionaryTooLarge:
+        def only(name: str) -> DataFrame:
+            return word_lists.where(F.col("list_name") == name)
+
+        segmented = lj.segment_by_join(lj.with_review_ids(reviews), "review_text", word_lists, only("stop"))
+        scored = lj.score_by_join(segmented, only("positive"), only("negative"))
+        return scored.select(*REVIEW_COLUMNS, "sentiment_score").withColumn(
+            "sentiment_label", polarity_label(F.col("sentiment_score"))
+        )
+    return score_reviews(reviews, lexicon)

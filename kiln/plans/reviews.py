@@ -43,11 +43,12 @@ def lexicon(spark: SparkSession, data_folder: str) -> rv.Lexicon:
 
 def review_segment(spark: SparkSession, data_folder: str) -> DataFrame:
     """Dictionary-segmented Chinese tokens of each cleaned review, stop words removed."""
-    return rv.segment_reviews(review_clean(spark, data_folder), lexicon(spark, data_folder))
+    segmented = rv.segment_with_lists(review_clean(spark, data_folder), word_list_clean(spark, data_folder))
+    return segmented.select("review_id", "movie_id", "tokens")
 
 
 def scored_reviews(spark: SparkSession, data_folder: str) -> DataFrame:
-    return rv.score_reviews(review_clean(spark, data_folder), lexicon(spark, data_folder))
+    return rv.score_with_lists(review_clean(spark, data_folder), word_list_clean(spark, data_folder))
 
 
 def run_sentiment_job(
@@ -74,7 +75,7 @@ def run_sentiment_job(
     Returns this run's detail rows.
     """
     run_time = run_time or now()
-    scored = rv.score_reviews(rv.clean_reviews(raw_reviews), rv.collect_lexicon(clean_word_lists(raw_word_lists)))
+    scored = rv.score_with_lists(rv.clean_reviews(raw_reviews), clean_word_lists(raw_word_lists))
     detail = rv.stamp_run(scored, run_time)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{database_location}'")
     spark.sql(

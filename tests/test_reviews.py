@@ -103,3 +103,25 @@ def test_sample_is_repeatable(spark, small):
     n = spark.read.parquet(f"{small}/review_rows.parquet").count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert abs(a.count() - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
+
+
+def test_join_path_equals_inline_path(spark, odd):
+    raw = spark.read.parquet(f"{odd}/review_rows.parquet")
+    lists = clean_word_lists(spark.read.parquet(f"{odd}/word_lists.parquet"))
+    reviews_ = rv.clean_reviews(raw)
+    inline = rv.score_with_lists(reviews_, lists)
+    joined = rv.score_with_lists(reviews_, lists, max_words=0)
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    seg_inline = rv.segment_with_lists(reviews_, lists).select("review_id", "tokens")
+    seg_joined = rv.segment_with_lists(reviews_, lists, max_words=0).select("review_id", "tokens")
+    assert seg_inline.exceptAll(seg_joined).count() == 0 and seg_joined.exceptAll(seg_inline).count() == 0
+
+
+def test_join_segmentation_longest_first(spark):
+    from kiln.operators import lexicon_joins as lj
+
+    vocab = spark.createDataFrame([("好看",), ("好看极了",), ("了",)], "word string")
+    stop = spark.createDataFrame([("了",)], "word string")
+    df = lj.with_review_ids(spark.createDataFrame([("好看极了吗好看了",), ("",), ("abc",)], "t string"))
+    got = {r.t: r.tokens for r in lj.segment_by_join(df, "t", vocab, stop).collect()}
+    assert got == {"好看极了吗好看了": ["好看极了", "吗", "好看"], "": [], "abc": []}
