@@ -144,3 +144,36 @@ def test_sessionize_splits_hot_keys_exactly(spark):
         got = sorted((r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.events, r.buys)
                      for r in sessionize(df, "user_id", "event_time", 1800, {"buys": buys}, bucket).collect())
         assert got == [("00:00", "02:00", 4, 0), ("02:01", "03:01", 3, 3), ("08:20", "09:21", 3, 1)], bucket
+
+
+def test_fan_out_consumer_restart_sees_each_message_once(spark, scratch):
+    schema = made_up_messages(spark, 0, 1).schema
+    made_up_messages(spark, 0, 30).write.parquet(f"{scratch}/topic/a")
+
+    def consume(name):
+        src = stream_folder(spark, f"{scratch}/topic/*", schema).select(F.lit(name).alias("consumer"), "log_partition", "log_offset")
+        finish(append_files(src, f"{scratch}/{name}", f"{scratch}/ckpt-{name}"))
+
+    consume("archive")
+    made_up_messages(spark, 30, 20).write.parquet(f"{scratch}/topic/b")
+    consume("monitor")
+    consume("archive")
+    for name in ("archive", "monitor"):
+        got = spark.read.parquet(f"{scratch}/{name}")
+        assert got.count() == 50 and got.select("log_offset").distinct().count() == 50
+
+
+def test_clickstream_job_resumes_without_repeats(spark, scratch):
+    schema = made_up_messages(spark, 0, 1).schema
+    made_up_messages(spark, 0, 40).write.parquet(f"{scratch}/topic/a")
+
+    def src():
+        return stream_folder(spark, f"{scratch}/topic/*", schema)
+
+    st.run_clickstream(spark, src(), f"{scratch}/job")
+    made_up_messages(spark, 40, 40).write.parquet(f"{scratch}/topic/b")
+    cells = st.run_clickstream(spark, src(), f"{scratch}/job")
+    buys = made_up_messages(spark, 0, 80).where(F.col("value").contains("\tBuy"))
+    assert cells.count() == buys.count() and cells.select("row_key").distinct().count() == buys.count()
+    relayed = spark.read.parquet(f"{scratch}/job/relay")
+    assert relayed.count() == buys.count()
