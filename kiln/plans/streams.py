@@ -29,6 +29,8 @@ from kiln.streaming.sources import roll_into_files, stream_folder, stream_table
 # Messages per trigger of the relay.  The collector of the course used 20;
 # a replay of a whole table uses larger batches so it needs fewer triggers.
 RELAY_BATCH_LIMIT = 20000
+# Topic name the filtered purchase and cart messages are republished under.
+RELAY_TOPIC = "filtered_log"
 QUIET_GAP = "30 minutes"
 QUIET_GAP_SECONDS = 30 * 60
 ANOMALY_LIMIT = 6
@@ -66,7 +68,9 @@ def run_clickstream(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     Returns the cell table, one row per row key.
     """
     relay = f"{root}/relay"
-    kept = lg.relay_filter(raw).select("log_partition", "log_offset", "arrival", "value")
+    kept = lg.relay_filter(raw).select(
+        F.lit(RELAY_TOPIC).alias("topic"), "log_partition", "log_offset", "arrival", "value"
+    )
     finish(append_files(kept, relay, f"{root}/checkpoint-relay"))
     relayed = stream_folder(spark, relay, kept.schema)
     spark.createDataFrame([], "row_key string, family string, qualifier string, value string").write.mode(

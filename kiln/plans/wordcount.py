@@ -50,14 +50,19 @@ FROM words GROUP BY word
 """
 
 
+def publish_ranked_counts(counts: DataFrame, out: str) -> DataFrame:
+    """Rank counts and write them as ``('word', n)`` lines whose part files, in name order, follow the ranks."""
+    ranked = ranked_counts(counts)
+    write_tuple_lines(ranked, out)
+    return ranked
+
+
 def word_count_ranked_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """Count words and publish them globally ranked as ``('word', n)`` lines.
 
     Returns (rank, word, count); rank orders by count descending, then word.
     """
-    ranked = ranked_counts(corpus_word_counts(spark, data_folder))
-    write_tuple_lines(ranked, run_dir(spark, "ranked_word_counts"))
-    return ranked
+    return publish_ranked_counts(corpus_word_counts(spark, data_folder), run_dir(spark, "ranked_word_counts"))
 
 
 WORD_COUNT_PLAIN_SQL = """

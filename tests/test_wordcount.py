@@ -58,3 +58,16 @@ def test_shards_are_sorted_files(spark, small):
         for part in sorted(glob.glob(f"{folder}/part-*")):
             words += [line.split("\t")[0] for line in open(part, encoding="utf-8").read().splitlines()]
         assert words == sorted(words, key=lambda w: w.encode())
+
+
+def test_ranked_lines_are_in_rank_order_across_files(spark, small, scratch):
+    # Keep several sorted partitions (and so several files) at this small size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = wc.publish_ranked_counts(wc.corpus_word_counts(spark, small), f"{scratch}/ranked")
+        want = [f"('{r.word}', {r['count']})" for r in ranked.orderBy("rank").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(f"{scratch}/ranked/part-*"))
+    got = [line for part in parts for line in open(part, encoding="utf-8").read().splitlines()]
+    assert len(parts) > 1 and got == want
