@@ -130,7 +130,8 @@ def render_log_lines(events_table: DataFrame, areas: DataFrame) -> DataFrame:
     n_regions = F.lit(areas.select("region").distinct().count())
     mapping = F.create_map(*[F.lit(x) for kv in EVENT_TYPE_ACTIONS.items() for x in kv])
     u = F.col("user_id")
-    octets = [F.pmod(F.floor(u / (224 ** k)), F.lit(224)).cast("string") for k in range(4)]
+    # Integer division keeps every digit of a 64-bit id exact.
+    octets = [F.pmod(F.expr(f"user_id div {224 ** k}"), F.lit(224)).cast("string") for k in range(4)]
     ts = F.col("ts")
     instant = F.make_timestamp(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.expr("extract(SECOND FROM ts)"),

@@ -54,3 +54,15 @@ def test_day_is_utc_plus_8(spark):
     df = lines_df(spark, ["a\tb\tc\t1749139200000\t1\ts\tBuy"])  # 2025-06-05 16:00 UTC = 2025-06-06 00:00 UTC+8
     r = lg.valid_events(df).select("day", F.col("event_time").cast("string").alias("t")).first()
     assert str(r.day) == "2025-06-06" and r.t.startswith("2025-06-05 16:00:00")
+
+
+def test_rendered_ip_is_exact_for_large_ids(spark):
+    import datetime as dt
+
+    u = 7385912606247310221
+    events = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 8, 0, 0, 999000), u, "purchase")],
+                                   "event_id long, ts timestamp_ntz, user_id long, event_type string")
+    areas = spark.createDataFrame([(f"r{i:02d}", "a") for i in range(34)], "region string, area string")
+    line = plans.render_log_lines(events, areas).first().line.split("\t")
+    assert line[0] == ".".join(str((u // 224 ** k) % 224) for k in range(4))
+    assert line[1] == f"r{u % 34:02d}" and line[2] == "2024-01-01 08:00:00" and line[3] == "1704067200999"
