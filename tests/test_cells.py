@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import cells as ops
 from kiln.plans import cells as plans
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 FAMILIES = [("StudentInfo", 1), ("ScoreInfo", 3)]
 SCHEMA = "seq long, op string, row_key string, family string, qualifier string, ts timestamp, value string"

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import logs as lg
 from kiln.plans import logs as plans
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 QUERIES = [
     (plans.log_parse, plans.LOG_PARSE_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kiln.operators import reviews as rv
 from kiln.plans import reviews as plans
 from kiln.sources.text import REVIEW_EXPORT_COLUMNS, clean_word_lists, scan_review_export
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 WORDS = [("positive", "好看"), ("positive", " 精彩\t"), ("positive", "意外"), ("positive", "还行"), ("negative", "无聊"),
          ("negative", "意外"), ("stop", "的"), ("stop", "还行"), ("stop", "　"), ("positive", "好看")]

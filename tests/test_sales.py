@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import analytics as an
 from kiln.plans import sales
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

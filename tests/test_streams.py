@@ -9,7 +9,7 @@ from kiln.plans import streams as st
 from kiln.streaming import jobs
 from kiln.streaming.sinks import append_files, changelog, finish, read_latest
 from kiln.streaming.sources import roll_into_files, stream_folder
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 QUERIES = [
     (st.stream_word_count, st.STREAM_WORD_COUNT_SQL),

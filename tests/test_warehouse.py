@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import warehouse as wh
 from kiln.plans import warehouse as plans
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators.words import line_byte_offsets, tokenize_words, with_letter_shard, word_count
 from kiln.plans import wordcount as wc
-from tests.oracle import assert_matches_sql
+from tests.duckdb_compare import assert_matches_sql
 
 
 def test_three_lines_count_and_shard(spark):
