@@ -55,3 +55,14 @@ def file_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
     from kiln.sources.files import file_inventory as inventory
 
     return inventory(spark, data_folder)
+
+
+CALLER_FUNCTION_APPLY_SQL = r"""
+WITH lex AS (
+  SELECT DISTINCT regexp_replace(line, '^[\s\p{Z}\x0b\x{85}]+|[\s\p{Z}\x0b\x{85}]+$', '', 'g') AS word FROM word_lists
+), vocab AS (SELECT list(word ORDER BY word) AS words FROM lex WHERE word <> '')
+SELECT ID, Comment,
+       CASE WHEN Comment IS NULL THEN []::VARCHAR[]
+            ELSE list_sort(list_filter(v.words, lambda w: contains(Comment, w))) END AS hits
+FROM review_rows, vocab v
+"""

@@ -406,3 +406,7 @@ LOG_REGION_ENRICH_SQL = LOG_EVENTS_SQL + """
 SELECT e.log_partition, e.log_offset, e.event_time, e.user_id, e.action, e.region, a.area
 FROM ev e LEFT JOIN province_areas a ON a.region = e.region
 """
+
+LOG_COUNTS_TO_DATABASE_SQL = LOG_EVENTS_SQL + """
+SELECT day, action, count(*) AS events FROM ev GROUP BY day, action
+"""

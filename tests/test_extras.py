@@ -78,3 +78,15 @@ def test_polarity_model_beats_threshold(spark, data_root):
     dict_auc = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="label").evaluate(test_rows)
     assert auc >= 0.80 and auc >= dict_auc - 0.02, (auc, dict_auc)
     assert pred.where("probability < 0 OR probability > 1").count() == 0
+
+
+def test_caller_function_apply_against_sql(spark, odd):
+    from tests.duckdb_compare import assert_matches_sql
+
+    assert_matches_sql(caller.caller_function_apply(spark, odd), caller.CALLER_FUNCTION_APPLY_SQL, odd)
+
+
+def test_counts_in_database_against_sql(spark, odd):
+    from tests.duckdb_compare import assert_matches_sql
+
+    assert_matches_sql(streams.log_counts_to_database(spark, odd), streams.LOG_COUNTS_TO_DATABASE_SQL, odd)
