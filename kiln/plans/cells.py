@@ -15,6 +15,8 @@ from kiln.operators.roster import parse_roster_lines
 from kiln.runtime import run_dir, unique_name
 from kiln.sources.tables import read_table
 
+# Families are declared one by one as table partitions; a table has few of them.
+MAX_FAMILIES = 10_000
 # The cell whose versions cells_versions lists, and how many.
 VERSIONS_ROW, VERSIONS_FAMILY, VERSIONS_QUALIFIER, VERSIONS_N = "1", "score", "math", 3
 # The row keys cells_get_rows looks up.
@@ -29,13 +31,25 @@ def _inputs(spark: SparkSession, data_folder: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_folder, "cell_changes"), read_table(spark, data_folder, "cell_families")
 
 
-def create_cell_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the cell table (partitioned by family) if absent; repeating does nothing."""
+def create_cell_table(spark: SparkSession, table: str, location: str, families: DataFrame | None = None) -> None:
+    """Create the cell table (a partition per family) if absent; repeating does nothing.
+
+    With ``families``, a partition is declared for each of them, so the
+    table lists its families even before they hold cells.
+    """
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {table} (
               row_key STRING, qualifier STRING, version INT, ts TIMESTAMP, value STRING, seq BIGINT, family STRING)
             USING parquet PARTITIONED BY (family) LOCATION '{location}'"""
     )
+    spark.catalog.recoverPartitions(table)
+    if families is not None:
+        names = [r.family for r in families.select("family").distinct().limit(MAX_FAMILIES + 1).collect()]
+        if len(names) > MAX_FAMILIES:
+            raise ValueError(f"a cell table holds at most {MAX_FAMILIES} families")
+        for name in names:
+            quoted = name.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (family = '{quoted}')")
 
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
@@ -70,8 +84,7 @@ def cells_apply_changes(spark: SparkSession, data_folder: str) -> DataFrame:
     root = run_dir(spark, "cells")
     table = unique_name("cells")
     snapshot = apply_changes(spark, changes, families, f"{root}/snapshot-1")
-    create_cell_table(spark, table, f"{root}/snapshot-1")
-    spark.catalog.recoverPartitions(table)
+    create_cell_table(spark, table, f"{root}/snapshot-1", families)
     return snapshot
 
 

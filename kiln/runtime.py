@@ -39,7 +39,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used where a result is read more than once and must be identical each
     time (for example a range-partitioned sort whose bounds are sampled).
     """
-    work_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    folder = work_dir(df.sparkSession)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 

@@ -106,3 +106,15 @@ def test_two_batches_equal_one(spark, small, scratch):
 def test_against_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_matches_sql(query(spark, folder), sql, folder)
+
+
+def test_cell_table_lists_every_family_and_create_repeats(spark, small, scratch):
+    fams = spark.read.parquet(f"{small}/cell_families.parquet")
+    changes = spark.read.parquet(f"{small}/cell_changes.parquet").where("family = 'info' OR op = 'delete_row'")
+    plans.apply_changes(spark, changes, fams, f"{scratch}/snap")
+    for _ in range(2):
+        plans.create_cell_table(spark, "kiln_cells_test", f"{scratch}/snap", fams)
+    parts = {r.partition for r in spark.sql("SHOW PARTITIONS kiln_cells_test").collect()}
+    assert parts == {f"family={r.family}" for r in fams.collect()}
+    assert spark.table("kiln_cells_test").count() == spark.read.parquet(f"{scratch}/snap").count()
+    spark.sql("DROP TABLE kiln_cells_test")
