@@ -125,3 +125,16 @@ def test_join_segmentation_longest_first(spark):
     df = lj.with_review_ids(spark.createDataFrame([("好看极了吗好看了",), ("",), ("abc",)], "t string"))
     got = {r.t: r.tokens for r in lj.segment_by_join(df, "t", vocab, stop).collect()}
     assert got == {"好看极了吗好看了": ["好看极了", "吗", "好看"], "": [], "abc": []}
+
+
+def test_sentiment_job_detail_matches_sql_scoring(spark, odd):
+    detail = plans.sentiment_job(spark, odd)
+    assert detail.select("processing_timestamp", "dt").distinct().count() == 1
+    columns = rv.REVIEW_COLUMNS + ["sentiment_score", "sentiment_label"]
+    sql = plans._REVIEW_SQL_BASE + "SELECT " + ", ".join(columns) + " FROM labelled"
+    assert_matches_sql(detail.select(*columns), sql, odd)
+
+
+def test_sample_rows_come_from_the_input(spark, odd):
+    raw = spark.read.parquet(f"{odd}/review_rows.parquet")
+    assert plans.review_sample(spark, odd).exceptAll(raw).count() == 0
