@@ -57,3 +57,18 @@ def test_broadcast_only_below_the_bound(spark):
 
     assert "broadcast" in plan(broadcast_if_small(small, 50)).lower()
     assert "broadcast" not in plan(broadcast_if_small(big, 50)).lower()
+
+
+def test_rerun_replaces_published_folders(spark, scratch):
+    from kiln.sinks.text import read_letter_shards, write_delimited, write_letter_shards
+
+    first = spark.createDataFrame([(0, "apple", 3), (1, "bee", 1)], "shard int, word string, count long")
+    second = spark.createDataFrame([(25, "zoo", 2)], "shard int, word string, count long")
+    write_letter_shards(first, f"{scratch}/shards")
+    write_letter_shards(second, f"{scratch}/shards")
+    assert [tuple(r) for r in read_letter_shards(spark, f"{scratch}/shards").collect()] == [(25, "zoo", 2)]
+    rows = spark.createDataFrame([(1, None, 20)], "id long, name string, age int")
+    write_delimited(rows, f"{scratch}/export")
+    write_delimited(rows.withColumn("id", F.lit(2).cast("long")), f"{scratch}/export")
+    lines = [x for f in glob.glob(f"{scratch}/export/part-*") for x in open(f, encoding="utf-8").read().splitlines()]
+    assert lines == ["2-\\N-20"]
