@@ -176,7 +176,8 @@ def late_dropping_counts_exact(events: DataFrame, delay_ms: int = 300_000, size_
     counted = seen.withColumn("_start", start_ms).where(
         watermark.isNull() | (F.col("_start") + size_ms > watermark)
     )
-    final_watermark = events.agg((F.max("event_ms") - delay_ms).alias("_final"))
+    # The greatest event time is the greatest of the per-minute maxima: no second pass over the events.
+    final_watermark = per_minute.agg((F.max("_minute_max") - delay_ms).alias("_final"))
     per_window = counted.groupBy("_start").agg(F.count(F.lit(1)).alias("events"))
     # ``final_watermark`` is a one-row aggregate.
     return per_window.join(F.broadcast(final_watermark), F.col("_start") + size_ms <= F.col("_final")).select(
