@@ -15,7 +15,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.reviews import Lexicon, polarity_score, segment
+from kiln.operators.reviews import (
+    MAX_DICTIONARY_WORDS,
+    DictionaryTooLarge,
+    Lexicon,
+    collect_lexicon,
+    polarity_score,
+    segment,
+)
 
 # Regularisation strength; chosen so that learned weights do not chase rare words.
 REGULARISATION = 0.1
@@ -33,6 +40,39 @@ def polarity_features(reviews: DataFrame, lexicon: Lexicon, text: str = "review_
     )
 
 
+def polarity_features_with_lists(reviews: DataFrame, word_lists: DataFrame, max_words: int = MAX_DICTIONARY_WORDS):
+    """``polarity_features`` from the word-list table; joins replace inlining beyond ``max_words``."""
+    from kiln.operators import lexicon_joins as lj
+
+    try:
+        return polarity_features(reviews, collect_lexicon(word_lists, max_words))
+    except DictionaryTooLarge:
+        pass
+
+    def only(name: str) -> DataFrame:
+        return word_lists.where(F.col("list_name") == name)
+
+    segmented = lj.segment_by_join(lj.with_review_ids(reviews), "review_text", word_lists, only("stop"))
+    scored = lj.score_by_join(segmented, only("positive"), only("negative"))
+    sentiment_words = only("positive").unionByName(only("negative")).select("word").distinct()
+    kept = (
+        scored.select("_rid", F.posexplode("tokens").alias("_pos", "word"))
+        .join(sentiment_words, "word", "left_semi")
+        .groupBy("_rid")
+        .agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_kept"))
+    )
+    return (
+        scored.join(kept, "_rid", "left")
+        .withColumns(
+            {
+                "dict_tokens": F.coalesce(F.transform("_kept", lambda x: x["word"]), F.array().cast("array<string>")),
+                "dict_score": F.col("sentiment_score").cast("double"),
+            }
+        )
+        .drop("_rid", "_kept", "tokens", "sentiment_score")
+    )
+
+
 def fit_polarity_model(examples: DataFrame, label: str = "label") -> PipelineModel:
     """Fit word weights on featurised examples (``polarity_features`` output with a 0/1 label)."""
     pipeline = Pipeline(

@@ -137,11 +137,11 @@ def review_polarity_model(spark: SparkSession, data_folder: str) -> DataFrame:
     trained on the others.  Returns the held-out rows with their predicted
     probability of being favourable.
     """
-    from kiln.operators.polarity import fit_polarity_model, polarity_features, predict_polarity
+    from kiln.operators.polarity import fit_polarity_model, polarity_features_with_lists, predict_polarity
 
     examples = review_clean(spark, data_folder).where(F.col("original_star").isin(1, 2, 4, 5))
     examples = examples.withColumn("label", (F.col("original_star") >= 4).cast("int"))
-    featured = polarity_features(examples, lexicon(spark, data_folder))
+    featured = polarity_features_with_lists(examples, word_list_clean(spark, data_folder))
     held_out = F.col("review_id").rlike("[01]$")
     model = fit_polarity_model(featured.where(~held_out))
     return predict_polarity(model, featured.where(held_out)).select(

@@ -138,3 +138,14 @@ def test_sentiment_job_detail_matches_sql_scoring(spark, odd):
 def test_sample_rows_come_from_the_input(spark, odd):
     raw = spark.read.parquet(f"{odd}/review_rows.parquet")
     assert plans.review_sample(spark, odd).exceptAll(raw).count() == 0
+
+
+def test_polarity_features_same_on_both_paths(spark, odd):
+    from kiln.operators.polarity import polarity_features_with_lists
+
+    reviews_ = rv.clean_reviews(spark.read.parquet(f"{odd}/review_rows.parquet"))
+    lists = clean_word_lists(spark.read.parquet(f"{odd}/word_lists.parquet"))
+    cols = ["review_id", "review_text", "dict_tokens", "dict_score"]
+    inline = polarity_features_with_lists(reviews_, lists).select(*cols)
+    joined = polarity_features_with_lists(reviews_, lists, max_words=0).select(*cols)
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
