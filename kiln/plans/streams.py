@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kiln.operators import logs as lg
 from kiln.operators.sessions import sessionize
 from kiln.plans.logs import LOG_EVENTS_SQL
-from kiln.runtime import run_dir
+from kiln.runtime import cut_lineage, run_dir
 from kiln.sources.tables import read_table
 from kiln.streaming import jobs
 from kiln.streaming.sinks import append_files, changelog, finish, read_latest
@@ -192,7 +192,8 @@ def user_quiet_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     stream, ``kiln.streaming.timers.quiet_alerts`` raises the same alerts
     from per-user event-time timers.
     """
-    s = _sessions(spark, data_folder, "user_quiet_alerts")
+    # Sessions feed both the alerts and their horizon: materialise them once.
+    s = cut_lineage(_sessions(spark, data_folder, "user_quiet_alerts"))
     gap = F.expr(f"INTERVAL {QUIET_GAP}")
     horizon = s.agg(F.max(F.col("session_end") - gap).alias("_horizon"))
     # ``horizon`` is a one-row aggregate.
