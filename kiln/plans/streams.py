@@ -24,11 +24,8 @@ from kiln.runtime import cut_lineage, run_dir
 from kiln.sources.tables import read_table
 from kiln.streaming import jobs
 from kiln.streaming.sinks import append_files, changelog, finish, read_latest
-from kiln.streaming.sources import roll_into_files, stream_folder, stream_table
+from kiln.streaming.sources import stream_folder, stream_table
 
-# Messages per trigger of the relay.  The collector of the course used 20;
-# a replay of a whole table uses larger batches so it needs fewer triggers.
-RELAY_BATCH_LIMIT = 20000
 # Topic name the filtered purchase and cart messages are republished under.
 RELAY_TOPIC = "filtered_log"
 QUIET_GAP = "30 minutes"
@@ -108,18 +105,14 @@ def log_archive_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     return _append(archived, root, partition_by=("day",))
 
 
-def relay_in_batches(spark: SparkSession, messages: DataFrame, root: str, batch_limit: int) -> DataFrame:
-    """Forward messages unchanged, at most ``batch_limit`` per trigger, exactly once across restarts."""
-    landing = f"{root}/landing"
-    roll_into_files(messages, landing, batch_limit, ["log_partition", "log_offset"])
-    source = stream_folder(spark, landing, messages.schema, max_files_per_trigger=1)
-    return _append(source.select("log_partition", "log_offset", "value"), root)
-
+def relay_in_batches(spark: SparkSession, landing: str, schema, root: str) -> DataFrame:
+    """Forward messages landed in ``landing`` unchanged, one landed file per trigger, exactly once across restarts.
 
-def log_relay_stream(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Forward every raw message to a relay topic in bounded batches."""
-    messages = read_table(spark, data_folder, "log_records").select("log_partition", "log_offset", "arrival", "value")
-    return relay_in_batches(spark, messages, run_dir(spark, "log_relay"), RELAY_BATCH_LIMIT)
+    Files rolled at a fixed number of messages (``roll_into_files``) cap the
+    messages of each trigger at that number.
+    """
+    source = stream_folder(spark, landing, schema, max_files_per_trigger=1)
+    return _append(source.select("log_partition", "log_offset", "value"), root)
 
 
 def log_fan_out(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -15,7 +15,6 @@ QUERIES = [
     (st.stream_word_count, st.STREAM_WORD_COUNT_SQL),
     (st.clickstream_job, st.CLICKSTREAM_JOB_SQL),
     (st.log_archive_stream, st.LOG_ARCHIVE_STREAM_SQL),
-    (st.log_relay_stream, st.LOG_RELAY_STREAM_SQL),
     (st.log_fan_out, st.LOG_FAN_OUT_SQL),
     (st.collector_merge, st.COLLECTOR_MERGE_SQL),
     (st.action_counts_tumbling, st.ACTION_COUNTS_TUMBLING_SQL),
@@ -66,6 +65,8 @@ def test_relay_caps_batches_and_resumes(spark, scratch):
     finish(append_files(src.select("log_partition", "log_offset", "value"), out, ckpt))
     got = spark.read.parquet(out)
     assert got.count() == 150 and got.select("log_offset").distinct().count() == 150
+    relayed = st.relay_in_batches(spark, f"{landing}/*", schema, f"{scratch}/relay")
+    assert relayed.count() == 150 and relayed.select("log_offset").distinct().count() == 150
 
 
 def test_running_counts_resume_without_repeats(spark, scratch):
