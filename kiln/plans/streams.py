@@ -248,7 +248,7 @@ def cart_then_buy(spark: SparkSession, data_folder: str, allowed_lateness: str |
     """
     carts = _event_stream(spark, data_folder).where(F.col("action") == "Shopping_Car")
     buys = _event_stream(spark, data_folder).where(F.col("action") == "Buy")
-    pairs = jobs.cart_buy_pairs(carts, buys, "30 minutes", allowed_lateness)
+    pairs = jobs.cart_buy_pairs(carts, buys, 30, allowed_lateness)
     return _append(pairs, run_dir(spark, "cart_then_buy"))
 
 

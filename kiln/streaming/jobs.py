@@ -127,22 +127,32 @@ def late_dropping_counts(events: DataFrame, delay: str = "5 minutes", size: str
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
 
 
-def cart_buy_pairs(carts: DataFrame, buys: DataFrame, within: str = "30 minutes", allowed_lateness: str | None = None):
-    """Pairs of a user's purchase and each of their cart events in the ``within`` before it (ends included)."""
+def cart_buy_pairs(carts: DataFrame, buys: DataFrame, within_minutes: int = 30, allowed_lateness: str | None = None):
+    """Pairs of a user's purchase and each of their cart events in the ``within_minutes`` before it (ends included).
+
+    The join key is (user, time bucket of ``within_minutes``), not the user
+    alone, so one very active user spreads over many buckets.  A buy in
+    bucket B can only pair with carts of buckets B and B-1, so each cart is
+    offered under its own bucket and the next one; every qualifying pair
+    then meets under exactly one key.
+    """
+    width_us = within_minutes * 60 * 1_000_000
     c = carts.select(
         F.col("user_id").alias("c_user"), F.col("log_partition").alias("cart_partition"),
         F.col("log_offset").alias("cart_offset"), F.col("event_time").alias("cart_time"),
-    )
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift"),
+    ).withColumn("c_bucket", F.floor(F.unix_micros("cart_time") / width_us) + F.col("_shift"))
     b = buys.select(
         F.col("user_id").alias("user_id"), F.col("log_partition").alias("buy_partition"),
         F.col("log_offset").alias("buy_offset"), F.col("event_time").alias("buy_time"),
-    )
+    ).withColumn("b_bucket", F.floor(F.unix_micros("buy_time") / width_us))
     if allowed_lateness:
         c = c.withWatermark("cart_time", allowed_lateness)
         b = b.withWatermark("buy_time", allowed_lateness)
     cond = (
         (F.col("c_user") == F.col("user_id"))
-        & (F.col("cart_time") >= F.col("buy_time") - F.expr(f"INTERVAL {within}"))
+        & (F.col("c_bucket") == F.col("b_bucket"))
+        & (F.col("cart_time") >= F.col("buy_time") - F.expr(f"INTERVAL {within_minutes} MINUTES"))
         & (F.col("cart_time") <= F.col("buy_time"))
     )
     return b.join(c, cond, "inner").select(

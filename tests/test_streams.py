@@ -178,3 +178,14 @@ def test_clickstream_job_resumes_without_repeats(spark, scratch):
     assert cells.count() == buys.count() and cells.select("row_key").distinct().count() == buys.count()
     relayed = spark.read.parquet(f"{scratch}/job/relay")
     assert relayed.count() == buys.count()
+
+
+def test_cart_buy_pairs_bucketed_join_is_exact(spark):
+    t0 = dt.datetime(2025, 6, 1, 12, 0, tzinfo=dt.timezone.utc)
+    carts = [(1, 0, i, t0 + dt.timedelta(minutes=m)) for i, m in enumerate([0, 29, 30, 31, 59, 60, 61, 95])]
+    buys = [(1, 1, 100 + i, t0 + dt.timedelta(minutes=m)) for i, m in enumerate([30, 60, 90, 125])]
+    schema = "user_id long, log_partition int, log_offset long, event_time timestamp"
+    c, b = spark.createDataFrame(carts, schema), spark.createDataFrame(buys, schema)
+    got = {(r.cart_offset, r.buy_offset) for r in jobs.cart_buy_pairs(c, b, 30).collect()}
+    want = {(ci, bi) for _, _, ci, ct in carts for _, _, bi, bt in buys if bt - dt.timedelta(minutes=30) <= ct <= bt}
+    assert got == want and len(want) > 5
