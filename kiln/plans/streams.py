@@ -404,3 +404,35 @@ FROM ev e LEFT JOIN province_areas a ON a.region = e.region
 LOG_COUNTS_TO_DATABASE_SQL = LOG_EVENTS_SQL + """
 SELECT day, action, count(*) AS events FROM ev GROUP BY day, action
 """
+
+
+def daily_action_report_stream(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The daily action report by the same SQL over the log read as a stream (equal to the batch report)."""
+    from kiln.runtime import unique_name
+    from kiln.streaming.sql import daily_actions_over_stream
+
+    return daily_actions_over_stream(
+        spark, _event_stream(spark, data_folder), run_dir(spark, "daily_action_report_stream"), unique_name("log_events")
+    ).select("day", "action", F.col("events").cast("long").alias("events"), F.col("users").cast("long").alias("users"))
+
+
+DAILY_ACTION_REPORT_STREAM_SQL = LOG_EVENTS_SQL + """
+SELECT day, action, count(*) AS events, count(DISTINCT user_id) AS users FROM ev GROUP BY day, action
+"""
+
+# How far behind the greatest event time the timer watermark trails; events later than this are dropped.
+TIMER_WATERMARK_DELAY = "6 hours"
+
+
+def user_quiet_alerts_timers(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Quiet-user alerts raised by per-user event-time timers as the log streams in.
+
+    A timer fires once the watermark (greatest event time minus six hours)
+    passes a user's last event plus 30 minutes; events more than six hours
+    behind the greatest event time are dropped.
+    """
+    from kiln.streaming.timers import quiet_alerts
+
+    events = _event_stream(spark, data_folder).select("user_id", "event_time", "event_ms")
+    alerts = quiet_alerts(events, QUIET_GAP_SECONDS // 60, TIMER_WATERMARK_DELAY)
+    return _append(alerts, run_dir(spark, "user_quiet_alerts_timers"))

@@ -189,3 +189,16 @@ def test_cart_buy_pairs_bucketed_join_is_exact(spark):
     got = {(r.cart_offset, r.buy_offset) for r in jobs.cart_buy_pairs(c, b, 30).collect()}
     want = {(ci, bi) for _, _, ci, ct in carts for _, _, bi, bt in buys if bt - dt.timedelta(minutes=30) <= ct <= bt}
     assert got == want and len(want) > 5
+
+
+def test_daily_report_over_stream_matches_sql(spark, odd):
+    assert_matches_sql(st.daily_action_report_stream(spark, odd), st.DAILY_ACTION_REPORT_STREAM_SQL, odd)
+
+
+def test_timer_alerts_are_sessions_closed_by_the_watermark(spark, small):
+    alerts = st.user_quiet_alerts_timers(spark, small)
+    sessions = st.user_sessions(spark, small)
+    assert alerts.count() > 0
+    # Every alert ends a real session of that user (input arrives in one batch, so no event is late).
+    joined = alerts.join(sessions, (alerts.user_id == sessions.user_id) & (alerts.alert_time == sessions.session_end))
+    assert joined.count() == alerts.count()
