@@ -149,3 +149,17 @@ def test_polarity_features_same_on_both_paths(spark, odd):
     inline = polarity_features_with_lists(reviews_, lists).select(*cols)
     joined = polarity_features_with_lists(reviews_, lists, max_words=0).select(*cols)
     assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+
+
+def test_regression_edge_rules(spark):
+    schema = "avg_sentiment_score_calculated double, avg_original_star_rating double"
+
+    def fit(points):
+        return tuple(rv.rating_regression(spark.createDataFrame(points, schema)).first())
+
+    assert fit([(1.0, 3.0), (2.0, 3.0)]) == (2, 0.0, 3.0, 1.0)
+    assert fit([(1.0, 3.0), (1.0, 4.0)]) == (2, None, None, None)
+    assert fit([(1.0, 3.0)]) == (1, None, None, None)
+    assert fit([(1.0, None), (2.0, None)]) == (0, None, None, None)
+    n, slope, intercept, r2 = fit([(0.0, 1.0), (1.0, 3.0), (2.0, 5.0)])
+    assert (n, round(slope, 9), round(intercept, 9), round(r2, 9)) == (3, 2.0, 1.0, 1.0)
