@@ -202,3 +202,17 @@ def test_timer_alerts_are_sessions_closed_by_the_watermark(spark, small):
     # Every alert ends a real session of that user (input arrives in one batch, so no event is late).
     joined = alerts.join(sessions, (alerts.user_id == sessions.user_id) & (alerts.alert_time == sessions.session_end))
     assert joined.count() == alerts.count()
+
+
+def test_relayed_cells_follow_the_line_not_the_action(spark, scratch):
+    t0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    # Made-up log lines: a view on a site whose name contains Buy, a lower-case buy, two carts in one millisecond.
+    lines = ["1.2.3.4\t北京\tx\t1749181938662\t5\tBuyNow.example\tView",
+             "1.2.3.4\t北京\tx\t1749181938663\t5\tshop.example\tbuy",
+             "1.2.3.4\t北京\tx\t1749181938664\t5\tshop.example\tShopping_Car",
+             "1.2.3.4\t北京\tx\t1749181938664\t6\tshop.example\tShopping_Car"]
+    spark.createDataFrame([(0, i, t0, v) for i, v in enumerate(lines)], MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic/a")
+    src = stream_folder(spark, f"{scratch}/topic/*", made_up_messages(spark, 0, 1).schema)
+    cells = {tuple(r) for r in st.run_clickstream(spark, src, f"{scratch}/job").collect()}
+    assert cells == {("View_1749181938662", "cf", "View", "1749181938662"),
+                     ("Shopping_Car_1749181938664", "cf", "Shopping_Car", "1749181938664")}
