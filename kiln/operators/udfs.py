@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kiln.runtime import ship_package
+
 
 def map_reduce(
     df: DataFrame,
@@ -35,6 +37,7 @@ def map_reduce(
     shuffle, so no task ever holds all values of a key, only one partial
     result per key and map batch.
     """
+    ship_package(df.sparkSession)
     schema = f"key {key_type}, value {value_type}"
 
     def fold(pairs: Iterable[tuple[Any, Any]]) -> dict:
@@ -69,6 +72,7 @@ def apply_scalar(
     ``broadcast_value`` is shipped once per executor through a broadcast
     variable, not once per task.
     """
+    ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(broadcast_value) if broadcast_value is not None else None
 
     @F.pandas_udf(return_type)
@@ -85,6 +89,7 @@ def apply_table(
     df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str | StructType, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Rows produced by ``fn(row)`` for each input row, with the ``keep`` columns of that row in front."""
+    ship_package(df.sparkSession)
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     kept = [df.schema[c] for c in keep]
     full = StructType(kept + list(out_schema.fields))
@@ -102,6 +107,8 @@ def apply_table(
 
 def aggregate_groups(df: DataFrame, keys: list[str], column: str, fn: Callable[[pd.Series], Any], return_type: str, output: str):
     """``fn`` over each group's values of ``column`` (a series-to-scalar pandas aggregate)."""
+    ship_package(df.sparkSession)
+
     @F.pandas_udf(return_type)
     def agg(values: pd.Series) -> Any:
         return fn(values)

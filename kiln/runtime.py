@@ -49,3 +49,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark context.
+
+    Functions run in workers (pandas UDFs, map functions, state functions)
+    refer to kiln modules by name.  When the work folder is a local path,
+    the package is zipped there and handed to ``addPyFile``; on a cluster
+    the package is expected to be installed or given with ``--py-files``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_kiln_package_shipped", False):
+        return
+    folder = work_dir(spark)
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        return
+    package_root = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(f"{local}/kiln-package", exist_ok=True)
+    target = f"{local}/kiln-package/kiln-{uuid.uuid4().hex[:12]}.zip"
+    with zipfile.ZipFile(target, "w") as archive:
+        for base, _, files in os.walk(package_root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package_root)))
+    sc.addPyFile(target)
+    sc._kiln_package_shipped = True

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kiln.runtime import ship_package
+
 ALERT_SCHEMA = "user_id long, last_event timestamp, alert_time timestamp, events long"
 STATE_SCHEMA = "last_ms long, events long"
 
@@ -26,6 +28,7 @@ def quiet_alerts(events: DataFrame, gap_minutes: int = 30, watermark_delay: str
     Events later than ``watermark_delay`` behind the greatest event time
     seen are dropped by the watermark.
     """
+    ship_package(events.sparkSession)
     gap_ms = gap_minutes * 60_000
 
     def alert(user, last_ms: int, n: int) -> pd.DataFrame:
