@@ -21,7 +21,7 @@ from kiln.functions.casts import hyphen_date, truncated_int
 from kiln.functions.text import HAN_CHARACTERS, keep_han
 
 # Dictionaries above this many entries are refused rather than inlined into the plan.
-MAX_DICTIONARY_WORDS = 100_000
+MAX_DICTIONARY_WORDS = 20_000
 
 REVIEW_COLUMNS = [
     "review_id", "movie_id", "movie_name_en", "username", "review_date", "original_star", "likes_count", "review_text",
