@@ -118,3 +118,11 @@ def test_cell_table_lists_every_family_and_create_repeats(spark, small, scratch)
     assert parts == {f"family={r.family}" for r in fams.collect()}
     assert spark.table("kiln_cells_test").count() == spark.read.parquet(f"{scratch}/snap").count()
     spark.sql("DROP TABLE kiln_cells_test")
+
+
+def test_resolution_ignores_partitioning(spark, odd):
+    changes = spark.read.parquet(f"{odd}/cell_changes.parquet")
+    fams = spark.read.parquet(f"{odd}/cell_families.parquet")
+    a = ops.resolve_versions(changes, fams)
+    b = ops.resolve_versions(changes.repartition(11, "seq").sortWithinPartitions(F.desc("seq")), fams)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

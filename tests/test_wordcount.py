@@ -71,3 +71,12 @@ def test_ranked_lines_are_in_rank_order_across_files(spark, small, scratch):
     parts = sorted(glob.glob(f"{scratch}/ranked/part-*"))
     got = [line for part in parts for line in open(part, encoding="utf-8").read().splitlines()]
     assert len(parts) > 1 and got == want
+
+
+def test_counts_sum_to_tokens_and_ignore_partitioning(spark, odd):
+    lines = spark.read.parquet(f"{odd}/corpus_lines.parquet").select("line")
+    counts = word_count(tokenize_words(lines, "line"))
+    tokens = tokenize_words(lines, "line").count()
+    assert counts.agg(F.sum("count")).first()[0] == tokens
+    shuffled = word_count(tokenize_words(lines.repartition(7), "line"))
+    assert counts.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(counts).count() == 0
