@@ -81,3 +81,18 @@ def test_managed_drop_deletes_data(spark, scratch):
     assert spark.table("kiln_test_db.students").count() == 1
     spark.sql("DROP DATABASE kiln_test_db CASCADE")
     assert not glob.glob(f"{scratch}/db/students/dt=*/*.parquet")
+
+
+def test_sixteen_students_make_four_bucket_files(spark, scratch):
+    from kiln.sources.text import scan_delimited
+
+    with open(f"{scratch}/students.txt", "w", encoding="utf-8") as f:
+        f.write("".join(f"{1000 + i} ss{i}\n" for i in range(1, 17)))
+    students = scan_delimited(spark, f"{scratch}/students.txt", "id INT, name STRING", sep=" ")
+    wh.create_database(spark, "kiln_bucket_test", f"{scratch}/db")
+    wh.write_bucketed(students, "kiln_bucket_test.students", "id", 4)
+    table = spark.table("kiln_bucket_test.students")
+    assert table.count() == 16
+    files = {r.f for r in table.select(F.input_file_name().alias("f")).distinct().collect()}
+    assert len(files) == 4
+    spark.sql("DROP DATABASE kiln_bucket_test CASCADE")
