@@ -72,3 +72,14 @@ def test_rerun_replaces_published_folders(spark, scratch):
     write_delimited(rows.withColumn("id", F.lit(2).cast("long")), f"{scratch}/export")
     lines = [x for f in glob.glob(f"{scratch}/export/part-*") for x in open(f, encoding="utf-8").read().splitlines()]
     assert lines == ["2-\\N-20"]
+
+
+def test_table_streams_from_a_file_or_a_directory(spark, scratch, small):
+    from kiln.streaming.sinks import append_files, finish
+    from kiln.streaming.sources import stream_table
+
+    spark.read.parquet(f"{small}/province_areas.parquet").repartition(3).write.parquet(f"{scratch}/data/province_areas.parquet")
+    for folder in (small, f"{scratch}/data"):
+        out = f"{scratch}/out-{abs(hash(folder))}"
+        finish(append_files(stream_table(spark, folder, "province_areas"), out, f"{out}-ckpt"))
+        assert spark.read.parquet(out).count() == spark.read.parquet(f"{small}/province_areas.parquet").count()
