@@ -1,7 +1,6 @@
 import os
 import uuid
 
-import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
