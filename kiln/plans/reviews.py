@@ -59,6 +59,7 @@ def run_sentiment_job(
     database_location: str,
     output_root: str,
     run_time: dt.datetime | None = None,
+    replace_partition: bool = False,
 ) -> DataFrame:
     """Score reviews once and publish the four outputs of a run.
 
@@ -71,7 +72,9 @@ def run_sentiment_job(
       movie as JSON lines.
 
     The reports read this run's rows back from the detail table, so the
-    text is segmented and scored once however many outputs use it.
+    text is segmented and scored once however many outputs use it.  With
+    ``replace_partition`` a rerun on the same day replaces that day's detail
+    partition (dynamic partition overwrite) instead of appending to it.
     Returns this run's detail rows.
     """
     run_time = run_time or now()
@@ -85,7 +88,10 @@ def run_sentiment_job(
               sentiment_label STRING, processing_timestamp TIMESTAMP, dt STRING)
             USING parquet PARTITIONED BY (dt)"""
     )
-    detail.write.insertInto(f"{database}.review_detail")
+    if replace_partition:
+        detail.write.option("partitionOverwriteMode", "dynamic").insertInto(f"{database}.review_detail", overwrite=True)
+    else:
+        detail.write.insertInto(f"{database}.review_detail")
     stamp = F.lit(run_time).cast("timestamp")
     this_run = spark.table(f"{database}.review_detail").where(
         (F.col("dt") == F.date_format(stamp, "yyyy-MM-dd")) & (F.col("processing_timestamp") == stamp)

@@ -163,3 +163,13 @@ def test_regression_edge_rules(spark):
     assert fit([(1.0, None), (2.0, None)]) == (0, None, None, None)
     n, slope, intercept, r2 = fit([(0.0, 1.0), (1.0, 3.0), (2.0, 5.0)])
     assert (n, round(slope, 9), round(intercept, 9), round(r2, 9)) == (3, 2.0, 1.0, 1.0)
+
+
+def test_sentiment_rerun_can_replace_its_day(spark, small, scratch):
+    raw = spark.read.parquet(f"{small}/review_rows.parquet")
+    words = spark.read.parquet(f"{small}/word_lists.parquet")
+    for _ in range(2):
+        detail = plans.run_sentiment_job(spark, raw, words, "kiln_replace_test", f"{scratch}/wh", f"{scratch}/out",
+                                         replace_partition=True)
+    assert spark.table("kiln_replace_test.review_detail").count() == detail.count()
+    spark.sql("DROP DATABASE kiln_replace_test CASCADE")
