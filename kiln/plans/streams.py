@@ -212,9 +212,10 @@ def late_event_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     return lg.late_dropping_counts_exact(lg.valid_events(messages, extra=("arrival",)))
 
 
-def arrival_rate_per_second(spark: SparkSession, data_folder: str) -> DataFrame:
+def arrival_rate_per_second(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
     """Messages received per second of arrival time."""
-    return _aggregate(jobs.arrival_counts(_log_stream(spark, data_folder)), run_dir(spark, "arrival_rate"), ["second"])
+    counts = jobs.arrival_counts(_log_stream(spark, data_folder), allowed_lateness)
+    return _aggregate(counts, run_dir(spark, "arrival_rate"), ["second"])
 
 
 def hourly_pv_uv(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:

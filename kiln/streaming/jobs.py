@@ -113,9 +113,14 @@ def running_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def arrival_counts(messages: DataFrame) -> DataFrame:
-    """Messages per second of arrival (processing) time."""
-    agg = messages.groupBy(F.window("arrival", "1 second").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+def arrival_counts(messages: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Messages per second of arrival (processing) time.
+
+    Arrival times only grow within a topic partition, so a short
+    ``allowed_lateness`` is enough to drop the state of past seconds.
+    """
+    arrivals = _watermarked(messages, "arrival", allowed_lateness)
+    agg = arrivals.groupBy(F.window("arrival", "1 second").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
     return agg.select(F.col("w.start").alias("second"), "messages")
 
 

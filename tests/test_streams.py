@@ -216,3 +216,9 @@ def test_relayed_cells_follow_the_line_not_the_action(spark, scratch):
     cells = {tuple(r) for r in st.run_clickstream(spark, src, f"{scratch}/job").collect()}
     assert cells == {("View_1749181938662", "cf", "View", "1749181938662"),
                      ("Shopping_Car_1749181938664", "cf", "Shopping_Car", "1749181938664")}
+
+
+def test_arrival_rate_with_a_watermark_keeps_every_second(spark, small):
+    from tests.duckdb_compare import assert_matches_sql as check
+
+    check(st.arrival_rate_per_second(spark, small, allowed_lateness="10 days"), st.ARRIVAL_RATE_PER_SECOND_SQL, small)
