@@ -83,3 +83,17 @@ def test_table_streams_from_a_file_or_a_directory(spark, scratch, small):
         out = f"{scratch}/out-{abs(hash(folder))}"
         finish(append_files(stream_table(spark, folder, "province_areas"), out, f"{out}-ckpt"))
         assert spark.read.parquet(out).count() == spark.read.parquet(f"{small}/province_areas.parquet").count()
+
+
+def test_package_is_shipped_once(spark):
+    from kiln.runtime import ship_package
+
+    ship_package(spark)
+    ship_package(spark)
+    shipped = [f for f in spark.sparkContext.getConf().get("spark.submit.pyFiles", "").split(",") if "kiln-" in f]
+    assert spark.sparkContext._kiln_package_shipped and len(shipped) <= 1
+    df = spark.createDataFrame([("a b",)], "line string")
+    from kiln.operators.udfs import map_reduce
+    from kiln.plans.caller import add, words_with_one
+
+    assert {tuple(r) for r in map_reduce(df, words_with_one, add, "line").collect()} == {("a", 1), ("b", 1)}
