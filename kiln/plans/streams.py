@@ -261,12 +261,10 @@ def log_counts_to_database(spark: SparkSession, data_folder: str, url: str | Non
     its row from the latest batch.  Without ``url`` an embedded in-memory
     database of this process is used.
     """
-    import uuid
+    from kiln.sinks.jdbc import EMBEDDED_DRIVER, embedded_database_url, write_batch_tagged
 
-    from kiln.sinks.jdbc import write_batch_tagged
-
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url is None else {}
-    url = url or f"jdbc:derby:memory:counts_{uuid.uuid4().hex[:8]};create=true"
+    props = dict(EMBEDDED_DRIVER) if url is None else {}
+    url = url or embedded_database_url(spark, "counts")
     counts = _event_stream(spark, data_folder).groupBy("day", "action").agg(F.count(F.lit(1)).alias("events"))
     root = run_dir(spark, "log_counts_to_database")
     query = (
