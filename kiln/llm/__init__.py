@@ -1,5 +1,6 @@
-"""Operators that prepare text corpora for training language models.
+"""Operators that prepare text for training language models.
 
-Each module holds one operator that takes and returns DataFrames; ``queries``
-applies them to the tables of a data folder.
+They filter URLs, extract page text, label languages, find exact and near copies
+of texts, lines and vectors, choose documents by quality, mix sources and pack
+token sequences.  ``queries`` applies them to a folder of tables.
 """

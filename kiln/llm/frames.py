@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,3 +50,21 @@ def keep_one_row_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
         .dropDuplicates(["_kept_key"])
         .select(*[docs[c] for c in docs.columns])
     )
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str = "rank", blocks: int = 256) -> DataFrame:
+    """Number the rows of each key from 0 without gathering a key in one task.
+
+    The rows of a key are spread over ``blocks`` by a hash of ``order``, numbered
+    within their block, and moved on by the sizes of the blocks before.  The same
+    rows get the same numbers in every run.  The keys must not be null.
+    """
+    spread = df.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int"))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spread.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    starts = starts.select(*keys, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
+    return (
+        spread.withColumn("_place", place).join(starts, [*keys, "_block"])
+        .withColumn(name, F.col("_start") + F.col("_place") - 1).drop("_block", "_place", "_start")
+    )

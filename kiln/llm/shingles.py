@@ -23,6 +23,17 @@ def word_characters() -> np.ndarray:
     return np.fromiter((unicodedata.category(chr(i))[0] in "LNM" for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
+@cache
+def letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter((unicodedata.category(chr(i))[0] == "L" for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
+
+
+@cache
+def _blank() -> np.ndarray:
+    return np.fromiter((chr(i).isspace() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
+
+
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2^64."""
@@ -53,6 +64,14 @@ def word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def token_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word and of every run of other marks."""
+    kind = np.zeros(len(points) + 2, np.int8)
+    kind[1:-1] = np.where(word_characters()[points], 1, np.where(_blank()[points], 0, 2))
+    edges = kind[1:] != kind[:-1]
+    return np.flatnonzero(edges & (kind[1:] > 0)), np.flatnonzero(edges & (kind[:-1] > 0))
+
+
 def hash_words(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word: a polynomial of its code points."""
     out = np.empty(len(starts), np.uint64)
