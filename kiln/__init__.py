@@ -1,6 +1,6 @@
 """kiln: batch and streaming analytics on Spark DataFrames.
 
-The library rebuilds a classic big-data course's workloads as Spark jobs:
+It covers these workloads:
 word counting over text files, dictionary-based review sentiment, warehouse
 tables (partitioned, bucketed, external), change-log resolution for versioned
 wide-column cells, and clickstream pipelines with windows, joins and state.

@@ -44,7 +44,8 @@ def utc8_day(ms: Column) -> Column:
 
 def utc8_hour(ms: Column) -> Column:
     """Hour of day 0-23 at UTC+8 of an epoch in milliseconds."""
-    return F.pmod(F.floor((ms + UTC8_OFFSET_MS) / HOUR_MS), F.lit(24)).cast("int")
+    # The remainder first: adding the offset to the largest epochs would overflow.
+    return F.pmod(F.floor((F.pmod(ms, F.lit(DAY_MS)) + UTC8_OFFSET_MS) / HOUR_MS), F.lit(24)).cast("int")
 
 
 def parsed_log_columns(value: Column) -> dict[str, Column]:

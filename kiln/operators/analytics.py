@@ -39,6 +39,18 @@ def cube_report(df: DataFrame, dims: list[str], measures: dict[str, Column]) ->
     return df.cube(*dims).agg(F.grouping_id().cast("int").alias("grouping_id"), *[m.alias(n) for n, m in measures.items()])
 
 
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row with probability ``fraction``, the same rows however the input is split.
+
+    A row is drawn by a hash of the seed, its columns and its number among
+    identical rows, which are thereby drawn independently of each other.
+    """
+    whole = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    numbered = df.withColumn("_row", whole).withColumn("_nth", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_row", "_nth"), F.lit(1 << 40))
+    return numbered.where(draw < int(fraction * (1 << 40))).drop("_row", "_nth")
+
+
 def hash_sample(df: DataFrame, keys: list[str], fraction: float, seed: int) -> DataFrame:
     """Rows whose key hash falls below ``fraction``: repeatable on any partitioning, and equal keys go together."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(1_000_000))

@@ -83,9 +83,13 @@ def resolve_versions(changes: DataFrame, families: DataFrame, block_size: int =
     steps = live.withColumns(
         {"_step": F.when(F.col("op") == "put", 1).otherwise(-1), "_block": F.floor(F.col("seq") / block_size)}
     )
-    in_block = Window.partitionBy(*CELL, "_block").orderBy("seq")
-    walked = steps.withColumn("_s", F.sum("_step").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    rest_of_block = in_block.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Dealt out by block: the join on the row key may have left a whole row in one task.
+    steps = steps.repartition(*CELL, "_block")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy(*CELL, "_block")
+    walked = steps.withColumn("_s", F.sum("_step").over(in_block.orderBy("seq").rowsBetween(*so_far)))
+    # The rest of a block is what came so far in the opposite order, which takes one pass.
+    rest_of_block = in_block.orderBy(F.desc("seq")).rowsBetween(*so_far)
     walked = walked.withColumns({"_low": F.min("_s").over(rest_of_block), "_high": F.max("_s").over(rest_of_block)})
 
     blocks = walked.groupBy(*CELL, "_block").agg(
@@ -98,7 +102,7 @@ def resolve_versions(changes: DataFrame, families: DataFrame, block_size: int =
             "_end": F.sum("_total").over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
-    later = by_block.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*CELL).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
         *[F.col(c).alias(f"_b_{c}") for c in CELL], F.col("_block").alias("_b_block"), "_offset", "_end",
         F.min(F.col("_offset") + F.col("_min")).over(later).alias("_later_low"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.logs import parsed_log_columns, utc8_day, utc8_hour
+from kiln.functions.logs import MAX_TIMESTAMP_MS, parsed_log_columns, utc8_day, utc8_hour
 from kiln.operators.joins import broadcast_if_small
 
 EVENT_COLUMNS = [
@@ -150,6 +150,7 @@ def late_dropping_counts_exact(events: DataFrame, delay_ms: int = 300_000, size_
     with strictly earlier arrival, minus ``delay_ms``; a message counts if its
     window ends after that watermark.  Windows are emitted once the final
     watermark (greatest event time minus ``delay_ms``) has passed their end.
+    An epoch beyond the range of timestamps belongs to no window and is left out.
 
     The running maximum over arrival order is split in two so no task holds
     the whole stream: a running maximum over per-minute arrival buckets (one
@@ -157,7 +158,7 @@ def late_dropping_counts_exact(events: DataFrame, delay_ms: int = 300_000, size_
     maximum over the strictly earlier arrivals of that minute.
     """
     arrival_us = F.unix_micros(F.col("arrival"))
-    ev = events.select(
+    ev = events.where(F.abs("event_ms") <= MAX_TIMESTAMP_MS - size_ms).select(
         F.col("event_ms"),
         arrival_us.alias("_arr"),
         F.floor(arrival_us / 60_000_000).alias("_minute"),

@@ -74,10 +74,11 @@ def polarity_features_with_lists(reviews: DataFrame, word_lists: DataFrame, max_
 
 
 def fit_polarity_model(examples: DataFrame, label: str = "label") -> PipelineModel:
-    """Fit word weights on featurised examples (``polarity_features`` output with a 0/1 label)."""
+    """Fit a weight for every word of the featurised examples (``polarity_features`` output with a 0/1 label)."""
+    words = examples.select(F.explode("dict_tokens").alias("word")).agg(F.count_distinct("word")).first()[0]
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="dict_tokens", outputCol="_counts"),
+            CountVectorizer(inputCol="dict_tokens", outputCol="_counts", vocabSize=max(words, 1)),
             VectorAssembler(inputCols=["_counts", "dict_score"], outputCol="_features"),
             LogisticRegression(featuresCol="_features", labelCol=label, regParam=REGULARISATION, maxIter=200),
         ]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kiln.functions.casts import hyphen_date, truncated_int
 from kiln.functions.text import HAN_CHARACTERS, keep_han
 
-# Dictionaries above this many entries are refused rather than inlined into the plan.
+# Dictionaries above this many entries are joined rather than inlined into the plan.
 MAX_DICTIONARY_WORDS = 20_000
 
 REVIEW_COLUMNS = [
@@ -31,10 +31,8 @@ REVIEW_COLUMNS = [
 def normalize_reviews(raw: DataFrame) -> DataFrame:
     """Pick, rename and type the export's columns.
 
-    Bad dates, stars and like counts become null without dropping the row;
-    a null or space-only comment becomes ''.
+    Bad dates, stars and like counts become null without dropping the row.
     """
-    comment = F.col("Comment")
     return raw.select(
         F.col("ID").alias("review_id"),
         F.col("Movie_Name_CN").alias("movie_id"),
@@ -43,7 +41,7 @@ def normalize_reviews(raw: DataFrame) -> DataFrame:
         hyphen_date(F.col("Date")).alias("review_date"),
         truncated_int(F.col("Star")).alias("original_star"),
         truncated_int(F.col("Like")).alias("likes_count"),
-        F.when(comment.isNull() | (F.trim(comment) == ""), F.lit("")).otherwise(comment).alias("review_text"),
+        F.col("Comment").alias("review_text"),
     )
 
 
@@ -61,15 +59,16 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The three cleaned dictionaries as plain word lists."""
+    """The cleaned dictionaries as plain word lists; ``other`` words only guide the segmentation."""
 
     positive: tuple[str, ...]
     negative: tuple[str, ...]
     stop: tuple[str, ...]
+    other: tuple[str, ...] = ()
 
     @property
     def vocabulary(self) -> tuple[str, ...]:
-        return tuple(sorted(set(self.positive) | set(self.negative) | set(self.stop)))
+        return tuple(sorted(set(self.positive) | set(self.negative) | set(self.stop) | set(self.other)))
 
     @property
     def negative_only(self) -> tuple[str, ...]:
@@ -86,11 +85,10 @@ def collect_lexicon(word_lists: DataFrame, max_words: int = MAX_DICTIONARY_WORDS
     rows = word_lists.select("list_name", "word").limit(max_words + 1).collect()
     if len(rows) > max_words:
         raise DictionaryTooLarge(f"dictionaries hold more than {max_words} entries")
-    by_list: dict[str, set[str]] = {"positive": set(), "negative": set(), "stop": set()}
+    by_list: dict[str, set[str]] = {"positive": set(), "negative": set(), "stop": set(), "other": set()}
     for r in rows:
-        if r.list_name in by_list:
-            by_list[r.list_name].add(r.word)
-    return Lexicon(*(tuple(sorted(by_list[k])) for k in ("positive", "negative", "stop")))
+        by_list[r.list_name if r.list_name in by_list else "other"].add(r.word)
+    return Lexicon(**{name: tuple(sorted(words)) for name, words in by_list.items()})
 
 
 def _quote(word: str) -> str:
@@ -101,9 +99,9 @@ def segmentation_pattern(vocabulary: tuple[str, ...]) -> str:
     """A pattern whose successive matches are the longest dictionary word at each position, else one character.
 
     The words are laid out as a trie (``好(?:看(?:极了)?)?``): at each position
-    the next character selects at most one branch, so matching costs a few
-    steps however large the dictionary, and greedy optional groups with
-    backtracking take the longest word that matches.  Words with characters
+    the next character selects at most one branch, and greedy optional groups
+    with backtracking take the longest word that matches.  The first characters
+    are tried in turn, so matching slows down as the dictionary grows.  Words with characters
     outside the kept range can never match and are left out.
     """
     import re
@@ -139,9 +137,11 @@ def segment(text: Column, lexicon: Lexicon) -> Column:
 
 def polarity_score(tokens: Column, lexicon: Lexicon) -> Column:
     """Positive tokens minus negative tokens; a word in both lists counts as positive."""
-    positive = F.size(F.filter(tokens, lambda t: _member(t, lexicon.positive)))
-    negative = F.size(F.filter(tokens, lambda t: _member(t, lexicon.negative_only)))
-    return (positive - negative).cast("int")
+    # One pass: the tokens' expression is evaluated once.
+    def add(total: Column, token: Column) -> Column:
+        return total + F.when(_member(token, lexicon.positive), 1).when(_member(token, lexicon.negative_only), -1).otherwise(0)
+
+    return F.aggregate(tokens, F.lit(0), add)
 
 
 def polarity_label(score: Column) -> Column:
@@ -155,7 +155,8 @@ def segment_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 def score_reviews(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each review with its sentiment_score and sentiment_label (one row per input row)."""
     tokens = segment(F.col("review_text"), lexicon)
-    scored = reviews.select(*REVIEW_COLUMNS, polarity_score(tokens, lexicon).alias("sentiment_score"))
+    # Explode keeps later filters and labels above the score, so that no text is segmented again for them.
+    scored = reviews.select(*REVIEW_COLUMNS, F.explode(F.array(polarity_score(tokens, lexicon))).alias("sentiment_score"))
     return scored.withColumn("sentiment_label", polarity_label(F.col("sentiment_score")))
 
 

@@ -7,14 +7,19 @@ operators in ``kiln.operators.udfs`` do the distribution.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.udfs import apply_scalar, map_reduce
-from kiln.plans.reviews import lexicon
+from kiln.plans.reviews import word_list_clean
 from kiln.sources.tables import read_table
 
+# Words of a dictionary that are broadcast together.
+SLICE_WORDS = 20_000
+
 _WORD = re.compile(r"[A-Za-z0-9]+")
 
 
@@ -46,8 +51,21 @@ def caller_map_reduce(spark: SparkSession, data_folder: str) -> DataFrame:
 def caller_function_apply(spark: SparkSession, data_folder: str) -> DataFrame:
     """A caller's function with a broadcast dictionary applied to every review comment."""
     reviews = read_table(spark, data_folder, "review_rows").select("ID", "Comment")
-    vocabulary = sorted(lexicon(spark, data_folder).vocabulary)
-    return apply_scalar(reviews, "Comment", dictionary_hits, "array<string>", "hits", broadcast_value=vocabulary)
+    words = word_list_clean(spark, data_folder).select("word").distinct().orderBy("word")
+    return with_dictionary_hits(reviews, "Comment", (row.word for row in words.toLocalIterator()))
+
+
+def with_dictionary_hits(texts: DataFrame, column: str, words: Iterable[str], slice_size: int = SLICE_WORDS) -> DataFrame:
+    """Add ``hits``, the words that ``column`` contains.
+
+    ``words`` come in order and may be any number: each broadcast holds a slice of
+    them, and the hits of the slices are joined.
+    """
+    columns, words, hits = texts.columns, iter(words), []
+    while some := list(islice(words, slice_size)):
+        hits.append(f"_hits{len(hits)}")
+        texts = apply_scalar(texts, column, dictionary_hits, "array<string>", hits[-1], broadcast_value=some)
+    return texts.select(*columns, (F.concat(*hits) if hits else F.array().cast("array<string>")).alias("hits"))
 
 
 def file_inventory(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -15,8 +15,6 @@ from kiln.operators.roster import parse_roster_lines
 from kiln.runtime import run_dir, unique_name
 from kiln.sources.tables import read_table
 
-# Families are declared one by one as table partitions; a table has few of them.
-MAX_FAMILIES = 10_000
 # The cell whose versions cells_versions lists, and how many.
 VERSIONS_ROW, VERSIONS_FAMILY, VERSIONS_QUALIFIER, VERSIONS_N = "1", "score", "math", 3
 # The row keys cells_get_rows looks up.
@@ -44,18 +42,15 @@ def create_cell_table(spark: SparkSession, table: str, location: str, families:
     )
     spark.catalog.recoverPartitions(table)
     if families is not None:
-        names = [r.family for r in families.select("family").distinct().limit(MAX_FAMILIES + 1).collect()]
-        if len(names) > MAX_FAMILIES:
-            raise ValueError(f"a cell table holds at most {MAX_FAMILIES} families")
-        for name in names:
-            quoted = name.replace("\\", "\\\\").replace("'", "\\'")
+        for row in families.select("family").distinct().toLocalIterator():
+            quoted = row.family.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (family = '{quoted}')")
 
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write a resolved snapshot to a new folder, partitioned by family and sorted by row key."""
+    """Write a resolved snapshot to a new folder, partitioned by family and sorted by row key; a large row may span files."""
     (
-        snapshot.repartition("family", "row_key")
+        snapshot.repartitionByRange("family", "row_key", "qualifier", "version")
         .sortWithinPartitions("family", "row_key", "qualifier", "version")
         .write.mode("errorifexists")
         .partitionBy("family")

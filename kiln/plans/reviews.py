@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import reviews as rv
-from kiln.runtime import run_dir, unique_name
+from kiln.operators.analytics import bernoulli_sample
+from kiln.runtime import cut_lineage, run_dir, unique_name
 from kiln.sinks.text import write_csv_single, write_json_lines
 from kiln.sources.tables import read_table
 from kiln.sources.text import clean_word_lists
@@ -24,7 +25,7 @@ SAMPLE_SEED = 20250601
 
 
 def now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def word_list_clean(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -37,10 +38,6 @@ def review_clean(spark: SparkSession, data_folder: str) -> DataFrame:
     return rv.clean_reviews(read_table(spark, data_folder, "review_rows"))
 
 
-def lexicon(spark: SparkSession, data_folder: str) -> rv.Lexicon:
-    return rv.collect_lexicon(word_list_clean(spark, data_folder))
-
-
 def review_segment(spark: SparkSession, data_folder: str) -> DataFrame:
     """Dictionary-segmented Chinese tokens of each cleaned review, stop words removed."""
     segmented = rv.segment_with_lists(review_clean(spark, data_folder), word_list_clean(spark, data_folder))
@@ -147,7 +144,8 @@ def review_polarity_model(spark: SparkSession, data_folder: str) -> DataFrame:
 
     examples = review_clean(spark, data_folder).where(F.col("original_star").isin(1, 2, 4, 5))
     examples = examples.withColumn("label", (F.col("original_star") >= 4).cast("int"))
-    featured = polarity_features_with_lists(examples, word_list_clean(spark, data_folder))
+    # Both fitting stages and the prediction read the features: segment the texts once.
+    featured = cut_lineage(polarity_features_with_lists(examples, word_list_clean(spark, data_folder)))
     held_out = F.col("review_id").rlike("[01]$")
     model = fit_polarity_model(featured.where(~held_out))
     return predict_polarity(model, featured.where(held_out)).select(
@@ -158,7 +156,7 @@ def review_polarity_model(spark: SparkSession, data_folder: str) -> DataFrame:
 def review_sample(spark: SparkSession, data_folder: str) -> DataFrame:
     """A repeatable Bernoulli sample of about a tenth of the raw review rows."""
     raw = read_table(spark, data_folder, "review_rows")
-    return raw.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    return bernoulli_sample(raw, SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 # DuckDB statement of the cleaning, segmentation and scoring rules, shared by the review queries.

@@ -1,8 +1,9 @@
 """Streaming jobs over the log, console and text tables, each replayed to completion.
 
-Every job reads its table as a stream, checkpoints in a fresh run folder
-below ``spark.checkpoint.dir`` and returns its final output read back as a
-batch DataFrame.  Aggregations run in update mode into a per-batch
+Every job reads its table as a stream, checkpoints and writes in the folder
+``root`` and returns its output read back as a batch DataFrame.  A later call
+with the same folder goes on where the last one stopped, with the input that is
+new since; without ``root`` a job starts afresh below ``spark.checkpoint.dir``.  Aggregations run in update mode into a per-batch
 changelog; the report rolls the latest rows up on read (exact distinct
 users need that step, since streaming aggregations cannot count distinct).
 
@@ -51,10 +52,10 @@ def _append(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(f"{root}/out")
 
 
-def stream_word_count(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Running word counts over text lines arriving as a stream; final state = batch count."""
     lines = stream_table(spark, data_folder, "corpus_lines").select("line")
-    return _aggregate(jobs.word_counts(lines), run_dir(spark, "stream_word_count"), ["word"])
+    return _aggregate(jobs.word_counts(lines), root or run_dir(spark, "stream_word_count"), ["word"])
 
 
 def run_clickstream(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -83,20 +84,20 @@ def run_clickstream(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
     return read_latest(spark, f"{root}/cells", ["row_key"])
 
 
-def clickstream_job(spark: SparkSession, data_folder: str) -> DataFrame:
+def clickstream_job(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Raw log stream -> Buy/Shopping_Car relay -> one cell per action and millisecond."""
-    return run_clickstream(spark, _log_stream(spark, data_folder), run_dir(spark, "clickstream"))
+    return run_clickstream(spark, _log_stream(spark, data_folder), root or run_dir(spark, "clickstream"))
 
 
-def lowercase_store_job(spark: SparkSession, data_folder: str) -> DataFrame:
+def lowercase_store_job(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Console messages lowercased and stored as cells keyed by arrival millisecond and offset."""
     messages = stream_table(spark, data_folder, "typed_messages")
-    return _aggregate(jobs.lowercase_cells(messages), run_dir(spark, "lowercase_store"), ["row_key"], mode="append")
+    return _aggregate(jobs.lowercase_cells(messages), root or run_dir(spark, "lowercase_store"), ["row_key"], mode="append")
 
 
-def log_archive_stream(spark: SparkSession, data_folder: str) -> DataFrame:
+def log_archive_stream(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Parsed messages archived as Parquet under one folder per event day; malformed ones quarantined."""
-    root = run_dir(spark, "log_archive")
+    root = root or run_dir(spark, "log_archive")
     raw = _log_stream(spark, data_folder)
     archived = lg.valid_events(raw).select(
         "log_partition", "log_offset", "event_time", "user_id", "ip", "region", "site", "action", "day"
@@ -115,9 +116,9 @@ def relay_in_batches(spark: SparkSession, landing: str, schema, root: str) -> Da
     return _append(source.select("log_partition", "log_offset", "value"), root)
 
 
-def log_fan_out(spark: SparkSession, data_folder: str) -> DataFrame:
+def log_fan_out(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Two consumers, each with its own checkpoint, both receive every message."""
-    root = run_dir(spark, "log_fan_out")
+    root = root or run_dir(spark, "log_fan_out")
     outs = []
     for consumer in ("archive", "monitor"):
         stream = _log_stream(spark, data_folder).select(F.lit(consumer).alias("consumer"), "log_partition", "log_offset")
@@ -125,7 +126,7 @@ def log_fan_out(spark: SparkSession, data_folder: str) -> DataFrame:
     return outs[0].unionByName(outs[1])
 
 
-def collector_merge(spark: SparkSession, data_folder: str) -> DataFrame:
+def collector_merge(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """The web-log and console streams merged into one stream tagged by source."""
     web = _log_stream(spark, data_folder).select(
         F.lit("weblog").alias("source"), F.col("log_partition").alias("source_partition"),
@@ -135,22 +136,22 @@ def collector_merge(spark: SparkSession, data_folder: str) -> DataFrame:
         F.lit("console").alias("source"), F.lit(0).alias("source_partition"),
         F.col("msg_offset").alias("source_offset"), "arrival", "value",
     )
-    return _append(web.unionByName(console), run_dir(spark, "collector_merge"))
+    return _append(web.unionByName(console), root or run_dir(spark, "collector_merge"))
 
 
-def action_counts_tumbling(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+def action_counts_tumbling(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Events and distinct users per action in ten-minute event-time windows."""
     per_user = jobs.window_user_counts(_event_stream(spark, data_folder), "10 minutes", ("action",), allowed_lateness)
-    latest = _aggregate(per_user, run_dir(spark, "action_counts_tumbling"), ["window_start", "window_end", "action", "user_id"])
+    latest = _aggregate(per_user, root or run_dir(spark, "action_counts_tumbling"), ["window_start", "window_end", "action", "user_id"])
     return latest.groupBy("window_start", "window_end", "action").agg(
         F.sum("events").alias("events"), F.count(F.lit(1)).alias("users")
     )
 
 
-def action_moving_counts(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+def action_moving_counts(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Hour-long event counts per action, advancing every ten minutes."""
     counts = jobs.window_counts(_event_stream(spark, data_folder), "60 minutes", "10 minutes", ("action",), allowed_lateness)
-    latest = _aggregate(counts, run_dir(spark, "action_moving_counts"), ["window_start", "window_end", "action"])
+    latest = _aggregate(counts, root or run_dir(spark, "action_moving_counts"), ["window_start", "window_end", "action"])
     return latest.select("window_start", "window_end", "action", "events", (F.col("events") / 60.0).alias("per_minute"))
 
 
@@ -160,13 +161,13 @@ def archive_events(spark: SparkSession, data_folder: str, root: str) -> DataFram
     return _append(events, root, partition_by=("day",))
 
 
-def _sessions(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
-    archived = archive_events(spark, data_folder, run_dir(spark, name))
+def _sessions(spark: SparkSession, data_folder: str, root: str) -> DataFrame:
+    archived = archive_events(spark, data_folder, root)
     buys = F.when(F.col("action") == "Buy", 1).otherwise(0)
     return sessionize(archived, "user_id", "event_time", QUIET_GAP_SECONDS, {"buys": buys})
 
 
-def user_sessions(spark: SparkSession, data_folder: str) -> DataFrame:
+def user_sessions(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Per user, sessions separated by more than 30 minutes without events.
 
     The stream lands parsed events in an archive with bounded state; the
@@ -174,10 +175,10 @@ def user_sessions(spark: SparkSession, data_folder: str) -> DataFrame:
     join the right session and a very active user is not one task.  For a
     live view, ``jobs.sessions`` is the session-window streaming operator.
     """
-    return _sessions(spark, data_folder, "user_sessions")
+    return _sessions(spark, data_folder, root or run_dir(spark, "user_sessions"))
 
 
-def user_quiet_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
+def user_quiet_alerts(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """An alert 30 minutes after a user's last event of a session, once the stream has reached that time.
 
     A session ends exactly where an alert is due, so alerts are the sessions
@@ -186,7 +187,7 @@ def user_quiet_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     from per-user event-time timers.
     """
     # Sessions feed both the alerts and their horizon: materialise them once.
-    s = cut_lineage(_sessions(spark, data_folder, "user_quiet_alerts"))
+    s = cut_lineage(_sessions(spark, data_folder, root or run_dir(spark, "user_quiet_alerts")))
     gap = F.expr(f"INTERVAL {QUIET_GAP}")
     horizon = s.agg(F.max(F.col("session_end") - gap).alias("_horizon"))
     # ``horizon`` is a one-row aggregate.
@@ -195,9 +196,9 @@ def user_quiet_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
-def user_running_totals(spark: SparkSession, data_folder: str) -> DataFrame:
+def user_running_totals(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Per-user running events, carts, buys and activity span, kept as streaming state."""
-    return _aggregate(jobs.running_totals(_event_stream(spark, data_folder)), run_dir(spark, "user_running_totals"), ["user_id"])
+    return _aggregate(jobs.running_totals(_event_stream(spark, data_folder)), root or run_dir(spark, "user_running_totals"), ["user_id"])
 
 
 def late_event_counts(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -212,35 +213,35 @@ def late_event_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     return lg.late_dropping_counts_exact(lg.valid_events(messages, extra=("arrival",)))
 
 
-def arrival_rate_per_second(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+def arrival_rate_per_second(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Messages received per second of arrival time."""
     counts = jobs.arrival_counts(_log_stream(spark, data_folder), allowed_lateness)
-    return _aggregate(counts, run_dir(spark, "arrival_rate"), ["second"])
+    return _aggregate(counts, root or run_dir(spark, "arrival_rate"), ["second"])
 
 
-def hourly_pv_uv(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+def hourly_pv_uv(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Page views and unique visitors per event-time hour."""
     views = _event_stream(spark, data_folder).where(F.col("action") == "View")
-    latest = _aggregate(jobs.window_user_counts(views, "1 hour", (), allowed_lateness), run_dir(spark, "hourly_pv_uv"), ["window_start", "window_end", "user_id"])
+    latest = _aggregate(jobs.window_user_counts(views, "1 hour", (), allowed_lateness), root or run_dir(spark, "hourly_pv_uv"), ["window_start", "window_end", "user_id"])
     return latest.groupBy(F.col("window_start").alias("hour_start")).agg(
         F.sum("events").alias("page_views"), F.count(F.lit(1)).alias("visitors")
     )
 
 
-def hourly_uv_approx(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+def hourly_uv_approx(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Page views and approximate unique visitors per event-time hour (HyperLogLog++)."""
-    latest = _aggregate(jobs.window_views_approx(_event_stream(spark, data_folder), "1 hour", allowed_lateness), run_dir(spark, "hourly_uv_approx"), ["window_start", "window_end"])
+    latest = _aggregate(jobs.window_views_approx(_event_stream(spark, data_folder), "1 hour", allowed_lateness), root or run_dir(spark, "hourly_uv_approx"), ["window_start", "window_end"])
     return latest.select(F.col("window_start").alias("hour_start"), "page_views", "visitors_approx")
 
 
-def user_traffic_anomaly(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+def user_traffic_anomaly(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Users with more than six events in one minute of event time."""
     per_user = jobs.window_user_counts(_event_stream(spark, data_folder), "1 minute", (), allowed_lateness)
-    latest = _aggregate(per_user, run_dir(spark, "user_traffic_anomaly"), ["window_start", "window_end", "user_id"])
+    latest = _aggregate(per_user, root or run_dir(spark, "user_traffic_anomaly"), ["window_start", "window_end", "user_id"])
     return latest.where(F.col("events") > ANOMALY_LIMIT).select("window_start", "user_id", "events")
 
 
-def cart_then_buy(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None) -> DataFrame:
+def cart_then_buy(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Purchases joined to the same user's cart events in the 30 minutes before, across two streams.
 
     Without ``allowed_lateness`` both sides are kept in state for good, so
@@ -250,10 +251,10 @@ def cart_then_buy(spark: SparkSession, data_folder: str, allowed_lateness: str |
     carts = _event_stream(spark, data_folder).where(F.col("action") == "Shopping_Car")
     buys = _event_stream(spark, data_folder).where(F.col("action") == "Buy")
     pairs = jobs.cart_buy_pairs(carts, buys, 30, allowed_lateness)
-    return _append(pairs, run_dir(spark, "cart_then_buy"))
+    return _append(pairs, root or run_dir(spark, "cart_then_buy"))
 
 
-def log_counts_to_database(spark: SparkSession, data_folder: str, url: str | None = None) -> DataFrame:
+def log_counts_to_database(spark: SparkSession, data_folder: str, url: str | None = None, root: str | None = None) -> DataFrame:
     """Streaming per-day action counts written to a relational table, each batch tagged with its id.
 
     A replayed batch first deletes the rows an earlier attempt wrote, so the
@@ -266,7 +267,7 @@ def log_counts_to_database(spark: SparkSession, data_folder: str, url: str | Non
     props = dict(EMBEDDED_DRIVER) if url is None else {}
     url = url or embedded_database_url(spark, "counts")
     counts = _event_stream(spark, data_folder).groupBy("day", "action").agg(F.count(F.lit(1)).alias("events"))
-    root = run_dir(spark, "log_counts_to_database")
+    root = root or run_dir(spark, "log_counts_to_database")
     query = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: write_batch_tagged(batch, batch_id, url, "DAILY_ACTION_COUNTS", props))
@@ -280,21 +281,21 @@ def log_counts_to_database(spark: SparkSession, data_folder: str, url: str | Non
     return rows.groupBy("day", "action").agg(latest.alias("events"))
 
 
-def log_region_enrich(spark: SparkSession, data_folder: str) -> DataFrame:
+def log_region_enrich(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Each streamed valid event with the sales area of its region (null when unknown)."""
     areas = read_table(spark, data_folder, "province_areas")
     enriched = jobs.with_region_area(_event_stream(spark, data_folder), areas).select(
         "log_partition", "log_offset", "event_time", "user_id", "action", "region", "area"
     )
-    return _append(enriched, run_dir(spark, "log_region_enrich"))
+    return _append(enriched, root or run_dir(spark, "log_region_enrich"))
 
-def daily_action_report_stream(spark: SparkSession, data_folder: str) -> DataFrame:
+def daily_action_report_stream(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """The daily action report by the same SQL over the log read as a stream (equal to the batch report)."""
     from kiln.runtime import unique_name
     from kiln.streaming.sql import daily_actions_over_stream
 
     return daily_actions_over_stream(
-        spark, _event_stream(spark, data_folder), run_dir(spark, "daily_action_report_stream"), unique_name("log_events")
+        spark, _event_stream(spark, data_folder), root or run_dir(spark, "daily_action_report_stream"), unique_name("log_events")
     ).select("day", "action", F.col("events").cast("long").alias("events"), F.col("users").cast("long").alias("users"))
 
 
@@ -302,7 +303,7 @@ def daily_action_report_stream(spark: SparkSession, data_folder: str) -> DataFra
 TIMER_WATERMARK_DELAY = "6 hours"
 
 
-def user_quiet_alerts_timers(spark: SparkSession, data_folder: str) -> DataFrame:
+def user_quiet_alerts_timers(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Quiet-user alerts raised by per-user event-time timers as the log streams in.
 
     A timer fires once the watermark (greatest event time minus six hours)
@@ -311,9 +312,9 @@ def user_quiet_alerts_timers(spark: SparkSession, data_folder: str) -> DataFrame
     """
     from kiln.streaming.timers import quiet_alerts
 
-    events = _event_stream(spark, data_folder).select("user_id", "event_time", "event_ms")
+    events = _event_stream(spark, data_folder).select("user_id", "event_time")
     alerts = quiet_alerts(events, QUIET_GAP_SECONDS // 60, TIMER_WATERMARK_DELAY)
-    return _append(alerts, run_dir(spark, "user_quiet_alerts_timers"))
+    return _append(alerts, root or run_dir(spark, "user_quiet_alerts_timers"))
 
 
 STREAM_WORD_COUNT_SQL = """

@@ -30,6 +30,19 @@ def corpus_word_counts(spark: SparkSession, data_folder: str) -> DataFrame:
     return word_count(tokenize_words(lines, "line"))
 
 
+def count_words_in_files(spark: SparkSession, input_path: str, output_path: str, ranked: bool = False) -> DataFrame:
+    """Count the words of the text files at ``input_path`` and publish the counts in the new folder ``output_path``.
+
+    The layout is that of ``word_count_job``, or of ``word_count_ranked_job`` with
+    ``ranked``; so is the result.  An existing output is never replaced.
+    """
+    counts = word_count(tokenize_words(spark.read.text(input_path), "value"))
+    if ranked:
+        return publish_ranked_counts(counts, output_path)
+    write_letter_shards(with_letter_shard(counts), output_path)
+    return read_letter_shards(spark, output_path)
+
+
 def word_count_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """Count words and publish them as 26 first-letter shards of sorted ``word<TAB>count`` lines.
 

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Seconds a finite replay may run before it is treated as stuck.
-DEFAULT_TIMEOUT = 3600
 
+def finish(query: StreamingQuery, timeout: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input and raise its error, if any.
 
-def finish(query: StreamingQuery, timeout: int = DEFAULT_TIMEOUT) -> None:
-    """Wait for an ``availableNow`` query to drain its input; raise its error or a timeout."""
-    done = query.awaitTermination(timeout)
+    Only with ``timeout``, in seconds, is a query stopped that takes longer.
+    """
+    done = query.awaitTermination(timeout) if timeout else query.awaitTermination() is None
     if not done:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout}s")

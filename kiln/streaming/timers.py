@@ -1,25 +1,15 @@
-"""Per-key state with event-time timers: alert when a user goes quiet.
+"""Event-time timers: alert when a user goes quiet.
 
-Each user's state is the time of their latest event and the number of
-events since their last alert.  A timer is set ``gap`` after the latest
-event; when the watermark passes it without a new event, an alert is
-emitted and the state cleared.  An event more than ``gap`` after the
-latest one closes the previous quiet period at once.
+A session window ends a fixed time after a user's last event, and a stream in
+append mode emits it when the watermark passes that end: a timer for every user,
+kept in Spark's own state.  Late events join or split off the session they
+belong to, as long as the watermark allows them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from kiln.runtime import ship_package
-
-ALERT_SCHEMA = "user_id long, last_event timestamp, alert_time timestamp, events long"
-STATE_SCHEMA = "last_ms long, events long"
 
 
 def quiet_alerts(events: DataFrame, gap_minutes: int = 30, watermark_delay: str = "0 seconds") -> DataFrame:
@@ -28,45 +18,9 @@ def quiet_alerts(events: DataFrame, gap_minutes: int = 30, watermark_delay: str
     Events later than ``watermark_delay`` behind the greatest event time
     seen are dropped by the watermark.
     """
-    ship_package(events.sparkSession)
-    gap_ms = gap_minutes * 60_000
-
-    def alert(user, last_ms: int, n: int) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "user_id": [user],
-                "last_event": [pd.Timestamp(last_ms, unit="ms", tz="UTC")],
-                "alert_time": [pd.Timestamp(last_ms + gap_ms, unit="ms", tz="UTC")],
-                "events": [n],
-            }
-        )
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.hasTimedOut:
-            last_ms, n = state.get
-            state.remove()
-            yield alert(user, last_ms, n)
-            return
-        last_ms, n = state.get if state.exists else (None, 0)
-        times = sorted(int(t) for b in batches for t in b["event_ms"])
-        out = []
-        for t in times:
-            if last_ms is not None and t - last_ms > gap_ms:
-                out.append(alert(user, last_ms, n))
-                n = 0
-            last_ms = t if last_ms is None else max(last_ms, t)
-            n += 1
-        state.update((last_ms, n))
-        # Fires once the watermark passes the alert time, which is then at or before it.
-        state.setTimeoutTimestamp(last_ms + gap_ms - 1)
-        yield from out
-
-    watermarked = events.withWatermark("event_time", watermark_delay).select("user_id", "event_time", "event_ms")
-    return watermarked.groupBy("user_id").applyInPandasWithState(
-        step, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    # Windows exclude their end, but an event just at the end of the gap still belongs to the session.
+    quiet = F.session_window("event_time", f"{gap_minutes} minutes 1 microsecond")
+    alert_time = F.col("quiet.end") - F.expr("INTERVAL 1 MICROSECOND")
+    return events.withWatermark("event_time", watermark_delay).groupBy("user_id", quiet.alias("quiet")).agg(F.count(F.lit(1)).alias("events")).select(
+        "user_id", (alert_time - F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("last_event"), alert_time.alias("alert_time"), "events"
     )
-
-
-def with_event_ms(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_ms", F.unix_millis("event_time"))

@@ -31,7 +31,7 @@ def test_quiet_alerts_with_timers(spark, scratch):
         for f in os.listdir(f"{scratch}/in/{i}"):
             os.utime(f"{scratch}/in/{i}/{f}", (1_700_000_000 + i, 1_700_000_000 + i))
     src = stream_folder(spark, f"{scratch}/in/*", spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
-    finish(append_files(timers.quiet_alerts(timers.with_event_ms(src)), f"{scratch}/out", f"{scratch}/ckpt"))
+    finish(append_files(timers.quiet_alerts(src), f"{scratch}/out", f"{scratch}/ckpt"))
     got = sorted((r.user_id, r.last_event.strftime("%H:%M"), r.alert_time.strftime("%H:%M"), r.events)
                  for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(1, "12:40", "13:10", 3), (1, "13:11", "13:41", 1), (1, "15:20", "15:50", 1), (2, "12:35", "13:05", 2),
