@@ -19,7 +19,7 @@ from kiln.llm.frames import map_columns, row_key
 from kiln.llm.shingles import batches_by_size, code_points, letters, mix, word_characters, word_spans
 
 #: Documents of each language that the model learns from, and the size of its table.
-LEARNED_DOCUMENTS = 2_000
+LEARNED_DOCUMENTS = 999
 BUCKETS = 1 << 16
 #: Log-probability that a change of language costs.
 SWITCH_PENALTY = 12.0
@@ -89,7 +89,10 @@ def learn_languages(docs: DataFrame, per_language: int = LEARNED_DOCUMENTS, buck
     driver has ``buckets`` numbers for each language, however many documents there are.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "lang").alias("_order"))
-    chosen = labelled.withColumn("_nth", F.row_number().over(Window.partitionBy("lang").orderBy("_order", F.length("text")))).where(F.col("_nth") <= per_language)
+    # The last hash that each language takes in, found without moving texts: one row for each language.
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
+    last = labelled.select("lang", "_order").withColumn("_nth", nth).where(F.col("_nth") <= per_language).groupBy("lang").agg(F.max("_order").alias("_last"))
+    chosen = labelled.join(F.broadcast(last), "lang").where("_order <= _last")
 
     def count(batch: pa.RecordBatch) -> dict:
         """For each language of the batch, its letter runs by bucket and then its words by script."""
