@@ -7,15 +7,19 @@ operators in ``kiln.operators.udfs`` do the distribution.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators.udfs import apply_scalar, map_reduce
-from kiln.plans.reviews import word_list_clean
+from kiln.operators.logs import valid_events
+from kiln.operators.udfs import aggregate_groups, apply_scalar, apply_table, map_reduce
+from kiln.plans.reviews import review_clean, word_list_clean
+from kiln.runtime import run_dir
 from kiln.sources.tables import read_table
+from kiln.streaming.sinks import finish, foreach_rows
+from kiln.streaming.sources import stream_table
 
 # Words of a dictionary that are broadcast together.
 SLICE_WORDS = 20_000
@@ -68,6 +72,94 @@ def with_dictionary_hits(texts: DataFrame, column: str, words: Iterable[str], sl
     return texts.select(*columns, (F.concat(*hits) if hits else F.array().cast("array<string>")).alias("hits"))
 
 
+def longest_run(days) -> list[int]:
+    """A caller's aggregate: distinct days, the longest run of consecutive ones and the first day of the earliest such run."""
+    present = sorted(set(days))
+    best, start = (0, 0), 0
+    for i, day in enumerate(present):
+        if i and day != present[i - 1] + 1:
+            start = i
+        best = max(best, (i - start + 1, -present[start]))
+    return [len(present), best[0], -best[1]]
+
+
+def caller_aggregate(spark: SparkSession, data_folder: str, aggregate: Callable = longest_run) -> DataFrame:
+    """A caller's aggregate over the days on which each user was active; here the longest run of days.
+
+    ``aggregate`` takes a user's days as numbers and returns whole numbers: days,
+    length of the run and its first day.  Repeated days are dropped before, so
+    that a busy user's group stays as small as a calendar.
+    """
+    events = valid_events(read_table(spark, data_folder, "log_records").select("log_partition", "log_offset", "arrival", "value"))
+    days = events.select("user_id", F.unix_date("day").alias("day")).where("day IS NOT NULL").distinct()
+    runs = aggregate_groups(days, ["user_id"], "day", aggregate, "array<long>", "run")
+    run = F.col("run")
+    return runs.select(
+        "user_id", run[0].alias("active_days"), run[1].alias("longest_run"), F.date_from_unix_date(run[2].cast("int")).alias("run_start")
+    )
+
+
+def sentences(row: dict) -> list[tuple[int, str]]:
+    """A caller's table function: the numbered sentences of a review."""
+    pieces = (piece.strip() for piece in re.split("[。！？!?\\n]", row["review_text"]))
+    return list(enumerate(filter(None, pieces), 1))
+
+
+def caller_table_function(spark: SparkSession, data_folder: str, expand: Callable = sentences) -> DataFrame:
+    """A caller's function that turns one row into several; here a review into its sentences."""
+    reviews = review_clean(spark, data_folder).select("review_id", "movie_id", "review_text")
+    return apply_table(reviews, expand, "position int, sentence string", keep=("review_id", "movie_id"))
+
+
+class ParquetRecordWriter:
+    """A caller's stream writer that stores the records of each task and batch in a file of its own.
+
+    A batch handed over again replaces its files, so every record is stored once.
+    ``folder`` may be on any file system that pyarrow knows.
+    """
+
+    def __init__(self, folder: str, schema: dict[str, str], chunk: int = 10_000):
+        self.folder, self.schema, self.chunk = folder, schema, chunk
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+
+        self._kind = pa.schema(list(self.schema.items()))
+        files, path = FileSystem.from_uri(self.folder if ":" in self.folder else f"file://{self.folder}")
+        files.create_dir(path)
+        self._rows: list[dict] = []
+        self._file = pq.ParquetWriter(f"{path}/{epoch_id}-{partition_id}.parquet", self._kind, filesystem=files)
+        return True
+
+    def process(self, row) -> None:
+        self._rows.append(row.asDict())
+        if len(self._rows) >= self.chunk:
+            self._store()
+
+    def close(self, error) -> None:
+        self._store()
+        self._file.close()
+
+    def _store(self) -> None:
+        import pyarrow as pa
+
+        self._file.write_table(pa.Table.from_pylist(self._rows, self._kind))
+        self._rows = []
+
+
+def caller_stream_writer(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
+    """Every console message handed to a caller's writer as it streams in, read back from what the writer stored."""
+    root = root or run_dir(spark, "caller_stream_writer")
+    # Instants travel as numbers, which no time zone of a worker can change.
+    messages = stream_table(spark, data_folder, "typed_messages").select("msg_offset", F.unix_micros("arrival").alias("arrival"), "value")
+    writer = ParquetRecordWriter(f"{root}/written", {"msg_offset": "int64", "arrival": "int64", "value": "string"})
+    finish(foreach_rows(messages, writer, f"{root}/checkpoint"))
+    written = spark.read.schema("msg_offset long, arrival long, value string").parquet(f"{root}/written")
+    return written.withColumn("arrival", F.timestamp_micros("arrival"))
+
+
 def file_inventory(spark: SparkSession, data_folder: str) -> DataFrame:
     """Files of the data folder with size, modification time and 128 MiB block count."""
     from kiln.sources.files import file_inventory as inventory
