@@ -99,9 +99,11 @@ def area_day_action(events_with_area: DataFrame) -> DataFrame:
 
 def area_day_action_cube(events_with_area: DataFrame) -> DataFrame:
     """Every grouping set of (area, day, action) with events and users; grouping_id 4/2/1 marks rolled-up columns."""
-    return events_with_area.cube("area", "day", "action").agg(
+    # The cube copies its input once for each grouping set: copy users' counts, not events.
+    per_user = events_with_area.groupBy("area", "day", "action", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.cube("area", "day", "action").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("n").alias("events"),
         distinct_users().alias("users"),
     )
 
@@ -128,18 +130,24 @@ def shopping_funnel(events: DataFrame) -> DataFrame:
 
 def log_profile(messages: DataFrame) -> DataFrame:
     """One-row profile: messages, null or empty, valid, distinct lines and users, event range, worst delay."""
-    parsed = parse_messages(messages)
+    # One row for each different line, which gives both distinct counts without copying messages.
+    lines = messages.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.max("arrival").alias("arrival"))
+    fields = parsed_log_columns(F.col("value"))
+    parsed = lines.withColumns({c: fields[c] for c in ("valid", "user_id", "event_ms", "event_time")})
     valid = F.col("valid")
-    delay = F.unix_millis(F.col("arrival")) - F.col("event_ms")
+
+    def messages_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n")).otherwise(0)), F.lit(0))
+
     return parsed.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("value").isNull() | (F.col("value") == "")).alias("null_or_empty"),
-        F.count_if(valid).alias("valid"),
-        F.count_distinct(F.col("value")).alias("distinct_values"),
+        messages_where(F.lit(True)).alias("messages"),
+        messages_where(F.col("value").isNull() | (F.col("value") == "")).alias("null_or_empty"),
+        messages_where(valid).alias("valid"),
+        F.count("value").alias("distinct_values"),
         F.count_distinct(F.when(valid, F.col("user_id"))).alias("users"),
         F.min(F.when(valid, F.col("event_time"))).alias("first_event"),
         F.max(F.when(valid, F.col("event_time"))).alias("last_event"),
-        F.max(F.when(valid, delay)).alias("max_delay_ms"),
+        F.max(F.when(valid, F.unix_millis("arrival") - F.col("event_ms"))).alias("max_delay_ms"),
     )
 
 
