@@ -22,7 +22,7 @@ def test_map_reduce_equals_builtin_count(spark, odd):
 
 def test_scalar_function_with_broadcast_matches_expression(spark, odd):
     got = caller.caller_function_apply(spark, odd)
-    vocab = sorted(reviews.lexicon(spark, odd).vocabulary)
+    vocab = sorted({r.word for r in reviews.word_list_clean(spark, odd).collect()})
     expected = F.array_sort(F.filter(F.array(*[F.lit(w) for w in vocab]), lambda w: F.instr(F.col("Comment"), w) > 0))
     want = got.withColumn("want", F.when(F.col("Comment").isNull(), F.array().cast("array<string>")).otherwise(expected))
     assert want.where(~F.expr("hits <=> want")).count() == 0
