@@ -35,25 +35,51 @@ _APART = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
-#: Words in class, id or role that mark a part of a page as something other than its article.
-_OTHER_PARTS = re.compile(
-    r"(?:^|[\s_\"'=-])(?:ad|ads|advert|adverts|advertisement|sponsored|sponsor|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|aside|complementary"
-    r"|header|masthead|footer|contentinfo|cookies?|consent|gdpr|notice|notices|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search"
-    r"|share|sharing|social|related|recommended|widget|comments?|commentlist|respond|replies|disqus)(?=$|[\s_\"'-])",
-    re.I,
+_ARTICLE_TAG = re.compile(r"<article\b", re.I)
+#: Whole class names, ids and roles that mark a part of a page as something other than its article.
+_OTHER_PARTS = set(
+    "ad ads advert adverts advertisement sponsored sponsor promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar side aside complementary"
+    " header masthead footer contentinfo cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login search"
+    " share sharing social related recommended widget comment comments commentlist respond replies disqus"
+    " site-header site-footer site-nav main-nav main-menu nav-menu ad-banner cookie-banner cookie-notice comment-list related-posts share-buttons".split()
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+#: Those of the page's head, whose first heading may name the site and not the article.
+_HEADS = {"banner", "header", "masthead", "site-header"}
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _SPACE = re.compile(r"\s+")
 
 
+def _attributes(tag: str) -> dict[str, str]:
+    """The attributes of a tag by name in lower case; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), "".join(values).strip())
+    return found
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return (
+        attributes.get("hidden", "until-found").lower() != "until-found"
+        or attributes.get("aria-hidden", "").lower() == "true"
+        or bool(_NOT_SHOWN.search(attributes.get("style", "")))
+    )
+
+
 def page_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
-    """The text of each block in page order, whether it is set apart from the article, and whether an article element holds it."""
+    """The text of each block in page order, whether it is set apart from the article, and whether an article element holds it.
+
+    A class name, id or role sets no element apart that holds the page's main
+    element, only article or first heading, and none at all if nothing else would be left.
+    """
     lines: list[str] = []
     apart: list[bool] = []
     inside: list[bool] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, set apart, article
+    named: list[list[int]] = []  # of each line, the elements around it that their names set apart
+    holders: set[int] = set()  # those of them that hold the article
+    open_: list[tuple[str, bool, bool, int]] = []  # name, set apart, article, number if set apart by its names, negative for a page's head
     here: list[str] = []
+    one_article = len(_ARTICLE_TAG.findall(html)) == 1
 
     def close_line() -> None:
         text = _SPACE.sub(" ", unescape("".join(here))).strip()
@@ -62,6 +88,7 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
             lines.append(text)
             apart.append(any(x[1] for x in open_))
             inside.append(any(x[2] for x in open_))
+            named.append([x[3] for x in open_ if x[3]])
 
     at = 0
     while found := _MARKUP.search(html, at):
@@ -79,22 +106,32 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
         if found[2]:
             for i in range(len(open_) - 1, -1, -1):
                 if open_[i][0] == name:
-                    if any(x[1] for x in open_[i:]):
+                    if any(x[1] or x[3] for x in open_[i:]):
                         close_line()
                     del open_[i:]
                     break
                 if open_[i][0] in _ARTICLE | _APART and name in ("p", "div", "span", "li") and open_[i][0] != name:
                     break  # a stray end tag does not close the part around it
         elif name not in _EMPTY and not found[4].endswith("/"):
-            names = " ".join(_NAMES.findall(found[4])) if found[4] else ""
-            other = name in _APART or bool(names and name not in _ARTICLE | {"body", "html"} and _OTHER_PARTS.search(names)) or bool(found[4] and _HIDDEN.search(found[4]))
-            if name not in _INLINE or other:
-                if other:
+            has = _attributes(found[4]) if found[4] else {}
+            names = f"{has.get('class', '')} {has.get('id', '')} {has.get('role', '')}".lower().split() if has else ()
+            whole = name in ("html", "body")
+            other = name in _APART or bool(has and not whole and _hidden(has))
+            by_name = at if not whole and name not in _ARTICLE and not _OTHER_PARTS.isdisjoint(names) else 0
+            by_name = by_name if _HEADS.isdisjoint(names) else -by_name
+            article = name in _ARTICLE or "articleBody" in has.get("itemprop", "").split()
+            if article and (name != "article" or one_article):
+                holders.update(x[3] for x in open_)
+            if name == "h1":
+                holders.update(x[3] for x in open_ if x[3] > 0)
+            if name not in _INLINE or other or by_name:
+                if other or by_name:
                     close_line()
-                open_.append((name, other, name in _ARTICLE or "articleBody" in found[4]))
+                open_.append((name, other, article, by_name))
     here.append(html[at:])
     close_line()
-    return lines, apart, inside
+    strict = [a or any(n not in holders for n in some) for a, some in zip(apart, named)]
+    return lines, apart if all(strict) else strict, inside
 
 
 def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str:

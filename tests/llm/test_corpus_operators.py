@@ -83,6 +83,18 @@ def test_page_text(spark):
     assert [(r.text, r.n_chars) for r in extract_text(pages).collect()] == [("", 0), ("", 0), ("", 0), ("text &am", 8)]
 
 
+def test_page_text_reads_attributes_by_name():
+    long = "Long text. " * 20
+    for tag in ("class='overflow-hidden'", "aria-hidden=false", "data-hidden='x'", "title='display: none'", "class='site has-sidebar'", "hidden=until-found"):
+        for name in ("body", "div", "article"):
+            assert main_text(f"<{name} {tag}><p>{long}<a href='/hidden-valley'>Valley</a></p></{name}>") == long + "Valley", (name, tag)
+    for tag in ("hidden", "HIDDEN=''", "aria-hidden='true'", "style='color:red; display:none'", "class='wide sidebar'", "id=comments"):
+        assert main_text(f"<div {tag}><p>{'Other. ' * 40}</p></div><p>{long}</p>") == long.strip(), tag
+    assert main_text(f"<div class='page social'><main><p>{long}</p></main></div><p>{'Terms. ' * 30}</p>") == long.strip()
+    assert main_text(f"<div class='page social'><p>{long}</p></div>") == long.strip()
+    assert main_text(f"<div class='header'><h1>Site</h1></div><div class='page social'><h1>Title</h1><p>{long}</p></div><form>Terms</form>") == "Title " + long.strip()
+
+
 def test_exact_copies(docs):
     rows = [(r.doc_id, r.text or "") for r in docs.collect()]
     bare = [re.sub(r"[\x20\x09-\x0D]", "", t) for _, t in rows]
