@@ -2,13 +2,15 @@
 
 Markup is stripped so that every block of a page becomes a line.  The text
 lengths of a few neighbouring lines are summed; where the sums surge the article
-begins, and where they dive for the last time it ends.  Everything between stays.
+begins, and where they dive for the last time it ends.  Everything between stays,
+and so do the lines around it in the same part of the page, such as a short heading.
 Lines of menus, notices, adverts, forms and the like count as empty.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -45,6 +47,8 @@ _OTHER_PARTS = set(
 )
 #: Those of the page's head, whose first heading may name the site and not the article.
 _HEADS = {"banner", "header", "masthead", "site-header"}
+#: Elements that hold a piece of text; any other element is a part of the page.
+_PIECES = set("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption hgroup address".split())
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _SPACE = re.compile(r"\s+")
@@ -66,8 +70,8 @@ def _hidden(attributes: dict[str, str]) -> bool:
     )
 
 
-def page_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
-    """The text of each block in page order, whether it is set apart from the article, and whether an article element holds it.
+def page_lines(html: str) -> tuple[list[str], list[bool], list[bool], list[tuple[int, ...]]]:
+    """The text of each block in page order, whether it is set apart from the article, whether an article element holds it, and the parts of the page around it.
 
     A class name, id or role sets no element apart that holds the page's main
     element, only article or first heading, and none at all if nothing else would be left.
@@ -77,7 +81,8 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
     inside: list[bool] = []
     named: list[list[int]] = []  # of each line, the elements around it that their names set apart
     holders: set[int] = set()  # those of them that hold the article
-    open_: list[tuple[str, bool, bool, int]] = []  # name, set apart, article, number if set apart by its names, negative for a page's head
+    parts: list[tuple[int, ...]] = []
+    open_: list[tuple[str, bool, bool, int, int]] = []  # name, set apart, article, number if set apart by its names (negative for a page's head), number
     here: list[str] = []
     one_article = len(_ARTICLE_TAG.findall(html)) == 1
 
@@ -89,6 +94,7 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
             apart.append(any(x[1] for x in open_))
             inside.append(any(x[2] for x in open_))
             named.append([x[3] for x in open_ if x[3]])
+            parts.append(tuple(x[4] for x in open_ if x[0] not in _PIECES and x[0] not in _INLINE))
 
     at = 0
     while found := _MARKUP.search(html, at):
@@ -127,16 +133,40 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
             if name not in _INLINE or other or by_name:
                 if other or by_name:
                     close_line()
-                open_.append((name, other, article, by_name))
+                open_.append((name, other, article, by_name, at))
     here.append(html[at:])
     close_line()
     strict = [a or any(n not in holders for n in some) for a, some in zip(apart, named)]
-    return lines, apart if all(strict) else strict, inside
+    return lines, apart if all(strict) else strict, inside, parts
+
+
+def _with_neighbours(start: int, end: int, counts: np.ndarray, parts: list[tuple[int, ...]], window: int) -> tuple[int, int]:
+    """``start`` and ``end`` moved outwards over the lines in the same part of the page as the fullest line near each."""
+    lines_in = Counter(part for some in parts for part in some)
+
+    def around(i: int) -> tuple[int, ...]:
+        """The parts around a line, without those that hold nothing else."""
+        some = parts[i]
+        while some and lines_in[some[-1]] == 1:
+            some = some[:-1]
+        return some
+
+    def move(at: int, near: range, beyond: range) -> int:
+        own = around(max(near, key=lambda i: counts[i]))
+        for i in beyond:
+            if counts[i]:
+                if (parts[i][: len(own)] if own else around(i)) != own:
+                    break
+                at = i
+        return at
+
+    first = move(start, range(start, min(start + window, len(counts))), range(start - 1, -1, -1))
+    return first, move(end, range(end, max(end - window, -1), -1), range(end + 1, len(counts)))
 
 
 def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
     """The article of a page, its blocks joined by single spaces; empty if there is none."""
-    lines, apart, inside = page_lines(html or "")
+    lines, apart, inside, parts = page_lines(html or "")
     marked = any(i and not a for i, a in zip(inside, apart))
     counts = np.array([len(t) if not a and (i or not marked) else 0 for t, a, i in zip(lines, apart, inside)], np.int64)
     if not counts.any():
@@ -149,6 +179,8 @@ def main_text(html: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     full = np.flatnonzero((ahead >= least) & (counts > 0))
     dive = np.flatnonzero((back >= least) & (counts > 0))
     start, end = int(full[0]), int(dive[-1])
+    if not marked:
+        start, end = _with_neighbours(start, end, counts, parts, window)
     return " ".join(lines[i] for i in range(start, end + 1) if counts[i])
 
 

@@ -95,6 +95,18 @@ def test_page_text_reads_attributes_by_name():
     assert main_text(f"<div class='header'><h1>Site</h1></div><div class='page social'><h1>Title</h1><p>{long}</p></div><form>Terms</form>") == "Title " + long.strip()
 
 
+def test_page_text_keeps_short_ends():
+    long, pieces = "Long text. " * 20, ["Title", "By A. Writer", "1 May", "{}", "One.", "Two.", "Three.", "Four."]
+    want = " ".join(pieces).format(long.strip())
+    menu, end = "<div><ul><li>Home<li>News<li>About us<li>Contact</ul></div>", "<div><p>Terms</p><p>Privacy</p><p>Jobs</p><p>Press</p></div>"
+    for form in ("<p>{}</p>", "<div>{}</div>", "{}<br>", "<p>{}", "<ul><li>{}</li></ul>"):
+        page = "".join(form.format(p) for p in pieces).format(long)
+        assert main_text(f"<body><div>{page}</div></body>") == want, form
+        assert main_text(f"<body>{page}</body>") == want, form
+        found = main_text(f"<body>{menu}<div class='text'>{page}</div>{end}</body>")
+        assert found == want, form
+
+
 def test_exact_copies(docs):
     rows = [(r.doc_id, r.text or "") for r in docs.collect()]
     bare = [re.sub(r"[\x20\x09-\x0D]", "", t) for _, t in rows]
