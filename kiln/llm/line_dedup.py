@@ -1,134 +1,154 @@
-"""Delete runs of lines that repeat earlier ones, with a suffix array over line ids.
-
-Each line gets an id that keeps the order of the lines.  Prefix doubling then
-ranks the runs of 2, 4, 8, ... lines that start at every place: a run's rank is
-the rank of its two halves, numbered in order.  Places with equal ranks form an
-interval of the suffix array with a common prefix of that length.  An interval
-whose common prefix has enough words is a repeated run; its first place stays and
-the lines at its later places go.
+"""Delete passages that repeat earlier ones, wherever in a line they begin and end.
+
+The runs of 2, 4, 8, ... words that start at every word are named by prefix
+doubling: a run's name is a hash of the names of its two halves.  Places with equal
+names form an interval of the suffix array with a common prefix of that length; its
+first place stays and the words at its later places go.
+
+Most places share nothing.  So each run is first looked up by the least name of the
+short runs in it, which equal runs have in common and neighbours mostly share; only
+runs whose least name occurs again are compared.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.frames import map_columns, row_key
-from kiln.runtime import cut_lineage
+from kiln.llm.shingles import batches_by_size, code_points, filled_spans, hash_words, mix
 
-#: Words that a repeated run of lines has at least.
+#: Words that a repeated passage has at least.
 MIN_WORDS = 25
 
-
-_SCHEMA = "row_key binary, start int, size int, first long, last long"
-
-
-def _words_by_line(text: str | None) -> list[tuple[int, str]]:
-    """Number and words of every line that has any; blank lines neither part nor make a run."""
-    return [(i, words) for i, line in enumerate((text or "").split("\n")) if (words := " ".join(line.split()))]
-
-
-def _shortest_runs(words: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """(start, lines) of the shortest runs with ``least`` words that start at each line, and of those that end at each.
-
-    Together they cover every longer run exactly, so a long repeat is found whole.
-    """
-    total = np.concatenate(([0], np.cumsum(words)))
-    lines = np.arange(len(words))
-    ends = np.searchsorted(total, total[:-1] + least, "left")
-    starts = np.searchsorted(total, total[1:] - least, "right") - 1
-    forward = {(int(s), int(e - s)) for s, e in zip(lines, ends) if e <= len(words)}
-    return sorted(forward | {(int(s), int(e + 1 - s)) for s, e in zip(starts, lines) if s >= 0})
-
-
-def _in_order(df: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """``df`` with numbers that rise with ``columns``: a partition of the sorted rows, then a place in it."""
-    return cut_lineage(df.orderBy(*columns).withColumn(name, F.monotonically_increasing_id()))
-
-
-def _rank_runs(lines: DataFrame, longest: int) -> DataFrame:
-    """(row_key, at, level, rank): ranks of the runs of 2^level lines that occur more than once, up to ``longest`` lines."""
-    found = lines.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("id")
-    now = cut_lineage(lines.join(_in_order(found, ["id"], "rank"), "id").select("row_key", "at", "rank"))
-    levels = now.withColumn("level", F.lit(0))
-    half, level = 1, 0
-    while 2 * half <= longest:
-        there = F.first("rank").over(Window.partitionBy("row_key").orderBy("at").rangeBetween(half, half))
-        pairs = now.withColumn("other", there).where("other IS NOT NULL")
-        found = pairs.groupBy("rank", "other").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("rank", "other")
-        now = cut_lineage(pairs.join(_in_order(found, ["rank", "other"], "both"), ["rank", "other"]).select("row_key", "at", F.col("both").alias("rank")))
-        half, level = 2 * half, level + 1
-        levels = levels.unionByName(now.withColumn("level", F.lit(level)))
-    return levels
-
-
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(row_key, start, size) of the runs of ``docs`` (doc_id, text) with ``min_words`` words that occurred before.
-
-    ``start`` and ``size`` count the lines with words.  Texts stand in the order of
-    their ids, null last.
+_WORD = re.compile(r"\S+")
+
+
+def _over_runs(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
+    """``join`` over the ``size`` values from each place on, by doubling; the last two parts may overlap."""
+    if len(values) < size:
+        return values[:0]
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = join(values[: len(values) - step], values[step:])
+        done += step
+    return values
+
+
+def _name(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+
+
+def _runs(texts: list[str | None], size: int) -> tuple[np.ndarray, ...]:
+    """Of all runs of ``size`` words: text, first word, name and least short name; and text and name of the short runs that are least in some run."""
+    filled = [t or "" for t in texts]
+    points = code_points("\n".join(filled))
+    starts, ends = filled_spans(points)
+    of = np.searchsorted(np.cumsum([len(t) + 1 for t in filled]), starts, "right")
+    words = hash_words(points, starts, ends)
+    short = max(1, size // 3)
+    across = size - short + 1
+    names, parts = _over_runs(words, size, _name), _over_runs(words, short, _name)
+    least = _over_runs(parts, across, np.minimum)
+    whole = of[: len(names)] == of[len(of) - len(names) :]
+    edge = np.zeros(across - 1, np.uint64)
+    chosen = np.flatnonzero(_over_runs(np.concatenate((edge, np.where(whole, least, np.uint64(0)), edge)), across, np.maximum)[: len(parts)] == parts) if len(names) else np.zeros(0, np.int64)
+    at = np.flatnonzero(whole)
+    return of[at], at - np.searchsorted(of, of[at]), names[at], least[at], of[chosen], parts[chosen]
+
+
+def repeated_runs(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(row_key, start) of the runs of ``min_words`` words in ``rows`` (row, row_key, _row with doc_id, text) that occurred before.
+
+    ``start`` counts words.  Texts stand in the order of their ids, null last.
+    ``row`` is a number made from ``row_key``; rows that share it by chance only
+    have more runs compared.
     """
 
-    def cut(batch: pa.RecordBatch) -> dict:
-        lines = [_words_by_line(t) for t in batch["text"].to_pylist()]
-        return {
-            "row_key": batch["row_key"], "doc_id": batch["doc_id"],
-            "ids": [[xxhash.xxh3_128_digest(w.encode("utf-8", "surrogatepass")) for _, w in some] for some in lines],
-            "words": [[min(w.count(" ") + 1, min_words) for _, w in some] for some in lines],
-        }
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.select(row_key().alias("row_key"), "doc_id", "text")
-    texts = cut_lineage(map_columns(keyed, cut, f"row_key binary, doc_id {id_type}, ids array<binary>, words array<int>")).dropDuplicates(["row_key"])
-    ranked = _rank_runs(texts.select("row_key", F.posexplode("ids").alias("at", "id")), min_words)
-    ranks = ranked.groupBy("row_key").agg(F.collect_list(F.struct("level", "at", "rank")).alias("ranks"))  # of one text
-
-    def look_up(batch: pa.RecordBatch) -> dict:
-        """Each shortest run by the ranks of the two runs of 2^level lines that cover it."""
-        out: list[tuple] = []
-        for key, words, ranks in zip(batch["row_key"].to_pylist(), batch["words"].to_pylist(), batch["ranks"]):
-            of = ranks.values
-            rank = np.full((min_words.bit_length(), len(words)), -1, np.int64)
-            rank[of.field("level").to_numpy(), of.field("at").to_numpy()] = of.field("rank").to_numpy()
-            for start, size in _shortest_runs(np.array(words), min_words):
-                level = size.bit_length() - 1
-                first, last = rank[level, start], rank[level, start + size - (1 << level)]
-                if first >= 0 and last >= 0:
-                    out.append((key, start, size, int(first), int(last)))
-        return dict(zip(("row_key", "start", "size", "first", "last"), zip(*out))) if out else dict.fromkeys(("row_key", "start", "size", "first", "last"), ())
-
-    runs = map_columns(texts.select("row_key", "words").join(ranks, "row_key"), look_up, _SCHEMA).join(texts.select("row_key", "doc_id"), "row_key")
-    runs = cut_lineage(runs.withColumn("place", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key", "start")).drop("doc_id"))
-    # An interval of the suffix array: all places that share the run.
-    shared = ["size", "first", "last"]
-    intervals = runs.groupBy(*shared).agg(F.min("place").alias("_earliest"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    return runs.join(intervals, shared).where("place != _earliest").select("row_key", "start", "size")
+    def choose(batch: pa.RecordBatch) -> dict:
+        texts, found = batch["text"].to_pylist(), []
+        for low, high in batches_by_size(texts):
+            *_, of, names = _runs(texts[low:high], min_words)
+            found.append((of + low, names))
+        of, names = (np.concatenate(x) for x in zip(*found))
+        return {"row": batch["row"].take(pa.array(of)), "name": names.view(np.int64)}
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        texts, found = batch["text"].to_pylist(), []
+        shared = batch["names"]
+        for low, high in batches_by_size(texts):
+            of, start, names, least, *_ = _runs(texts[low:high], min_words)
+            bounds = np.searchsorted(of, np.arange(high - low + 1))
+            for i in range(high - low):
+                some = slice(bounds[i], bounds[i + 1])
+                again = np.flatnonzero(np.isin(least[some].view(np.int64), shared[low + i].values.to_numpy())) + bounds[i]
+                found.append((np.full(len(again), low + i), start[again], names[again]))
+        of, start, names = (np.concatenate(x) for x in zip(*found))
+        taken = pa.array(of)
+        return {"row_key": batch["row_key"].take(taken), "doc_id": batch["_row"].field("doc_id").take(taken), "start": start, "name": names.view(np.int64)}
+
+    id_type = rows.schema["_row"].dataType["doc_id"].dataType.simpleString()
+    chosen = map_columns(rows.select("row", "text"), choose, "row long, name long")
+    beside = Window.partitionBy("name").orderBy("row")
+    again = chosen.withColumn("_other", F.coalesce(F.lag("row").over(beside), F.lead("row").over(beside))).where("_other IS NOT NULL")
+    shared = again.groupBy("row").agg(F.collect_set("name").alias("names"))  # of one text
+    runs = map_columns(rows.join(shared, "row").drop("row"), compare, f"row_key binary, doc_id {id_type}, start int, name long")
+    # Rows that repeat in both id and text have equal places, so none is later than the other.
+    place = F.rank().over(Window.partitionBy("name").orderBy(F.col("doc_id").asc_nulls_last(), "row_key", "start"))
+    return runs.withColumn("_place", place).where("_place > 1").select("row_key", "start")
+
+
+def _without(text: str, gone: np.ndarray) -> tuple[str, int]:
+    """``text`` without the words marked in ``gone``, and the number of lines that lose any; lines left without words go."""
+    lines, changed, at = [], 0, 0
+    for line in text.split("\n"):
+        words = list(_WORD.finditer(line))
+        lost = gone[at : at + len(words)]
+        at += len(words)
+        if not lost.any():
+            lines.append(line)
+            continue
+        changed += 1
+        if not lost.all():
+            edges = np.flatnonzero(np.diff(np.concatenate(([True], lost, [True])).astype(np.int8)))
+            lines.append(" ".join(line[words[a].start() : words[b - 1].end()] for a, b in zip(edges[::2], edges[1::2])))
+    return "\n".join(lines), changed
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with the lines gone that repeat an earlier run of lines, and n_removed, the number of them.
-
-    A run counts from ``min_words`` words on, however many lines or documents it
-    spans; its earliest copy stays, by doc_id (null last), and a text that is a
-    later copy as a whole becomes empty.  Lines are compared by their words.
-    Other texts, null and empty ones included, stay as they are.  Rows that repeat
-    in both id and text are treated as one row, and all get its result.
+    """``docs`` without the passages that repeat an earlier one, and n_removed, the number of lines that lost words.
+
+    A passage counts from ``min_words`` words on, wherever in a line it begins or
+    ends and however many lines it spans; its earliest copy stays, by doc_id (null
+    last), and a text that is a later copy as a whole becomes empty.  White space
+    does not count.  Other texts, null and empty ones included, stay as they are.
+    Rows that repeat in both id and text are treated as one row, and all get its
+    result.
     """
-    gone = repeated_runs(docs, min_words).groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("_runs"))  # of one text
+    rest = [c for c in docs.columns if c not in ("text", "n_removed")]
+    rows = docs.select(row_key().alias("row_key"), F.struct(*[f"`{c}`" for c in rest]).alias("_row"), "text").withColumn("row", F.xxhash64("row_key"))
+    gone = repeated_runs(rows, min_words).groupBy("row_key").agg(F.collect_set("start").alias("starts"))  # of one text
+    # Joined by the same number as before, so that the texts are dealt out only once.
+    gone = gone.groupBy(F.xxhash64("row_key").alias("row")).agg(F.collect_list(F.struct("row_key", "starts")).alias("_runs"))
 
     def remove(batch: pa.RecordBatch) -> dict:
         texts, removed = [], []
-        for text, runs in zip(batch["text"].to_pylist(), batch["_runs"].to_pylist()):
-            lines = _words_by_line(text) if runs else []
-            drop = {lines[i][0] for r in runs or () for i in range(r["start"], r["start"] + r["size"])}
-            texts.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in drop) if drop else text)
-            removed.append(len(drop))
+        for key, text, runs in zip(batch["row_key"].to_pylist(), batch["text"].to_pylist(), batch["_runs"].to_pylist()):
+            n = 0
+            if starts := next((r["starts"] for r in runs or () if r["row_key"] == key), None):
+                steps = np.zeros(len(text) + min_words + 1, np.int64)
+                steps[starts] += 1
+                steps[np.array(starts) + min_words] -= 1
+                text, n = _without(text, np.cumsum(steps) > 0)
+            texts.append(text)
+            removed.append(n)
         return {"_row": batch["_row"], "text": texts, "n_removed": removed}
 
-    rest = [c for c in docs.columns if c not in ("text", "n_removed")]
-    rows = docs.select(row_key().alias("row_key"), F.struct(*[f"`{c}`" for c in rest]).alias("_row"), "text").join(gone, "row_key", "left").drop("row_key")
-    made = map_columns(rows, remove, f"_row {rows.schema['_row'].dataType.simpleString()}, text string, n_removed long")
+    made = map_columns(rows.join(gone, "row", "left").drop("row"), remove, f"_row {rows.schema['_row'].dataType.simpleString()}, text string, n_removed long")
     return made.select(*[F.col("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns if c != "n_removed"], "n_removed")

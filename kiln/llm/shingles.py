@@ -64,6 +64,13 @@ def word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def filled_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of characters that are not white space."""
+    filled = np.concatenate(([False], ~_blank()[points], [False]))
+    edges = np.flatnonzero(filled[1:] != filled[:-1])
+    return edges[::2], edges[1::2]
+
+
 def token_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word and of every run of other marks."""
     kind = np.zeros(len(points) + 2, np.int8)

@@ -179,6 +179,30 @@ def test_repeated_lines(spark):
     assert remove_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_repeated_passages_within_lines(spark):
+    draw = np.random.default_rng(8)
+    fresh = lambda n: [f"{w}{draw.integers(1 << 40)}" for w in draw.choice(WORDS, n)]
+    shared = [fresh(n) for n in (24, 25, 26, 40, 55)]
+    rows = [[*fresh(30)] for _ in range(40)]
+    for i, row in enumerate(rows[:30]):
+        at = int(draw.integers(0, 30))
+        row[at:at] = shared[i % 5]
+    rows += [["ha"] * 60, rows[3][5:40] + rows[4][:31]]
+    lines = [" ".join(w + "\n" * (draw.random() < 0.05) for w in row) for row in rows]
+    seen: set = set()
+    want = []
+    for row in rows:
+        gone = set()
+        for i in range(len(row) - 24):
+            run = tuple(row[i : i + 25])
+            gone |= set(range(i, i + 25)) if run in seen else set()
+            seen.add(run)
+        want.append([w for i, w in enumerate(row) if i not in gone])
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text.split() for r in got] == want and sum(map(len, want)) < sum(map(len, rows)) - 800
+    assert all((r.n_removed > 0) == (w != row) for r, w, row in zip(got, want, rows))
+
+
 def test_source_mix(docs, spark):
     assert mix_sources(docs.limit(0)).count() == 0
     rows = [(i, "word " * (i % 40), f"s{i % 7}" if i % 50 else None) for i in range(3000)]
