@@ -41,14 +41,16 @@ def encoder(path: str) -> Callable[[str], bytes]:
 
     ``path`` is a byte-level vocabulary in the format of the tokenizers library, in
     which a token's id is also its merge rank.  Merging by rank gives that
-    library's ids several times faster.  Names of special tokens are plain text.
+    library's ids several times faster.  The name of an added token in a text
+    is that token, as in that library.
     """
     with open(path, encoding="utf-8") as file:
         made = json.load(file)
-    special = {t["content"] for t in made["added_tokens"]}
+    special = {t["content"]: t["id"] for t in made["added_tokens"]}
     ranks = {bytes(map(_BYTE_OF.__getitem__, token)): i for token, i in made["model"]["vocab"].items() if token not in special}
-    encode = CoreBPE(ranks, {}, _SPLIT).encode_to_tiktoken_buffer
-    return lambda text: np.frombuffer(encode(text, set()), np.uint32).astype("<u4").tobytes()
+    encode = CoreBPE(ranks, special, _SPLIT).encode_to_tiktoken_buffer
+    names = set(special)
+    return lambda text: np.frombuffer(encode(text, names), np.uint32).astype("<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:

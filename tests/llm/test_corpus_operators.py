@@ -30,7 +30,7 @@ def texts():
     draw = np.random.default_rng(3)
     base = [" ".join(draw.choice(WORDS, 60)) for _ in range(12)]
     changed = [t.replace(t.split()[30], "other", 1) for t in base[:6]]
-    odd = [None, "", " \n\t", "...", "one", "a b", "a b", "a  b\n", "é" * 9000, " ".join(draw.choice(WORDS, 30_000))]
+    odd = [None, "", " \n\t", "...", "one", "a b", "a b", "a  b\n", "é" * 9000, "one <|endoftext|> two<|endoftext|><|endoftext|>\n<|endoftext", " ".join(draw.choice(WORDS, 30_000))]
     return base + changed + base[:3] + odd
 
 
