@@ -8,6 +8,7 @@ Parquet to the session's shared work folder and hands it on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.llm.exact_dedup import exact_duplicates
 from kiln.llm.frames import keep_one_row_each, row_key
@@ -21,8 +22,15 @@ from kiln.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without readable text: those in which no language can be told."""
-    found = identify_languages(docs, learn_languages(docs))
+    """Drop documents without readable text: those in which no language can be told.
+
+    Where no document names its language there is nothing to learn from, and all
+    texts with a letter stay.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     rejected = found.where(found["lang_pred"] == UNDETERMINED).select(found["row_key"].alias("_key")).distinct()
     return docs.withColumn("_key", row_key()).join(rejected, "_key", "left_anti").drop("_key")
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from kiln.llm.embedding_join import near_vectors
 from kiln.llm.exact_dedup import exact_duplicates
 from kiln.llm.html_text import extract_text, main_text
@@ -165,6 +166,13 @@ def test_languages(spark):
     assert learn_languages(table.limit(0)) is None and identify_languages(new, None).where("lang_pred != 'und'").count() == 0
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(0, "The ship", None), (1, "это", None), (2, None, None), (3, "", None), (4, "12 ... !", None), (5, "1\n船", None), (6, "é", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = keep_known_languages(spark, table, "")
+    assert got.columns == table.columns and sorted(r.doc_id for r in got.collect()) == [0, 1, 5, 6]
+
+
 def test_repeated_lines(spark):
     part = [" ".join(WORDS[i : i + 9]) for i in range(0, 60, 10)]
     rows = [
