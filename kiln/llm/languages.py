@@ -131,9 +131,9 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     firsts = (np.cumsum(counts) - counts)[order]
     sizes = counts[order]
     active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0] + 1 if len(sizes) else 0), "right")
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, np.int16)
     best = np.zeros((len(sizes), scores.shape[1]), np.float64)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for step in range(int(sizes[0]) if len(sizes) else 0):
         n = active[step]
         at = firsts[:n] + step
@@ -145,7 +145,7 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
             came[at] = np.where(stay, own, top[:, None])
             best[:n] = np.where(stay, before, change[:, None])
         best[:n] += scores[at]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     now = best.argmax(1)
     for step in range(int(sizes[0]) - 1 if len(sizes) else -1, -1, -1):
         n = active[step]

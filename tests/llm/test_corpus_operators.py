@@ -15,7 +15,7 @@ from corpus_pipeline import keep_known_languages
 from kiln.llm.embedding_join import near_vectors
 from kiln.llm.exact_dedup import exact_duplicates
 from kiln.llm.html_text import extract_text, main_text
-from kiln.llm.languages import identify_languages, learn_languages
+from kiln.llm.languages import identify_languages, learn_languages, viterbi
 from kiln.llm.line_dedup import remove_repeated_lines
 from kiln.llm.mixing import mix_sources, mixed_documents
 from kiln.llm.ngram_join import near_duplicates
@@ -166,6 +166,12 @@ def test_languages(spark):
     assert learn_languages(table.limit(0)) is None and identify_languages(new, None).where("lang_pred != 'und'").count() == 0
 
 
+def test_language_path_with_many_languages():
+    best = np.repeat([5, 299, 130], 4)
+    scores = np.where(np.arange(300) == best[:, None], 0.0, -9.0)
+    assert viterbi(scores, np.array([8, 4]), 12.0).tolist() == best.tolist()
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(0, "The ship", None), (1, "это", None), (2, None, None), (3, "", None), (4, "12 ... !", None), (5, "1\n船", None), (6, "é", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
