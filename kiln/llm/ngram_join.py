@@ -1,8 +1,8 @@
-"""Near-duplicate texts: a MinHash forest finds candidates, their shingle sets are compared exactly.
+"""Near-duplicate texts: bands of MinHash values find candidates, their shingle sets are compared exactly.
 
-A forest is several prefix tries over MinHash signatures.  Texts that share a
-long prefix in a trie are likely similar; the matched prefix is shortened until
-two texts at the wanted similarity meet in some trie with the target probability.
+Texts that agree in all values of some band are candidates.  All bands have one
+length, the longest at which two texts at the wanted similarity agree in some band
+with the target probability.
 """
 
 from __future__ import annotations
