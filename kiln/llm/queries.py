@@ -20,6 +20,7 @@ from kiln.llm.mixing import mix_sources
 from kiln.llm.ngram_join import near_duplicates
 from kiln.llm.packing import pack_documents
 from kiln.llm.quality import resample
+from kiln.llm.toxicity import learn_toxicity, score_toxicity
 from kiln.llm.url_filters import UNWANTED_HOST_WORDS, filter_urls, host_word_rule, site_rule
 from kiln.sources.tables import read_table
 
@@ -92,3 +93,14 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector with its number of near copies and the smallest id that they lead to."""
     return near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model learned from two thirds of the labels."""
+    held_out = F.coalesce(F.expr("crc32(cast(cast(doc_id AS string) AS binary)) % 3 = 1"), F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    known = read_table(spark, folder, "labels").where(~held_out)
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    unlabelled = docs.where(~held_out)
+    model = learn_toxicity(unlabelled.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi"), unlabelled, prior)
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
