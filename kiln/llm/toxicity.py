@@ -12,21 +12,25 @@ like a short one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.frames import map_columns
 from kiln.llm.shingles import batches_by_size, code_points, mix, word_characters
+from kiln.runtime import cut_lineage
 
 #: Lengths of the character sequences, blanks between words included.
 LENGTHS = (4, 7)
 BUCKETS = 1 << 20
 #: Documents that are learned from at most: confirmed toxic ones and unlabelled ones.
 MOST_TOXIC, MOST_UNLABELLED = 4_000, 16_000
+SAMPLE_TASKS = 16
 #: A sequence is used if at least this share of the documents that hold it should be toxic ...
 PRECISION = 0.5
 #: ... and if chance explains its frequency in toxic documents this badly (log-likelihood ratio).
@@ -86,38 +90,62 @@ def learn_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, most_t
 
     ``prior`` is the share of toxic documents to expect among unlabelled ones.  It
     learns from at most ``most_toxic`` and ``most_unlabelled`` documents, chosen by
-    a hash of their ids; only the buckets of these reach the driver.  Without any
+    a hash of their ids; only the telling sequences of these reach the driver.  Without any
     toxic text or with a prior of 0 every score is 0.
     """
-    positive, unknown = _presence(toxic, most_toxic), _presence(unlabelled, most_unlabelled)
-    n_positive, n_unknown = len(positive), len(unknown)
-    if not n_positive or not n_unknown or not prior:
+    sample = _sample(toxic, most_toxic, True).unionByName(_sample(unlabelled, most_unlabelled, False))
+    sample = cut_lineage(sample.repartition(SAMPLE_TASKS))
+    n = {confirmed: count for confirmed, count in sample.groupBy("confirmed").count().collect()}
+    if len(n) < 2 or not prior:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     prior = min(prior, 0.999)
-    with_it, met = (np.bincount(np.concatenate(some), minlength=BUCKETS) for some in (positive, unknown))
-    telling = prior * with_it / n_positive >= PRECISION * met / n_unknown
-    buckets = np.flatnonzero(telling & (_evidence(with_it, n_positive, met, n_unknown) >= EVIDENCE))
-    place = np.full(BUCKETS, -1)
-    place[buckets] = np.arange(len(buckets))
-    chosen = [p[p >= 0] for p in (place[b] for b in [*positive, *unknown])]
-    weights, bias = fit(chosen, n_positive, len(buckets), prior)
+    telling = F.col("confirmed") * (prior / n[True]) >= F.col("unlabelled") * (PRECISION / n[False])
+    counts = _count_documents(sample).where(telling & (F.col("confirmed") > 2)).toPandas()
+    chosen = _evidence(counts["confirmed"].to_numpy(), n[True], counts["unlabelled"].to_numpy(), n[False]) >= EVIDENCE
+    buckets = np.sort(counts["bucket"].to_numpy()[chosen])
+    documents = _presence(sample, buckets)
+    weights, bias = fit(documents["places"].to_list(), documents["confirmed"].to_numpy(), len(buckets), prior)
     return ToxicityModel(buckets, weights, bias)
 
 
-def _presence(docs: DataFrame, most: int) -> list[np.ndarray]:
-    """The different buckets of up to ``most`` of the texts, one array each."""
+def _sample(docs: DataFrame, most: int, confirmed: bool) -> DataFrame:
+    """(confirmed, text) of up to ``most`` of the texts."""
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").where("text IS NOT NULL")
+    return texts.select(F.lit(confirmed).alias("confirmed"), "text")
+
+
+def _count_documents(sample: DataFrame) -> DataFrame:
+    """(bucket, confirmed, unlabelled): in how many texts of each kind a bucket occurs; each task counts before it returns rows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, BUCKETS), np.int32)
+        for batch in batches:
+            texts, confirmed = batch["text"].to_pylist(), batch["confirmed"].to_numpy(zero_copy_only=False)
+            for low, high in batches_by_size(texts):
+                found, of = sequences(texts[low:high])
+                for kind in (False, True):
+                    counts[int(kind)] += np.bincount(found[confirmed[low:high][of] == kind], minlength=BUCKETS).astype(np.int32)
+        met = np.flatnonzero(counts.any(0)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[1, met]), pa.array(counts[0, met])], ["bucket", "confirmed", "unlabelled"])
+
+    parts = sample.mapInArrow(count, "bucket int, confirmed int, unlabelled int")
+    return parts.groupBy("bucket").agg(F.sum("confirmed").alias("confirmed"), F.sum("unlabelled").alias("unlabelled"))
+
+
+def _presence(sample: DataFrame, buckets: np.ndarray) -> pd.DataFrame:
+    """For each text, which of the ``buckets`` it holds, by their place in that array."""
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[buckets] = True
 
     def find(batch: pa.RecordBatch) -> dict:
-        some = batch["text"].to_pylist()
-        made = []
-        for low, high in batches_by_size(some):
-            found, of = sequences(some[low:high])
-            made += np.split(found.astype(np.int32), np.searchsorted(of, np.arange(1, high - low)))
-        return {"buckets": made}
+        texts, made = batch["text"].to_pylist(), []
+        for low, high in batches_by_size(texts):
+            found, of = sequences(texts[low:high], wanted)
+            made += np.split(np.searchsorted(buckets, found).astype(np.int32), np.searchsorted(of, np.arange(1, high - low)))
+        return {"confirmed": batch["confirmed"], "places": made}
 
-    return [row.values.to_numpy() for row in map_columns(texts, find, "buckets array<int>").toArrow()["buckets"]]
+    return map_columns(sample, find, "confirmed boolean, places array<int>").toPandas()
 
 
 def _evidence(a: np.ndarray, n: int, b: np.ndarray, m: int) -> np.ndarray:
@@ -130,16 +158,15 @@ def _evidence(a: np.ndarray, n: int, b: np.ndarray, m: int) -> np.ndarray:
     return 2 * (part(a, n * together) + part(b, m * together))
 
 
-def fit(documents: list[np.ndarray], n_positive: int, n_features: int, prior: float, steps: int = 400, rate: float = 0.3, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias with the least non-negative risk; the first ``n_positive`` documents are the confirmed ones.
+def fit(documents: list[np.ndarray], confirmed: np.ndarray, n_features: int, prior: float, steps: int = 400, rate: float = 0.3, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias with the least non-negative risk; ``confirmed`` flags the documents known to be toxic.
 
     Where the corrected risk of the unlabelled documents falls below zero, the
     step goes the other way until it no longer does.
     """
     feature = np.concatenate(documents).astype(np.int64)
     of = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    confirmed = np.arange(len(documents)) < n_positive
-    share = np.where(confirmed, prior / max(n_positive, 1), 1 / max(len(documents) - n_positive, 1))
+    share = np.where(confirmed, prior / max(confirmed.sum(), 1), 1 / max((~confirmed).sum(), 1))
     weights = np.zeros(n_features + 1)
     weights[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
