@@ -27,12 +27,19 @@ SURGE = 80
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"|<(script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|title)\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)",
     re.S | re.I,
 )
 #: Elements that never hold article text.
-_APART = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
+_APART = {"nav", "header", "footer", "aside", "menu", "dialog", "button"}
+#: Elements set apart unless they hold the article, as a form around a whole page does.
+_FORMS = {"form", "fieldset"}
+#: Elements whose end tag may be missing, and the open ones that each of them ends.
+_ENDS = {
+    "p": {"p"}, "li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "option": {"option"},
+    "td": {"p", "td", "th"}, "th": {"p", "td", "th"}, "tr": {"p", "td", "th", "tr"},
+}
 #: Elements that run on within a line.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -122,8 +129,12 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[bool], list[tuple
             has = _attributes(found[4]) if found[4] else {}
             names = f"{has.get('class', '')} {has.get('id', '')} {has.get('role', '')}".lower().split() if has else ()
             whole = name in ("html", "body")
-            other = name in _APART or bool(has and not whole and _hidden(has))
-            by_name = at if not whole and name not in _ARTICLE and not _OTHER_PARTS.isdisjoint(names) else 0
+            while open_ and open_[-1][0] in _ENDS.get(name, ()):
+                open_.pop()
+            # An article's own header holds its title.
+            own_header = name == "header" and any(x[2] for x in open_)
+            other = name in _APART and not own_header or bool(has and not whole and _hidden(has))
+            by_name = at if not whole and name not in _ARTICLE and (name in _FORMS or not _OTHER_PARTS.isdisjoint(names)) else 0
             by_name = by_name if _HEADS.isdisjoint(names) else -by_name
             article = name in _ARTICLE or "articleBody" in has.get("itemprop", "").split()
             if article and (name != "article" or one_article):

@@ -10,6 +10,7 @@ that still fits.  Smaller ones fill the gap that they leave smallest.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken._tiktoken import CoreBPE
+from tokenizers import Tokenizer
 
 from kiln.llm.frames import map_columns, rank_within, row_key
 from kiln.runtime import cut_lineage
@@ -30,6 +32,8 @@ END_ID = 0
 
 #: The byte-level vocabulary's split of a text; a merge never crosses its borders.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Splitting by the pattern above needs memory for every blank of a run; longer runs go to the tokenizers library.
+_LONG_BLANK = re.compile(r"\s{100000}")
 # The vocabulary writes visible bytes as themselves and the others as characters from 256 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(b): b for b in _VISIBLE} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
@@ -50,7 +54,14 @@ def encoder(path: str) -> Callable[[str], bytes]:
     ranks = {bytes(map(_BYTE_OF.__getitem__, token)): i for token, i in made["model"]["vocab"].items() if token not in special}
     encode = CoreBPE(ranks, special, _SPLIT).encode_to_tiktoken_buffer
     names = set(special)
-    return lambda text: np.frombuffer(encode(text, names), np.uint32).astype("<u4").tobytes()
+    plain = Tokenizer.from_file(path)
+
+    def ids(text: str) -> bytes:
+        if _LONG_BLANK.search(text):
+            return np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.frombuffer(encode(text, names), np.uint32).astype("<u4").tobytes()
+
+    return ids
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:

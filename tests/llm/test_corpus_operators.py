@@ -275,3 +275,26 @@ def test_quality_sample(spark):
     assert len(got) == 402 and len(kept) == round(0.75 * 402) and sum((i or 0) >= 300 for i in kept) <= 3
     assert resample(table.limit(0), target, 0.5).count() == 0
     assert resample(table, target.limit(0), 0.5).agg(F.max(F.abs("log_weight"))).first()[0] == 0
+
+
+ARTICLE = "<h1>Title of it</h1><p>" + "The article has many words here. " * 8 + "</p>"
+ARTICLE_TEXT = "Title of it " + ("The article has many words here. " * 8).strip()
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form action=x><div>{ARTICLE}</div></form></body>",
+    f"<body><form><article>{ARTICLE}</article></form><form><p>Log in here</p></form></body>",
+    f"<body><header>The site</header><article><header>{ARTICLE.replace('<p>', '</header><p>', 1)}</article></body>",
+    f"<body><div data-x=it's>{ARTICLE}</div></body>",
+])
+def test_pages_keep_an_article_in_a_form_or_behind_odd_markup(page):
+    assert main_text(page) == ARTICLE_TEXT
+
+
+def test_paragraphs_without_end_tags_take_linear_time():
+    assert main_text("<body>" + "<p>Some words of text. " * 100_000).count("words") == 100_000
+
+
+def test_a_long_run_of_blanks_has_tokens(spark, tokenizer):
+    row = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    assert pack_documents(row, tokenizer).agg(F.sum("length")).first()[0] == 2_000_002
