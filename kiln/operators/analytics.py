@@ -81,7 +81,7 @@ def sales_by_order_dims(lineitem: DataFrame, orders: DataFrame, customer: DataFr
     order_dims = (
         orders.join(customer.select("c_custkey", "c_nationkey"), orders["o_custkey"] == customer["c_custkey"])
         .join(geo, F.col("c_nationkey") == F.col("n_nationkey"))
-        .select("o_orderkey", F.year("o_orderdate").alias("order_year"), "region")
+        .select("o_orderkey", "o_orderdate", F.year("o_orderdate").alias("order_year"), "region")
     )
     revenue = F.col("l_extendedprice").cast("decimal(20,4)") * (F.lit(1) - F.col("l_discount").cast("decimal(6,4)"))
     facts = lineitem.select("l_orderkey", "l_partkey", revenue.alias("revenue"), "l_quantity")

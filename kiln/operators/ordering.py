@@ -37,3 +37,17 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
         tagged.join(F.broadcast(offsets), "_part")
         .select(position.alias(name), *[F.col(c) for c in df.columns])
     )
+
+
+def running_total(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over a row and all rows before it in the order of ``order``, which must be unique.
+
+    Like ``global_row_number``, it adds up inside range partitions and then
+    moves each on by the total of those before it.
+    """
+    ordered = cut_lineage(df.orderBy(*order)).withColumn("_part", F.spark_partition_id())
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    starts = ordered.groupBy("_part").agg(F.sum(value).alias("_sum")).select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    inside = F.sum(value).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return ordered.withColumn("_inside", inside).join(F.broadcast(starts), "_part").select(*df.columns, (F.col("_start") + F.col("_inside")).alias(name))

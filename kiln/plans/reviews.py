@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from kiln.operators import reviews as rv
 from kiln.operators.analytics import bernoulli_sample
+from kiln.operators.recommend import recommend
+from kiln.operators.word_weights import Segmenter, learn_word_weights, longest_match, score_words, with_tokens
+from kiln.operators.warehouse import create_database
 from kiln.runtime import cut_lineage, run_dir, unique_name
 from kiln.sinks.text import write_csv_single, write_json_lines
 from kiln.sources.tables import read_table
@@ -22,6 +25,8 @@ from kiln.sources.text import clean_word_lists
 # The review sample keeps each row with this probability, with a fixed seed.
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20250601
+# The segmenter's dictionary is held by every task, so its size has a limit (about 100 MB).
+MAX_SEGMENTER_WORDS = 1_000_000
 
 
 def now() -> dt.datetime:
@@ -153,6 +158,46 @@ def review_polarity_model(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def run_word_weight_job(reviews: DataFrame, word_lists: DataFrame, table: str | None = None, weights: DataFrame | None = None, segment: Segmenter | None = None) -> DataFrame:
+    """Score cleaned ``reviews`` with a weight for each sentiment word.
+
+    ``weights`` (word, weight) replaces the weights learned from the star ratings;
+    learned ones are saved as ``table`` (word, reviews, weight) if that is given.
+    ``segment`` replaces the segmentation by the dictionaries: any function from a
+    text to its words.  ``word_lists`` has the cleaned list_name and word.
+    """
+    if segment is None:
+        lexicon = rv.collect_lexicon(word_lists, MAX_SEGMENTER_WORDS)
+        segment = longest_match(lexicon.vocabulary, lexicon.stop)
+    tokens = cut_lineage(with_tokens(reviews.select("review_id", "movie_id", "original_star", "review_text"), segment).drop("review_text"))
+    listed = word_lists.where(F.col("list_name").isin("positive", "negative"))
+    # A word in both lists counts as positive.
+    polarity = listed.groupBy("word").agg(F.max(F.when(F.col("list_name") == "positive", 1).otherwise(-1)).alias("sentiment_score"))
+    if weights is None:
+        weights = learn_word_weights(tokens, listed)
+        if table:
+            weights.write.saveAsTable(table)
+            weights = reviews.sparkSession.table(table)
+    scores = polarity.join(weights.select("word", F.col("weight").alias("weighted_score")), "word", "full").na.fill(0)
+    return score_words(tokens, scores, ["sentiment_score", "weighted_score"]).select(
+        "review_id", "movie_id", "original_star", F.col("sentiment_score").cast("int").alias("sentiment_score"), F.round("weighted_score", 6).alias("weighted_score")
+    )
+
+
+def word_weight_sentiment_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Learn a weight for each sentiment word from star ratings, save the weights and score every review with them."""
+    database = unique_name("word_weights")
+    create_database(spark, database, f"{run_dir(spark, 'word_weights')}/db")
+    return run_word_weight_job(review_clean(spark, data_folder), word_list_clean(spark, data_folder), f"{database}.word_weights")
+
+
+def movie_recommend_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Up to five movies for each reviewer that they have not reviewed, from what others with the same favourites like."""
+    named = review_clean(spark, data_folder).where("username IS NOT NULL")
+    found = recommend(named.select(F.col("username").alias("user"), F.col("movie_id").alias("item"), F.col("original_star").alias("rating")))
+    return found.select(F.col("user").alias("username"), "rank", F.col("item").alias("movie_id"), "score")
+
+
 def review_sample(spark: SparkSession, data_folder: str) -> DataFrame:
     """A repeatable Bernoulli sample of about a tenth of the raw review rows."""
     raw = read_table(spark, data_folder, "review_rows")
@@ -247,3 +292,34 @@ SELECT movie_id, date_trunc('month', review_date)::DATE AS month, count(*) AS re
        avg(original_star) AS avg_star, avg(sentiment_score) AS avg_score
 FROM labelled WHERE review_date IS NOT NULL GROUP BY movie_id, date_trunc('month', review_date)
 """
+
+WORD_WEIGHT_SENTIMENT_SQL = _REVIEW_SQL_BASE + """
+, numbered AS (SELECT *, row_number() OVER () AS n FROM scored),
+words AS (SELECT DISTINCT word FROM lex WHERE list_name IN ('positive', 'negative') AND word <> ''),
+used AS (SELECT DISTINCT n, original_star, unnest(tokens) AS word FROM numbered),
+weights AS (
+  SELECT word, coalesce(avg(original_star) - (SELECT avg(original_star) FROM numbered), 0) AS weight
+  FROM words LEFT JOIN used USING (word) GROUP BY word
+), sums AS (
+  SELECT n, sum(weight) AS weighted FROM (SELECT n, unnest(tokens) AS word FROM numbered) JOIN weights USING (word) GROUP BY n
+)
+SELECT review_id, movie_id, original_star, sentiment_score, round(coalesce(weighted, 0), 6) AS weighted_score
+FROM numbered LEFT JOIN sums USING (n)
+"""
+
+MOVIE_RECOMMEND_SQL = _REVIEW_SQL_BASE + """
+, named AS (SELECT username, movie_id, original_star FROM valid WHERE username IS NOT NULL),
+liked AS (SELECT username, movie_id FROM named GROUP BY ALL HAVING avg(original_star) >= 4),
+n AS (SELECT movie_id, count(*) AS n FROM liked GROUP BY movie_id),
+similar_movies AS (
+  SELECT a.movie_id AS one, b.movie_id AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS similarity
+  FROM liked a JOIN liked b ON a.username = b.username AND a.movie_id <> b.movie_id
+  JOIN n x ON x.movie_id = a.movie_id JOIN n y ON y.movie_id = b.movie_id GROUP BY a.movie_id, b.movie_id
+), scores AS (
+  SELECT username, other AS movie_id, round(sum(similarity), 6) AS score
+  FROM liked JOIN similar_movies ON one = movie_id GROUP BY username, other
+)
+SELECT username, CAST(row_number() OVER (PARTITION BY username ORDER BY score DESC, movie_id) AS INTEGER) AS rank, movie_id, score
+FROM scores ANTI JOIN named USING (username, movie_id) WHERE score > 0
+QUALIFY rank <= 5
+"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import analytics as an
-from kiln.runtime import run_dir
+from kiln.operators.customers import yearly_reviews
+from kiln.operators.forecast import forecast_and_check
+from kiln.runtime import cut_lineage, run_dir
 from kiln.sources.tables import read_table
 
 
@@ -59,6 +61,23 @@ WITH lines AS (
 )
 """
 
+def monthly_revenue(spark: SparkSession, data_folder: str) -> DataFrame:
+    """(region, month, value): revenue by the first day of the order's month."""
+    sold = _lines(spark, data_folder).where("revenue IS NOT NULL AND o_orderdate IS NOT NULL")
+    return sold.groupBy("region", F.trunc("o_orderdate", "month").alias("month")).agg(F.sum("revenue").alias("value"))
+
+
+def sales_forecast_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Revenue per region: forecasts of the unfinished month and of the six before it, beside what was sold."""
+    return forecast_and_check(cut_lineage(monthly_revenue(spark, data_folder)), "region")
+
+
+def customer_year_review_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each customer's year: orders, spending, habits, and the share of that year's customers who spent less."""
+    t = {n: read_table(spark, data_folder, n) for n in ("orders", "lineitem", "part")}
+    return yearly_reviews(t["orders"], t["lineitem"], t["part"])
+
+
 SALES_STAR_REPORT_SQL = _SALES_LINES_SQL + "SELECT * FROM star"
 
 SALES_CUBE_SQL = _SALES_LINES_SQL + """
@@ -73,3 +92,23 @@ SELECT a.region, a.order_year, a.revenue, b.revenue AS prev_year_revenue,
        CASE WHEN b.revenue <> 0 THEN a.revenue / b.revenue - 1 END AS change_vs_prev_year
 FROM per_year a LEFT JOIN per_year b ON a.region = b.region AND b.order_year = a.order_year - 1
 """
+
+CUSTOMER_YEAR_REVIEW_SQL = """
+WITH o AS (
+  SELECT o_orderkey, o_custkey AS customer, CAST(year(o_orderdate) AS INTEGER) AS year, CAST(month(o_orderdate) AS INTEGER) AS month, o_totalprice
+  FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL AND o_totalprice IS NOT NULL
+), totals AS (
+  SELECT customer, year, count(*) AS orders, CAST(round(sum(o_totalprice), 2) AS DOUBLE) AS spent, CAST(max(o_totalprice) AS DOUBLE) AS biggest_order FROM o GROUP BY ALL
+), months AS (
+  SELECT customer, year, month AS busiest_month FROM (SELECT customer, year, month, count(*) AS n FROM o GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY customer, year ORDER BY n DESC, month) = 1
+), types AS (
+  SELECT customer, year, p_type AS favourite_type FROM (
+    SELECT customer, year, p_type, sum(l_quantity) AS n FROM o JOIN lineitem ON l_orderkey = o_orderkey JOIN part ON p_partkey = l_partkey
+    WHERE l_quantity IS NOT NULL AND p_type IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY customer, year ORDER BY n DESC, p_type) = 1
+)
+SELECT customer, year, orders, spent, biggest_order, busiest_month, favourite_type,
+       (rank() OVER (PARTITION BY year ORDER BY spent) - 1) / count(*) OVER (PARTITION BY year) AS spent_more_than
+FROM totals JOIN months USING (customer, year) LEFT JOIN types USING (customer, year)
+"""
