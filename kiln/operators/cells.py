@@ -168,16 +168,16 @@ def _column_key(family: str, qualifier: str) -> str:
 def to_wide(snapshot: DataFrame) -> DataFrame:
     """One record per row key: a column per known family:qualifier and a map of the rest.
 
-    A cell without a qualifier has no name to key it by and stays out of the map.
+    A cell without a qualifier is keyed by its family alone.
     """
-    cells = current(snapshot).withColumn("_key", F.concat("family", F.lit(":"), "qualifier"))
+    cells = current(snapshot).withColumn("_key", F.concat_ws(":", "family", "qualifier"))
     known = [_column_key(f, q) for f, q in WIDE_COLUMNS]
     picks: list[Column] = [
         F.max_by(F.col("value"), F.when(F.col("_key") == _column_key(f, q), F.lit(1))).alias(f"{f}_{q}")
         for f, q in WIDE_COLUMNS
     ]
     extra = F.map_from_entries(
-        F.collect_list(F.when(F.col("_key").isNotNull() & ~F.col("_key").isin(*known), F.struct(F.col("_key"), F.col("value"))))
+        F.collect_list(F.when(~F.col("_key").isin(*known), F.struct(F.col("_key"), F.col("value"))))
     ).alias("extra")
     return cells.groupBy("row_key").agg(*picks, extra)
 

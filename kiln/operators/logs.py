@@ -194,3 +194,26 @@ def late_dropping_counts_exact(events: DataFrame, delay_ms: int = 300_000, size_
         F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"),
         "events",
     )
+
+
+def waiting_carts(events: DataFrame) -> DataFrame:
+    """Users with a cart and no purchase at or after it: (user_id, cart_time, carts, best_hour).
+
+    ``carts`` counts the cart events since the last purchase.  ``best_hour`` is the
+    UTC+8 hour in which the user bought most often, or for users who never bought the
+    usual hour of all users; the earliest of equal ones.
+    """
+    cart, buy = F.col("action") == "Shopping_Car", F.col("action") == "Buy"
+    some = events.where(cart | buy)
+    # One row per user, event time and action first, so that a busy user's repeats are counted before they move.
+    times = some.groupBy("user_id", "event_ms", "event_time", "action").agg(F.count(F.lit(1)).alias("n"))
+    users = times.groupBy("user_id").agg(F.max(F.when(cart, F.struct("event_ms", "event_time"))).alias("_cart"), F.max(F.when(buy, F.col("event_ms"))).alias("_bought"))
+    waiting = users.where(F.col("_cart").isNotNull() & (F.col("_bought").isNull() | (F.col("_bought") < F.col("_cart.event_ms"))))
+    since = times.where(cart).join(waiting, "user_id").where(F.col("_bought").isNull() | (F.col("event_ms") > F.col("_bought")))
+    carts = since.groupBy("user_id", F.col("_cart.event_time").alias("cart_time")).agg(F.sum("n").alias("carts"))
+    hours = times.where(buy).groupBy("user_id", utc8_hour(F.col("event_ms")).alias("hour")).agg(F.sum("n").alias("n"))
+    most = F.max(F.struct("n", -F.col("hour")))
+    own = hours.groupBy("user_id").agg((-most["col2"]).alias("_own"))
+    usual = hours.groupBy("hour").agg(F.sum("n").alias("n")).agg((-most["col2"]).alias("_usual"))
+    # ``usual`` is a one-row aggregate.
+    return carts.join(own, "user_id", "left").join(F.broadcast(usual), how="cross").select("user_id", "cart_time", "carts", F.coalesce("_own", "_usual").alias("best_hour"))

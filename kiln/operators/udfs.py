@@ -11,11 +11,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kiln.runtime import ship_package
@@ -34,34 +39,38 @@ def map_reduce(
     ``mapper(value)`` yields (key, value) pairs.  ``reducer(a, b)`` must be
     associative and commutative, like a MapReduce combiner: it first folds
     each map batch's pairs per key, then the partial results after the
-    shuffle, so no task ever holds all values of a key, only one partial
-    result per key and map batch.
+    shuffle, so no task ever holds all values of a key.
     """
-    ship_package(df.sparkSession)
-    schema = f"key {key_type}, value {value_type}"
+    def map_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            folded: dict = {}
+            for value in batch[column].to_pylist():
+                for k, v in mapper(value):
+                    folded[k] = reducer(folded[k], v) if k in folded else v
+            yield from folded.items()
 
-    def fold(pairs: Iterable[tuple[Any, Any]]) -> dict:
-        acc: dict = {}
-        for k, v in pairs:
-            acc[k] = reducer(acc[k], v) if k in acc else v
-        return acc
+    def reduce_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        pairs = ((k, v) for batch in batches for k, v in zip(batch["key"].to_pylist(), batch["value"].to_pylist()))
+        for key, same in groupby(pairs, key=itemgetter(0)):
+            yield key, reduce(reducer, map(itemgetter(1), same))
 
-    def map_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            acc = fold(pair for value in batch[column] for pair in mapper(value))
-            yield pd.DataFrame({"key": list(acc.keys()), "value": list(acc.values())})
+    schema = StructType.fromDDL(f"key {key_type}, value {value_type}")
+    partials = _map_rows(df.select(column), map_side, schema)
+    # Equal keys follow each other, so that a task holds one of them at a time.
+    return _map_rows(partials.repartition("key").sortWithinPartitions("key"), reduce_side, schema)
 
-    def reduce_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for batch in batches:
-            for k, v in zip(batch["key"], batch["value"]):
-                acc[k] = reducer(acc[k], v) if k in acc else v
-        yield pd.DataFrame({"key": list(acc.keys()), "value": list(acc.values())})
 
-    partials = df.select(column).mapInPandas(map_side, schema)
-    # The shuffle brings all partial results of a key to one partition; one
-    # Python call then folds the whole partition (not one call per key).
-    return partials.repartition("key").mapInPandas(reduce_side, schema)
+def _map_rows(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: StructType, size: int = 10_000) -> DataFrame:
+    """Rows that ``fn`` makes from Arrow batches, whose values keep their exact types, nulls included."""
+    ship_package(df.sparkSession)
+    wanted = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = fn(batches)
+        while some := list(islice(rows, size)):
+            yield pa.RecordBatch.from_arrays([pa.array(values, f.type) for values, f in zip(zip(*some), wanted)], schema=wanted)
+
+    return df.mapInArrow(run, schema)
 
 
 def apply_scalar(
@@ -75,12 +84,12 @@ def apply_scalar(
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(broadcast_value) if broadcast_value is not None else None
 
-    @F.pandas_udf(return_type)
-    def run(values: pd.Series) -> pd.Series:
-        if shared is None:
-            return values.map(lambda v: fn(v))
-        data = shared.value
-        return values.map(lambda v: fn(v, data))
+    kind = to_arrow_schema(StructType.fromDDL(f"value {return_type}"))[0].type
+
+    @F.arrow_udf(return_type)
+    def run(values: pa.Array) -> pa.Array:
+        more = () if shared is None else (shared.value,)
+        return pa.array([fn(v, *more) for v in values.to_pylist()], kind)
 
     return df.withColumn(output, run(F.col(column)))
 
@@ -89,20 +98,15 @@ def apply_table(
     df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: str | StructType, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Rows produced by ``fn(row)`` for each input row, with the ``keep`` columns of that row in front."""
-    ship_package(df.sparkSession)
-    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    kept = [df.schema[c] for c in keep]
-    full = StructType(kept + list(out_schema.fields))
+    made = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            rows = []
-            for record in batch.to_dict("records"):
-                prefix = tuple(record[c] for c in keep)
-                rows.extend(prefix + tuple(r) for r in fn(record))
-            yield pd.DataFrame(rows, columns=[f.name for f in full.fields])
+            for record in batch.to_pylist():
+                kept = tuple(record[c] for c in keep)
+                yield from (kept + tuple(row) for row in fn(record))
 
-    return df.mapInPandas(expand, full)
+    return _map_rows(df, expand, StructType([*(df.schema[c] for c in keep), *made]))
 
 
 def aggregate_groups(df: DataFrame, keys: list[str], column: str, fn: Callable[[pd.Series], Any], return_type: str, output: str):

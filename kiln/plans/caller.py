@@ -73,7 +73,7 @@ def with_dictionary_hits(texts: DataFrame, column: str, words: Iterable[str], sl
 
 
 def longest_run(days) -> list[int]:
-    """A caller's aggregate: distinct days, the longest run of consecutive ones and the first day of the earliest such run."""
+    """A caller's aggregate over days in any order, with repeats: distinct days, the longest run of consecutive ones and the first day of the earliest such run."""
     present = sorted(set(days))
     best, start = (0, 0), 0
     for i, day in enumerate(present):
@@ -87,11 +87,11 @@ def caller_aggregate(spark: SparkSession, data_folder: str, aggregate: Callable
     """A caller's aggregate over the days on which each user was active; here the longest run of days.
 
     ``aggregate`` takes a user's days as numbers and returns whole numbers: days,
-    length of the run and its first day.  Repeated days are dropped before, so
-    that a busy user's group stays as small as a calendar.
+    length of the run and its first day.  It gets a day for every event, so a user's
+    days must fit in the memory of a task (8 bytes each).
     """
     events = valid_events(read_table(spark, data_folder, "log_records").select("log_partition", "log_offset", "arrival", "value"))
-    days = events.select("user_id", F.unix_date("day").alias("day")).where("day IS NOT NULL").distinct()
+    days = events.select("user_id", F.unix_date("day").alias("day")).where("day IS NOT NULL")
     runs = aggregate_groups(days, ["user_id"], "day", aggregate, "array<long>", "run")
     run = F.col("run")
     return runs.select(
@@ -99,9 +99,13 @@ def caller_aggregate(spark: SparkSession, data_folder: str, aggregate: Callable
     )
 
 
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def sentences(row: dict) -> list[tuple[int, str]]:
     """A caller's table function: the numbered sentences of a review."""
-    pieces = (piece.strip() for piece in re.split("[。！？!?\\n]", row["review_text"]))
+    pieces = (piece.strip(WHITE_SPACE) for piece in re.split("[。！？!?\\n]", row["review_text"]))
     return list(enumerate(filter(None, pieces), 1))
 
 
@@ -114,7 +118,8 @@ def caller_table_function(spark: SparkSession, data_folder: str, expand: Callabl
 class ParquetRecordWriter:
     """A caller's stream writer that stores the records of each task and batch in a file of its own.
 
-    A batch handed over again replaces its files, so every record is stored once.
+    A batch handed over again replaces its files.  If it is then dealt to fewer tasks,
+    files of the first attempt remain, so readers keep one record of each key.
     ``folder`` may be on any file system that pyarrow knows.
     """
 
@@ -157,7 +162,8 @@ def caller_stream_writer(spark: SparkSession, data_folder: str, root: str | None
     writer = ParquetRecordWriter(f"{root}/written", {"msg_offset": "int64", "arrival": "int64", "value": "string"})
     finish(foreach_rows(messages, writer, f"{root}/checkpoint"))
     written = spark.read.schema("msg_offset long, arrival long, value string").parquet(f"{root}/written")
-    return written.withColumn("arrival", F.timestamp_micros("arrival"))
+    once = written.groupBy("msg_offset").agg(F.min(F.struct("arrival", "value")).alias("_message"))
+    return once.select("msg_offset", F.timestamp_micros("_message.arrival").alias("arrival"), "_message.value")
 
 
 def file_inventory(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import cells as ops
+from kiln.operators.cell_tables import create_cells, describe_cells, drop_cells
 from kiln.operators.roster import parse_roster_lines
+from kiln.operators.warehouse import create_database
 from kiln.runtime import run_dir, unique_name
 from kiln.sources.tables import read_table
 
@@ -47,6 +49,17 @@ def create_cell_table(spark: SparkSession, table: str, location: str, families:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (family = '{quoted}')")
 
 
+def cells_table_lifecycle(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Create a cell table with the given families, read its families back from it, and drop it."""
+    database = unique_name("cells")
+    create_database(spark, database, f"{run_dir(spark, 'cells')}/db")
+    table = f"{database}.cells"
+    create_cells(table, _inputs(spark, data_folder)[1])
+    described = describe_cells(spark, table)
+    drop_cells(spark, table)
+    return described
+
+
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Write a resolved snapshot to a new folder, partitioned by family and sorted by row key; a large row may span files."""
     (
@@ -221,7 +234,7 @@ WHERE version = 1 AND family = 'info' AND row_key IN (
 """
 
 CELLS_TO_WIDE_SQL = _VALID_CHANGES_SQL + """
-, cur AS (SELECT *, family || ':' || qualifier AS k FROM snapshot WHERE version = 1)
+, cur AS (SELECT *, concat_ws(':', family, qualifier) AS k FROM snapshot WHERE version = 1)
 SELECT row_key,
   max(value) FILTER (WHERE k = 'info:name') AS info_name,
   max(value) FILTER (WHERE k = 'info:stu_id') AS info_stu_id,
@@ -255,3 +268,5 @@ WITH parsed AS (
 SELECT row_key, qualifier, arg_max(value, (dt, value)) AS value FROM puts WHERE value IS NOT NULL
 GROUP BY row_key, qualifier
 """
+
+CELLS_TABLE_LIFECYCLE_SQL = "SELECT family, max_versions FROM cell_families"

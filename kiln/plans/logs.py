@@ -121,7 +121,8 @@ def render_log_lines(events_table: DataFrame, areas: DataFrame) -> DataFrame:
 
     ip and region are derived from the user id; the region is the
     (user_id mod n)-th of the n region names in byte order.  ``ts`` is a
-    UTC+8 wall-clock time.  The region list is a small table: it is numbered
+    UTC+8 wall-clock time.  Fields that need a missing user id or time are empty.
+    The region list is a small table: it is numbered
     in one task and broadcast after a size check.
     """
     regions = areas.select("region").distinct().select(
@@ -140,9 +141,8 @@ def render_log_lines(events_table: DataFrame, areas: DataFrame) -> DataFrame:
     mapped = events_table.select(
         "event_id", "user_id", "ts", mapping[F.col("event_type")].alias("action"),
         F.pmod(u, n_regions).alias("_idx"),
-    ).where(F.col("action").isNotNull() & u.isNotNull() & ts.isNotNull())
-    line = F.concat_ws(
-        "\t",
+    ).where(F.col("action").isNotNull())
+    fields = [
         F.concat_ws(".", *octets),
         F.col("region"),
         F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
@@ -150,8 +150,10 @@ def render_log_lines(events_table: DataFrame, areas: DataFrame) -> DataFrame:
         u.cast("string"),
         F.lit(RENDERED_SITE),
         F.col("action"),
-    )
-    return mapped.join(broadcast_if_small(regions), "_idx").select("event_id", line.alias("line"))
+    ]
+    # concat_ws would skip a null field.
+    line = F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields])
+    return mapped.join(broadcast_if_small(regions), "_idx", "left").select("event_id", line.alias("line"))
 
 
 def events_to_log_lines(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -159,6 +161,11 @@ def events_to_log_lines(spark: SparkSession, data_folder: str) -> DataFrame:
     return render_log_lines(read_table(spark, data_folder, "events"), read_table(spark, data_folder, "province_areas"))
 
 
+def cart_reminder_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Users whose last cart was not followed by a purchase, and the hour at which each is most likely to buy."""
+    return lg.waiting_carts(events(spark, data_folder))
+
+
 # DuckDB statement of the parsing rules; every log query below starts from it.
 LOG_EVENTS_SQL = r"""
 WITH split AS (
@@ -269,6 +276,19 @@ SELECT day, CAST(sum(viewed) AS BIGINT) AS viewers, count(first_cart) AS carters
 FROM per_user GROUP BY day
 """
 
+CART_REMINDER_SQL = LOG_EVENTS_SQL + """
+, users AS (
+  SELECT user_id, max(event_time) FILTER (WHERE action = 'Shopping_Car') AS cart_time, max(event_time) FILTER (WHERE action = 'Buy') AS bought
+  FROM ev GROUP BY user_id
+), hours AS (SELECT user_id, hour, count(*) AS n FROM ev WHERE action = 'Buy' GROUP BY ALL),
+own AS (SELECT user_id, hour FROM hours QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, hour) = 1),
+usual AS (SELECT hour FROM hours GROUP BY hour ORDER BY sum(n) DESC, hour LIMIT 1)
+SELECT u.user_id, u.cart_time,
+       (SELECT count(*) FROM ev e WHERE e.user_id = u.user_id AND action = 'Shopping_Car' AND (u.bought IS NULL OR event_time > u.bought)) AS carts,
+       coalesce(o.hour, (SELECT hour FROM usual)) AS best_hour
+FROM users u LEFT JOIN own o ON o.user_id = u.user_id WHERE cart_time IS NOT NULL AND (bought IS NULL OR bought < cart_time)
+"""
+
 EVENTS_TO_LOG_LINES_SQL = """
 WITH regions AS (SELECT region, row_number() OVER (ORDER BY region) - 1 AS idx FROM (SELECT DISTINCT region FROM province_areas)),
 mapped AS (
@@ -281,9 +301,9 @@ SELECT event_id,
        concat_ws(chr(9),
          concat_ws('.', CAST(user_id % 224 AS VARCHAR), CAST((user_id // 224) % 224 AS VARCHAR),
                    CAST((user_id // 50176) % 224 AS VARCHAR), CAST((user_id // 11239424) % 224 AS VARCHAR)),
-         r.region, strftime(ts, '%Y-%m-%d %H:%M:%S'), CAST(epoch_us(ts) // 1000 - 28800000 AS VARCHAR),
-         CAST(user_id AS VARCHAR), 'shop.example', action) AS line
-FROM mapped m JOIN regions r ON r.idx = ((m.user_id % (SELECT count(*) FROM regions)) + (SELECT count(*) FROM regions))
+         coalesce(r.region, ''), coalesce(strftime(ts, '%Y-%m-%d %H:%M:%S'), ''), coalesce(CAST(epoch_us(ts) // 1000 - 28800000 AS VARCHAR), ''),
+         coalesce(CAST(user_id AS VARCHAR), ''), 'shop.example', action) AS line
+FROM mapped m LEFT JOIN regions r ON r.idx = ((m.user_id % (SELECT count(*) FROM regions)) + (SELECT count(*) FROM regions))
                                        % (SELECT count(*) FROM regions)
-WHERE action IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL
+WHERE action IS NOT NULL
 """

@@ -18,17 +18,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.logs import epoch_ms_to_time
 from kiln.operators import logs as lg
+from kiln.operators.joins import broadcast_if_small
 from kiln.operators.sessions import sessionize
+from kiln.operators.visitors import hourly_summaries, trailing_visitors
 from kiln.plans.logs import LOG_EVENTS_SQL
 from kiln.runtime import cut_lineage, run_dir
 from kiln.sources.tables import read_table
 from kiln.streaming import jobs
+from kiln.streaming.cell_store import CellStore
 from kiln.streaming.sinks import append_files, changelog, finish, read_latest
 from kiln.streaming.sources import stream_folder, stream_table
+from kiln.streaming.state import update_state
 
 # Topic name the filtered purchase and cart messages are republished under.
 RELAY_TOPIC = "filtered_log"
+# Files that each trigger of the relay writes for the cell store.
+RELAY_FILES = 8
 QUIET_GAP = "30 minutes"
 QUIET_GAP_SECONDS = 30 * 60
 ANOMALY_LIMIT = 6
@@ -89,6 +96,32 @@ def clickstream_job(spark: SparkSession, data_folder: str, root: str | None = No
     return run_clickstream(spark, _log_stream(spark, data_folder), root or run_dir(spark, "clickstream"))
 
 
+def cell_store_compact_job(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
+    """Stream purchases and carts into a cell store that is merged on the way, and report its cells per qualifier.
+
+    The relay's files arrive one per batch, and every third batch is followed by a
+    merge.  Replaced batches are removed after the last one, when nobody reads them.
+    """
+    root = root or run_dir(spark, "cell_store")
+    kept = lg.relay_filter(_log_stream(spark, data_folder)).repartition(RELAY_FILES)
+    finish(append_files(kept, f"{root}/relay", f"{root}/checkpoint-relay"))
+    store = CellStore(spark, f"{root}/cells", "row_key STRING, family STRING, qualifier STRING, value STRING")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(jobs.relayed_event_cells(batch), batch_id)
+        if batch_id % 3 == 2:
+            store.merge()
+
+    relayed = stream_folder(spark, f"{root}/relay", kept.schema, max_files_per_trigger=1)
+    finish(relayed.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint-cells").trigger(availableNow=True).start())
+    store.merge()
+    store.remove_replaced()
+    event_ms = F.col("value").cast("long")
+    return store.read().groupBy("qualifier").agg(
+        F.count(F.lit(1)).alias("cells"), epoch_ms_to_time(F.min(event_ms)).alias("first_event"), epoch_ms_to_time(F.max(event_ms)).alias("last_event")
+    )
+
+
 def lowercase_store_job(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Console messages lowercased and stored as cells keyed by arrival millisecond and offset."""
     messages = stream_table(spark, data_folder, "typed_messages")
@@ -234,6 +267,36 @@ def hourly_uv_approx(spark: SparkSession, data_folder: str, allowed_lateness: st
     return latest.select(F.col("window_start").alias("hour_start"), "page_views", "visitors_approx")
 
 
+def visitor_span_counts(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
+    """For each hour with page views, about how many different users came in the day and in the week that end with it.
+
+    The stream keeps one summary per hour, which a late message changes alone.
+    """
+    views = _event_stream(spark, data_folder).where(F.col("action") == "View")
+    summaries = _aggregate(hourly_summaries(views), root or run_dir(spark, "visitor_spans"), ["hour_start"])
+    return trailing_visitors(cut_lineage(summaries), {"visitors_day": 24, "visitors_week": 168})
+
+
+def count_moves(stored: tuple | None, messages) -> tuple | None:
+    """A user's region, how often it changed, and the event time in milliseconds of the last change."""
+    region, moves, last_move = stored or (None, 0, None)
+    for message in messages:
+        if region is not None and message.region != region:
+            moves, last_move = moves + 1, message.event_ms
+        region = message.region
+    return region, moves, last_move
+
+
+def caller_stream_state(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
+    """How often each user changed region, kept by a function over stored state as the log arrives."""
+    known = broadcast_if_small(read_table(spark, data_folder, "province_areas").select("region").distinct())
+    events = lg.valid_events(_log_stream(spark, data_folder), extra=("arrival",)).join(known, "region", "left_semi")
+    messages = events.select("user_id", "region", "event_ms", "arrival", "log_partition", "log_offset")
+    moves = update_state(messages, "user_id", ["arrival", "log_partition", "log_offset"], "region string, moves long, last_move_ms long", count_moves)
+    latest = _aggregate(moves, root or run_dir(spark, "caller_stream_state"), ["user_id"])
+    return latest.select("user_id", "region", "moves", epoch_ms_to_time(F.col("last_move_ms")).alias("last_move"))
+
+
 def user_traffic_anomaly(spark: SparkSession, data_folder: str, allowed_lateness: str | None = None, root: str | None = None) -> DataFrame:
     """Users with more than six events in one minute of event time."""
     per_user = jobs.window_user_counts(_event_stream(spark, data_folder), "1 minute", (), allowed_lateness)
@@ -437,3 +500,20 @@ SELECT day, action, count(*) AS events FROM ev GROUP BY day, action
 DAILY_ACTION_REPORT_STREAM_SQL = LOG_EVENTS_SQL + """
 SELECT day, action, count(*) AS events, count(DISTINCT user_id) AS users FROM ev GROUP BY day, action
 """
+
+CALLER_STREAM_STATE_SQL = LOG_EVENTS_SQL + """
+, known AS (
+  SELECT user_id, region, event_time, row_number() OVER (PARTITION BY user_id ORDER BY arrival, log_partition, log_offset) AS n,
+         lag(region) OVER (PARTITION BY user_id ORDER BY arrival, log_partition, log_offset) AS before
+  FROM ev SEMI JOIN province_areas USING (region)
+)
+SELECT user_id, arg_max(region, n) AS region, count(*) FILTER (WHERE before <> region) AS moves,
+       arg_max(event_time, n) FILTER (WHERE before <> region) AS last_move
+FROM known GROUP BY user_id
+"""
+
+CELL_STORE_COMPACT_SQL = f"""
+SELECT qualifier, count(*) AS cells, make_timestamp(min(CAST(value AS BIGINT)) * 1000) AS first_event,
+       make_timestamp(max(CAST(value AS BIGINT)) * 1000) AS last_event
+FROM ({CLICKSTREAM_JOB_SQL}) GROUP BY qualifier
+"""
