@@ -19,14 +19,16 @@ def in_same_partitions(table: DataFrame, rows: DataFrame, partition: str) -> Dat
     return table.where(F.col(partition).isin([v for v in values if v is not None]) | (F.col(partition).isNull() & F.lit(None in values)))
 
 
-def append_missing(rows: DataFrame, table: str, key: list[str], partition: str) -> None:
+def append_missing(rows: DataFrame, table: str, key: list[str], partition: str, value=None) -> None:
     """Append the ``rows`` whose ``key`` the table does not hold in their partition.
 
+    ``value`` names the partition if all rows fall in one that is known.
     ``rows`` must not repeat a key, and equal keys must belong to one partition.
     Nothing that the table holds is written again, and a repeated or resumed call
     adds only what is still missing.
     """
-    held = in_same_partitions(rows.sparkSession.table(table), rows, partition)
+    held = rows.sparkSession.table(table)
+    held = in_same_partitions(held, rows, partition) if value is None else held.where(F.col(partition) == F.lit(value))
     held = held.select(*[F.col(c).alias(f"_held_{c}") for c in (partition, *key)])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in (partition, *key)])
     columns = rows.sparkSession.table(table).columns

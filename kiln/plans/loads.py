@@ -15,7 +15,7 @@ from kiln.operators.roster import parse_roster_lines
 from kiln.operators.warehouse import create_database, create_partitioned_table, load_partitions
 from kiln.plans.logs import LOG_EVENTS_SQL, messages
 from kiln.plans.warehouse import ROSTER_PARSED_SQL
-from kiln.runtime import run_dir, unique_name
+from kiln.runtime import cut_lineage, run_dir, unique_name
 from kiln.sources.tables import read_table
 
 LOG_TABLE = "value STRING, log_partition INT, log_offset BIGINT, event_time TIMESTAMP, user_id BIGINT, action STRING, load_day DATE, event_day DATE"
@@ -38,8 +38,8 @@ def load_log_day(raw: DataFrame, day: dt.date, table: str, invalid_table: str) -
     arrived = raw.where((F.col("arrival") >= F.lit(start)) & (F.col("arrival") < F.lit(start + dt.timedelta(days=1))))
     load_day = F.lit(day).alias("load_day")
     lines = lg.valid_events(lg.first_deliveries(arrived), extra=("value",)).withColumnRenamed("day", "event_day")
-    append_missing(lines.select("*", load_day), table, ["value"], "event_day")
-    append_missing(lg.malformed_messages(arrived).select("*", load_day), invalid_table, ["log_partition", "log_offset"], "load_day")
+    append_missing(cut_lineage(lines.select("*", load_day)), table, ["value"], "event_day")
+    append_missing(lg.malformed_messages(arrived).select("*", load_day), invalid_table, ["log_partition", "log_offset"], "load_day", day)
 
 
 def load_report(loaded: DataFrame) -> DataFrame:
