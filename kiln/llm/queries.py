@@ -42,12 +42,14 @@ def learned_from() -> str:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages may be crawled: host, path, the site rule that fits and the verdict of each."""
-    return filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    judged = filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    first = ["page_id", "host", "path", "rule", "verdict"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
-    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
