@@ -110,7 +110,7 @@ def test_lowercase_matches_unicode_full_mapping(spark, odd):
     want = {f"row_{int(r.arrival.timestamp() * 1000)}_{r.msg_offset}": r.value.lower() for r in messages.collect()}
     got = {r.row_key: r.value for r in df.collect()}
     assert got == want
-    # Made-up console input: the two greetings of the course, and Greek, Turkish and German capitals.
+    # Made-up console input: two English greetings, and Greek, Turkish and German capitals.
     sample = spark.createDataFrame([(0, None, "HELLO WORLD!"), (1, None, "Hello World!"), (2, None, "ΟΔΟΣ"), (3, None, "İẞ")],
                                    "msg_offset long, arrival timestamp, value string")
     out = [r.value for r in jobs.lowercase_cells(sample.withColumn("arrival", F.current_timestamp())).collect()]
