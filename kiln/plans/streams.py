@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.logs import epoch_ms_to_time
 from kiln.operators import logs as lg
+from kiln.operators.carts import due_reminders, half_hours
 from kiln.operators.joins import broadcast_if_small
 from kiln.operators.sessions import sessionize
 from kiln.operators.visitors import hourly_summaries, trailing_visitors
@@ -380,6 +381,22 @@ def user_quiet_alerts_timers(spark: SparkSession, data_folder: str, root: str |
     return _append(alerts, root or run_dir(spark, "user_quiet_alerts_timers"))
 
 
+def abandoned_cart_alerts(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
+    """Reminders of carts that no purchase followed within 30 minutes, kept current as the log streams in.
+
+    ``current_cart_reminders`` gives them at any time while the stream runs.  No event
+    is too late: a purchase that arrives days later still withdraws its reminder.
+    """
+    root = root or run_dir(spark, "abandoned_cart_alerts")
+    finish(changelog(half_hours(_event_stream(spark, data_folder)), f"{root}/changelog", f"{root}/checkpoint"))
+    return current_cart_reminders(spark, root)
+
+
+def current_cart_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """The reminders due by now of a run of ``abandoned_cart_alerts`` in the folder ``root``, which may still go on."""
+    return due_reminders(read_latest(spark, f"{root}/changelog", ["user_id", "half_hour"]))
+
+
 STREAM_WORD_COUNT_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT lower(unnest(regexp_extract_all(line, '[A-Za-z0-9]+'))) AS word FROM corpus_lines) GROUP BY word
@@ -517,3 +534,20 @@ SELECT qualifier, count(*) AS cells, make_timestamp(min(CAST(value AS BIGINT)) *
        make_timestamp(max(CAST(value AS BIGINT)) * 1000) AS last_event
 FROM ({CLICKSTREAM_JOB_SQL}) GROUP BY qualifier
 """
+
+ABANDONED_CART_SQL = LOG_EVENTS_SQL + """
+, carts AS (SELECT DISTINCT user_id, event_ms AS at FROM ev WHERE action = 'Shopping_Car')
+, stops AS (SELECT user_id, event_ms, action FROM ev WHERE action IN ('Buy', 'Shopping_Car'))
+, due AS (
+  SELECT c.user_id, c.at FROM carts c ANTI JOIN stops s ON s.user_id = c.user_id AND s.event_ms <= c.at + 1800000
+    AND (s.event_ms > c.at OR (s.event_ms = c.at AND s.action = 'Buy'))
+  WHERE c.at + 1800000 <= (SELECT max(event_ms) FROM ev)
+), bought AS (
+  SELECT d.user_id, d.at, max(s.event_ms) AS before
+  FROM due d LEFT JOIN stops s ON s.user_id = d.user_id AND s.action = 'Buy' AND s.event_ms < d.at GROUP BY ALL
+)
+SELECT b.user_id, make_timestamp(b.at * 1000) AS cart_time, make_timestamp((b.at + 1800000) * 1000) AS remind_time, count(*) AS carts
+FROM bought b JOIN stops s ON s.user_id = b.user_id AND s.action = 'Shopping_Car' AND s.event_ms <= b.at
+  AND (b.before IS NULL OR s.event_ms > b.before)
+GROUP BY b.user_id, b.at
+"""

@@ -26,6 +26,7 @@ from tests.duckdb_compare import assert_matches_sql
     (streams.cell_store_compact_job, streams.CELL_STORE_COMPACT_SQL),
     (cell_plans.cells_table_lifecycle, cell_plans.CELLS_TABLE_LIFECYCLE_SQL),
     (logs.cart_reminder_job, logs.CART_REMINDER_SQL),
+    (streams.abandoned_cart_alerts, streams.ABANDONED_CART_SQL),
 ])
 def test_jobs_match_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
@@ -56,6 +57,23 @@ def test_caller_state_goes_on_after_a_restart(spark, scratch):
     assert arrive([(big, 3, "ccc"), (2, 2, "x")]) == {big: ("ccc", 3), 2: ("x", 1)}
 
 
+def test_reminders_come_and_go_while_the_log_streams_in(spark, scratch):
+    """Each step adds made-up log lines and starts the stream again in the same folder."""
+    minute, start = 60_000, 1_750_000_000_000
+
+    def arrive(offset, *events):
+        rows = [(0, offset + i, dt.datetime(2025, 6, 15), "\t".join(["1.1.1.1", "", "", str(start + m * minute), str(user), "a.example", action])) for i, (m, user, action) in enumerate(events)]
+        spark.createDataFrame(rows, "log_partition int, log_offset long, arrival timestamp, value string").write.mode("append").parquet(f"{scratch}/log_records.parquet")
+        streams.abandoned_cart_alerts(spark, scratch, f"{scratch}/run")
+        found = streams.current_cart_reminders(spark, f"{scratch}/run").select("user_id", F.unix_millis("cart_time"), F.unix_millis("remind_time"), "carts")
+        return {(u, (c - start) // minute, (r - start) // minute, n) for u, c, r, n in map(tuple, found.collect())}
+
+    assert arrive(0, (0, 1, "Shopping_Car"), (10, 1, "Shopping_Car"), (0, 2, "Shopping_Car"), (30, 2, "Buy"), (39, 3, "View")) == set()
+    assert arrive(10, (40, 3, "View")) == {(1, 10, 40, 2)}  # a timer set before the restart
+    assert arrive(20, (5, 1, "Buy"), (90, 1, "Shopping_Car"), (200, 3, "View")) == {(1, 10, 40, 1), (1, 90, 120, 2)}
+    assert arrive(30, (40, 1, "Buy")) == {(1, 90, 120, 1)}  # late, and just in time
+
+
 def test_visitors_of_any_span_from_summaries(spark, small):
     hour = dt.datetime(2025, 6, 1)
     rows = [(u, hour + dt.timedelta(hours=h, minutes=u % 60)) for h, users in enumerate([range(3000), range(2000, 4000), [], range(100)]) for u in users]
