@@ -12,7 +12,6 @@ runs whose least name occurs again are compared.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -26,8 +25,6 @@ from kiln.llm.shingles import batches_by_size, code_points, filled_spans, hash_w
 #: Words that a repeated passage has at least.
 MIN_WORDS = 25
 
-_WORD = re.compile(r"\S+")
-
 
 def _over_runs(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
     """``join`` over the ``size`` values from each place on, by doubling; the last two parts may overlap."""
@@ -45,8 +42,12 @@ def _name(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
+def _other_name(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix((first ^ np.uint64(0xD6E8FEB86659FD93)) + second * np.uint64(0xC2B2AE3D27D4EB4F))
+
+
 def _runs(texts: list[str | None], size: int) -> tuple[np.ndarray, ...]:
-    """Of all runs of ``size`` words: text, first word, name and least short name; and text and name of the short runs that are least in some run."""
+    """Of all runs of ``size`` words: text, first word, both names and least short name; and text and name of the short runs that are least in some run."""
     filled = [t or "" for t in texts]
     points = code_points("\n".join(filled))
     starts, ends = filled_spans(points)
@@ -60,7 +61,7 @@ def _runs(texts: list[str | None], size: int) -> tuple[np.ndarray, ...]:
     edge = np.zeros(across - 1, np.uint64)
     chosen = np.flatnonzero(_over_runs(np.concatenate((edge, np.where(whole, least, np.uint64(0)), edge)), across, np.maximum)[: len(parts)] == parts) if len(names) else np.zeros(0, np.int64)
     at = np.flatnonzero(whole)
-    return of[at], at - np.searchsorted(of, of[at]), names[at], least[at], of[chosen], parts[chosen]
+    return of[at], at - np.searchsorted(of, of[at]), names[at], _over_runs(words, size, _other_name)[at], least[at], of[chosen], parts[chosen]
 
 
 def repeated_runs(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -83,24 +84,25 @@ def repeated_runs(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         texts, found = batch["text"].to_pylist(), []
         shared = batch["names"]
         for low, high in batches_by_size(texts):
-            of, start, names, least, *_ = _runs(texts[low:high], min_words)
+            of, start, names, others, least, *_ = _runs(texts[low:high], min_words)
             bounds = np.searchsorted(of, np.arange(high - low + 1))
             for i in range(high - low):
                 some = slice(bounds[i], bounds[i + 1])
                 again = np.flatnonzero(np.isin(least[some].view(np.int64), shared[low + i].values.to_numpy())) + bounds[i]
-                found.append((np.full(len(again), low + i), start[again], names[again]))
-        of, start, names = (np.concatenate(x) for x in zip(*found))
+                found.append((np.full(len(again), low + i), start[again], names[again], others[again]))
+        of, start, names, others = (np.concatenate(x) for x in zip(*found))
         taken = pa.array(of)
-        return {"row_key": batch["row_key"].take(taken), "doc_id": batch["_row"].field("doc_id").take(taken), "start": start, "name": names.view(np.int64)}
+        return {"row_key": batch["row_key"].take(taken), "doc_id": batch["_row"].field("doc_id").take(taken), "start": start, "name": names.view(np.int64), "other_name": others.view(np.int64)}
 
     id_type = rows.schema["_row"].dataType["doc_id"].dataType.simpleString()
     chosen = map_columns(rows.select("row", "text"), choose, "row long, name long")
     beside = Window.partitionBy("name").orderBy("row")
     again = chosen.withColumn("_other", F.coalesce(F.lag("row").over(beside), F.lead("row").over(beside))).where("_other IS NOT NULL")
     shared = again.groupBy("row").agg(F.collect_set("name").alias("names"))  # of one text
-    runs = map_columns(rows.join(shared, "row").drop("row"), compare, f"row_key binary, doc_id {id_type}, start int, name long")
+    runs = map_columns(rows.join(shared, "row").drop("row"), compare, f"row_key binary, doc_id {id_type}, start int, name long, other_name long")
+    # Two names of 64 bits: with one, some different runs of a very large corpus would share it by chance.
     # Rows that repeat in both id and text have equal places, so none is later than the other.
-    place = F.rank().over(Window.partitionBy("name").orderBy(F.col("doc_id").asc_nulls_last(), "row_key", "start"))
+    place = F.rank().over(Window.partitionBy("name", "other_name").orderBy(F.col("doc_id").asc_nulls_last(), "row_key", "start"))
     return runs.withColumn("_place", place).where("_place > 1").select("row_key", "start")
 
 
@@ -108,16 +110,16 @@ def _without(text: str, gone: np.ndarray) -> tuple[str, int]:
     """``text`` without the words marked in ``gone``, and the number of lines that lose any; lines left without words go."""
     lines, changed, at = [], 0, 0
     for line in text.split("\n"):
-        words = list(_WORD.finditer(line))
-        lost = gone[at : at + len(words)]
-        at += len(words)
+        starts, ends = filled_spans(code_points(line))
+        lost = gone[at : at + len(starts)]
+        at += len(starts)
         if not lost.any():
             lines.append(line)
             continue
         changed += 1
         if not lost.all():
             edges = np.flatnonzero(np.diff(np.concatenate(([True], lost, [True])).astype(np.int8)))
-            lines.append(" ".join(line[words[a].start() : words[b - 1].end()] for a, b in zip(edges[::2], edges[1::2])))
+            lines.append(" ".join(line[starts[a] : ends[b - 1]] for a, b in zip(edges[::2], edges[1::2])))
     return "\n".join(lines), changed
 
 
@@ -127,7 +129,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     A passage counts from ``min_words`` words on, wherever in a line it begins or
     ends and however many lines it spans; its earliest copy stays, by doc_id (null
     last), and a text that is a later copy as a whole becomes empty.  White space
-    does not count.  Other texts, null and empty ones included, stay as they are.
+    does not count; in scripts without spaces, such as Chinese, every character is a word.  Other texts, null and empty ones included, stay as they are.
     Rows that repeat in both id and text are treated as one row, and all get its
     result.
     """

@@ -64,11 +64,23 @@ def word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+@cache
+def _unspaced() -> np.ndarray:
+    """For every code point, whether it belongs to a script written without spaces between words."""
+    # Thai and Lao; Burmese; Khmer; Chinese and Japanese with their punctuation and wide forms; further Chinese planes.
+    blocks = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3001, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF01, 0xFF9F), (0x20000, 0x3FFFF)]
+    out = np.zeros(sys.maxunicode + 1, bool)
+    for low, high in blocks:
+        out[low : high + 1] = True
+    return out
+
+
 def filled_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of characters that are not white space."""
+    """Start and end of every run of characters that are not white space; in scripts without spaces, of every character."""
     filled = np.concatenate(([False], ~_blank()[points], [False]))
-    edges = np.flatnonzero(filled[1:] != filled[:-1])
-    return edges[::2], edges[1::2]
+    alone = np.concatenate(([False], _unspaced()[points], [False]))
+    edges = (filled[1:] != filled[:-1]) | alone[1:] | alone[:-1]
+    return np.flatnonzero(edges & filled[1:]), np.flatnonzero(edges & filled[:-1])
 
 
 def token_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

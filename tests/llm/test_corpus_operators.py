@@ -217,6 +217,17 @@ def test_repeated_passages_within_lines(spark):
     assert all((r.n_removed > 0) == (w != row) for r, w, row in zip(got, want, rows))
 
 
+def test_repeated_passages_without_spaces(spark):
+    """Texts of random Chinese characters, made up for the test."""
+    draw = np.random.default_rng(4)
+    fresh = lambda n: "".join(map(chr, draw.integers(0x4E00, 0x9FA5, n)))
+    long, short = fresh(500) + "。", fresh(24)
+    own = [fresh(30) for _ in range(6)]
+    rows = [(0, own[0] + long), (1, own[1] + long + own[2]), (2, f"abc {long}\n{own[3]}"), (3, own[4] + short), (4, own[5] + short)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {1: f"{own[1]} {own[2]}", 2: f"abc\n{own[3]}"}
+
+
 def test_source_mix(docs, spark):
     assert mix_sources(docs.limit(0)).count() == 0
     rows = [(i, "word " * (i % 40), f"s{i % 7}" if i % 50 else None) for i in range(3000)]
