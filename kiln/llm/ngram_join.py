@@ -2,7 +2,10 @@
 
 Texts that agree in all values of some band are candidates.  All bands have one
 length, the longest at which two texts at the wanted similarity agree in some band
-with the target probability.
+with the target probability.  Texts that are only somewhat alike agree in a band by
+chance now and then.  So candidates are first compared by one byte of each MinHash
+value, and only those that may be near copies are joined into groups, whose texts are
+then compared in full.
 """
 
 from __future__ import annotations
@@ -32,20 +35,34 @@ def prefix_length(similarity: float, trees: int, longest: int, target: float) ->
     return length
 
 
-def forest_prefixes(hashes: np.ndarray, bounds: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """For each text, a 64-bit key of its signature's prefix in each trie; texts must have shingles."""
+def forest_prefixes(hashes: np.ndarray, bounds: np.ndarray, trees: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, a 64-bit key of its signature's prefix in each trie, and a byte of each value; texts must have shingles."""
     draw = np.random.default_rng(20_231)
     factors = draw.integers(0, 1 << 31, (trees, length), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = draw.integers(0, 1 << 32, (trees, length), dtype=np.uint32)
     small = (hashes >> np.uint64(32)).astype(np.uint32)
     keys = np.zeros((len(bounds) - 1, trees), np.uint64)
+    marks = np.zeros((len(bounds) - 1, trees, length), np.uint8)
     for t in range(trees):
         key = np.full(len(bounds) - 1, t, np.uint64)
         for k in range(length):
             least = np.minimum.reduceat(small * factors[t, k] + shifts[t, k], bounds[:-1])
             key = mix(key + least + np.uint64(1))
+            marks[:, t, k] = least & np.uint32(255)
         keys[:, t] = key
-    return keys
+    return keys, marks.reshape(len(marks), -1)
+
+
+def may_be_similar(marks: list[bytes], similarity: float, rows: int = 64) -> np.ndarray:
+    """The boolean matrix of texts whose signatures agree about as often as ``similarity`` asks.
+
+    The share of equal values estimates the similarity; pairs up to five standard
+    deviations below it count, so that less than one near copy in 100,000 is missed.
+    """
+    values = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
+    n = values.shape[1]
+    least = n * (similarity - 5 * (similarity * (1 - similarity) / n) ** 0.5)
+    return np.concatenate([(values[i : i + rows, None] == values[None]).sum(2, dtype=np.uint16) >= least for i in range(0, len(values), rows)])
 
 
 def near_duplicates(
@@ -66,28 +83,34 @@ def near_duplicates(
     def sketch(batch: pa.RecordBatch) -> dict:
         texts = batch["text"].to_pylist()
         keys: list = []
+        marks: list = []
         for start, end in batches_by_size(texts):
             hashes, bounds = shingle_texts(texts[start:end], words)
             some = np.flatnonzero(np.diff(bounds))
-            made: list = [None] * (end - start)
+            made: list = [(None, None)] * (end - start)
             if len(some):
-                for i, row in zip(some, forest_prefixes(hashes, np.append(bounds[some], bounds[-1]), trees, length).view(np.int64)):
-                    made[i] = row
-            keys += made
-        return {"row_key": batch["row_key"], "doc_id": batch["doc_id"], "text_key": batch["text_key"], "prefixes": keys}
+                prefixes, values = forest_prefixes(hashes, np.append(bounds[some], bounds[-1]), trees, length)
+                for i, row, value in zip(some, prefixes.view(np.int64), values):
+                    made[i] = row, value.tobytes()
+            keys += [m[0] for m in made]
+            marks += [m[1] for m in made]
+        return {"row_key": batch["row_key"], "doc_id": batch["doc_id"], "text_key": batch["text_key"], "prefixes": keys, "marks": marks}
 
     keyed = docs.select(row_key().alias("row_key"), "doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"), "text")
-    rows = cut_lineage(map_columns(keyed, sketch, f"row_key binary, doc_id {id_type}, text_key binary, prefixes array<long>"))
+    rows = cut_lineage(map_columns(keyed, sketch, f"row_key binary, doc_id {id_type}, text_key binary, prefixes array<long>, marks binary"))
     texts = cut_lineage(
         rows.where("prefixes IS NOT NULL").groupBy("text_key")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("prefixes").alias("prefixes"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("prefixes").alias("prefixes"), F.first("marks").alias("marks"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    # Texts that share a prefix are joined to the first of them, never to each other.
     leaves = texts.select("node", F.explode("prefixes").alias("prefix"))
-    shared = leaves.groupBy("prefix").agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("_last > b")
-    groups = connected_components(leaves.join(shared, "prefix").select(F.col("node").alias("a"), "b"))
+    shared = leaves.groupBy("prefix").agg(F.min("node").alias("_first"), F.max("node").alias("_last"), F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("node")).alias("_all"))
+    # Near copies share many prefixes; the same texts are compared under one of them.
+    shared = shared.where("_n > 1").groupBy("_first", "_last", "_n", "_all").agg(F.min("prefix").alias("prefix"))
+    candidates = leaves.join(shared.select("prefix"), "prefix").join(texts.select("node", "copies", "marks"), "node")
+    alike = compare_within_groups(candidates.withColumnRenamed("prefix", "group"), "marks", lambda some: may_be_similar(some, similarity))
+    groups = connected_components(alike.select(F.col("node").alias("a"), F.col("parent").alias("b")))
 
     wanted = groups.join(texts.select("node", "copies", "row_key"), "node")
     members = keyed.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["node"])
@@ -99,14 +122,14 @@ def near_duplicates(
     found = cut_lineage(compare_within_groups(members, "text", similar))
     classes = connected_components(found.select(F.col("node").alias("a"), F.col("parent").alias("b")))
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = texts.drop("prefixes", "row_key").join(classes, "node", "left").join(links, "node", "left")
+    linked = texts.drop("prefixes", "marks", "row_key").join(classes, "node", "left").join(links, "node", "left")
     linked = linked.withColumn("root", F.coalesce("root", "node"))
     least = linked.groupBy("root").agg(F.min("least_id").alias("class_id"), F.min_by("node", F.struct(F.col("least_id").isNull(), "least_id", "node")).alias("_first"))
     by_text = linked.join(least, "root").select(
         "text_key", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         (F.col("node") == F.col("_first")).alias("_first"), "least_id",
     )
-    return rows.drop("prefixes").join(by_text, "text_key", "left").select(
+    return rows.drop("prefixes", "marks").join(by_text, "text_key", "left").select(
         "row_key", "doc_id",
         F.when(F.col("n_links").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

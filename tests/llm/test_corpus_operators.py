@@ -18,9 +18,10 @@ from kiln.llm.html_text import extract_text, main_text
 from kiln.llm.languages import identify_languages, learn_languages, viterbi
 from kiln.llm.line_dedup import remove_repeated_lines
 from kiln.llm.mixing import mix_sources, mixed_documents
-from kiln.llm.ngram_join import near_duplicates
+from kiln.llm.ngram_join import forest_prefixes, jaccard_at_least, may_be_similar, near_duplicates
 from kiln.llm.packing import pack_documents, packed_sequences, plan_packing
 from kiln.llm.quality import resample
+from kiln.llm.shingles import shingle_texts
 from kiln.llm.url_filters import filter_urls, host_word_rule, site_rule
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, kept string"
@@ -179,6 +180,23 @@ def test_unlabelled_documents_stay(spark):
     assert got.columns == table.columns and sorted(r.doc_id for r in got.collect()) == [0, 1, 5, 6]
 
 
+def test_texts_of_one_template_are_told_apart_before_they_are_compared():
+    """Made-up texts that share half of their words meet in many tries, but their signatures part them."""
+    draw = np.random.default_rng(6)
+    template = " ".join(draw.choice(WORDS, 150))
+    some = [template + " " + " ".join(draw.choice(WORDS, 60)) for _ in range(150)]
+    some += [t + " end" for t in some[:50]]
+    hashes, bounds = shingle_texts(some, 5)
+    keys, marks = forest_prefixes(hashes, bounds, 32, 7)
+    meet = (keys[:, None] == keys[None]).any(2)
+    maybe = may_be_similar([m.tobytes() for m in marks], 0.8)
+    similar = jaccard_at_least(hashes, bounds, 0.8)
+    for pairs in (meet, maybe, similar):
+        np.fill_diagonal(pairs, False)
+    assert (maybe | ~similar).all() and similar.sum() == 100
+    assert (maybe & meet).sum() < 110 < 3000 < meet.sum()
+
+
 def test_repeated_lines(spark):
     part = [" ".join(WORDS[i : i + 9]) for i in range(0, 60, 10)]
     rows = [
