@@ -50,6 +50,22 @@ def inverted_index(lines: DataFrame, path: str, column: str) -> DataFrame:
     )
 
 
+def keywords(lines: DataFrame, path: str, column: str, most: int = 10) -> DataFrame:
+    """The words that tell each file from the others: (path, rank, word, count, score), up to ``most`` per file.
+
+    A word's score is its count in the file times the logarithm of how many files
+    there are for each one that contains it, so a word of every file scores nothing.
+    Ties go by word.  Files without words count for nothing.
+    """
+    per_file = word_count(tokenize_words(lines, column, keep=(path,)), by=(path,))
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    total = F.broadcast(per_file.agg(F.countDistinct(path).alias("_total")))  # one row
+    score = F.round(F.col("count") * F.log(F.col("_total") / F.col("_files")), 6)
+    scored = per_file.join(spread, "word").join(total).withColumn("score", score).where("score > 0")
+    place = F.row_number().over(Window.partitionBy(path).orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= most).select(path, "rank", "word", "count", "score")
+
+
 def line_byte_offsets(
     lines: DataFrame, path: str = "path", line_no: str = "line_no", line: str = "line", block_lines: int = 65536
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators.words import (
     inverted_index as build_inverted_index,
+    keywords,
     line_byte_offsets as compute_line_byte_offsets,
     ranked_counts,
     tokenize_words,
@@ -143,3 +144,20 @@ SELECT path, line_no,
        octet_length(encode(line))::BIGINT AS line_bytes
 FROM corpus_lines
 """
+
+
+def file_keywords_job(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The ten words of each text file that are frequent in it and rare in the other files."""
+    return keywords(read_table(spark, data_folder, "corpus_lines").select("path", "line"), "path", "line")
+
+
+FILE_KEYWORDS_SQL = """
+WITH words AS (SELECT path, lower(unnest(regexp_extract_all(line, '[A-Za-z0-9]+'))) AS word FROM corpus_lines),
+counts AS (SELECT path, word, count(*) AS count FROM words GROUP BY ALL),
+scored AS (
+  SELECT path, word, count, round(count * ln((SELECT count(DISTINCT path) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

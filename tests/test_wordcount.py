@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators.words import line_byte_offsets, tokenize_words, with_letter_shard, word_count
+from kiln.operators.words import keywords, line_byte_offsets, tokenize_words, with_letter_shard, word_count
 from kiln.plans import wordcount as wc
 from tests.duckdb_compare import assert_matches_sql
 
@@ -80,3 +80,16 @@ def test_counts_sum_to_tokens_and_ignore_partitioning(spark, odd):
     assert counts.agg(F.sum("count")).first()[0] == tokens
     shuffled = word_count(tokenize_words(lines.repartition(7), "line"))
     assert counts.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(counts).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_file_keywords_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(wc.file_keywords_job(spark, folder), wc.FILE_KEYWORDS_SQL, folder)
+
+
+def test_file_keywords_by_hand(spark):
+    lines = [("a", "The cat, the Cat"), ("a", "dog"), ("b", "the dog"), ("b", None), ("c", "the"), ("d", "...")]
+    got = keywords(spark.createDataFrame(lines, "path string, line string"), "path", "line").orderBy("path", "rank").collect()
+    # Three files have words: ln(3/1) = 1.098612 and ln(3/2) = 0.405465.
+    assert [tuple(r) for r in got] == [("a", 1, "cat", 2, 2.197225), ("a", 2, "dog", 1, 0.405465), ("b", 1, "dog", 1, 0.405465)]
