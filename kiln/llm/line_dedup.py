@@ -42,12 +42,8 @@ def _name(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def _other_name(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix((first ^ np.uint64(0xD6E8FEB86659FD93)) + second * np.uint64(0xC2B2AE3D27D4EB4F))
-
-
 def _runs(texts: list[str | None], size: int) -> tuple[np.ndarray, ...]:
-    """Of all runs of ``size`` words: text, first word, both names and least short name; and text and name of the short runs that are least in some run."""
+    """Of all runs of ``size`` words: text, first word, name and least short name; and text and name of the short runs that are least in some run."""
     filled = [t or "" for t in texts]
     points = code_points("\n".join(filled))
     starts, ends = filled_spans(points)
@@ -61,7 +57,7 @@ def _runs(texts: list[str | None], size: int) -> tuple[np.ndarray, ...]:
     edge = np.zeros(across - 1, np.uint64)
     chosen = np.flatnonzero(_over_runs(np.concatenate((edge, np.where(whole, least, np.uint64(0)), edge)), across, np.maximum)[: len(parts)] == parts) if len(names) else np.zeros(0, np.int64)
     at = np.flatnonzero(whole)
-    return of[at], at - np.searchsorted(of, of[at]), names[at], _over_runs(words, size, _other_name)[at], least[at], of[chosen], parts[chosen]
+    return of[at], at - np.searchsorted(of, of[at]), names[at], least[at], of[chosen], parts[chosen]
 
 
 def repeated_runs(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -84,25 +80,35 @@ def repeated_runs(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         texts, found = batch["text"].to_pylist(), []
         shared = batch["names"]
         for low, high in batches_by_size(texts):
-            of, start, names, others, least, *_ = _runs(texts[low:high], min_words)
+            of, start, names, least, *_ = _runs(texts[low:high], min_words)
             bounds = np.searchsorted(of, np.arange(high - low + 1))
             for i in range(high - low):
                 some = slice(bounds[i], bounds[i + 1])
                 again = np.flatnonzero(np.isin(least[some].view(np.int64), shared[low + i].values.to_numpy())) + bounds[i]
-                found.append((np.full(len(again), low + i), start[again], names[again], others[again]))
-        of, start, names, others = (np.concatenate(x) for x in zip(*found))
-        taken = pa.array(of)
-        return {"row_key": batch["row_key"].take(taken), "doc_id": batch["_row"].field("doc_id").take(taken), "start": start, "name": names.view(np.int64), "other_name": others.view(np.int64)}
+                found.append((np.full(len(again), low + i), start[again], least[again], names[again]))
+        of, start, least, names = (np.concatenate(x) for x in zip(*found))
+        # Neighbours with the same short name go together: one row for all of them.
+        new = np.ones(len(of), bool)
+        new[1:] = (of[1:] != of[:-1]) | (start[1:] != start[:-1] + 1) | (least[1:] != least[:-1])
+        first = np.flatnonzero(new)
+        taken = pa.array(of[first])
+        return {
+            "row_key": batch["row_key"].take(taken), "doc_id": batch["_row"].field("doc_id").take(taken), "first": start[first], "short_name": least[first].view(np.int64),
+            "names": pa.ListArray.from_arrays(pa.array(np.append(first, len(of)), pa.int32()), pa.array(names.view(np.int64))),
+        }
 
     id_type = rows.schema["_row"].dataType["doc_id"].dataType.simpleString()
     chosen = map_columns(rows.select("row", "text"), choose, "row long, name long")
     beside = Window.partitionBy("name").orderBy("row")
     again = chosen.withColumn("_other", F.coalesce(F.lag("row").over(beside), F.lead("row").over(beside))).where("_other IS NOT NULL")
     shared = again.groupBy("row").agg(F.collect_set("name").alias("names"))  # of one text
-    runs = map_columns(rows.join(shared, "row").drop("row"), compare, f"row_key binary, doc_id {id_type}, start int, name long, other_name long")
-    # Two names of 64 bits: with one, some different runs of a very large corpus would share it by chance.
+    together = map_columns(rows.join(shared, "row").drop("row"), compare, f"row_key binary, doc_id {id_type}, first int, short_name long, names array<long>")
+    # Dealt out before they are taken apart, which moves far less.  Equal runs agree in both names; one name of 64 bits
+    # alone would be shared by chance in a very large corpus.
+    runs = together.repartition("short_name").select("row_key", "doc_id", "short_name", "first", F.posexplode("names").alias("_at", "name"))
+    runs = runs.select("row_key", "doc_id", "short_name", "name", (F.col("first") + F.col("_at")).alias("start"))
     # Rows that repeat in both id and text have equal places, so none is later than the other.
-    place = F.rank().over(Window.partitionBy("name", "other_name").orderBy(F.col("doc_id").asc_nulls_last(), "row_key", "start"))
+    place = F.rank().over(Window.partitionBy("short_name", "name").orderBy(F.col("doc_id").asc_nulls_last(), "row_key", "start"))
     return runs.withColumn("_place", place).where("_place > 1").select("row_key", "start")
 
 
