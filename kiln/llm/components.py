@@ -45,6 +45,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
 
 
+def join_within_groups(
+    members: DataFrame, payload: str, roots: Callable[[list, np.ndarray], np.ndarray], block: int = 512
+) -> DataFrame:
+    """Join up the linked members of each group; return links (a, b) that connect them, at most one a member and unit.
+
+    ``members`` has columns group, node and ``payload``, dealt as in
+    ``compare_within_groups``.  ``roots`` takes the payloads of many units, one unit
+    after the other, and the number of each one's unit.  It returns, for each, the
+    place of a member that links lead to, the same for all connected ones of a unit.
+    """
+    spread = deal_blocks(members, block)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for units, number in _whole_units(frames, ["group", "i", "j"]):
+            nodes = units["node"].to_numpy()
+            root = nodes[roots(units[payload].tolist(), number)]
+            yield pd.DataFrame({"a": nodes[root != nodes], "b": root[root != nodes]})
+
+    return spread.mapInPandas(run, "a long, b long")
+
+
+def deal_blocks(members: DataFrame, block: int) -> DataFrame:
+    """The members of groups of two or more, dealt into units of work (group, i, j) of at most about two blocks each."""
+    ship_package(members.sparkSession)
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return (
+        members.join(sizes, "group")
+        .withColumn("_blocks", F.ceil(F.col("_n") / F.lit(block)).cast("int"))
+        .withColumn("_own", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .withColumn("i", F.least("_own", "_other")).withColumn("j", F.greatest("_own", "_other"))
+        .drop("_n", "_blocks", "_other")
+        .repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
+    )
+
+
 def compare_within_groups(
     members: DataFrame, payload: str, similar: Callable[[list], np.ndarray], block: int = 512
 ) -> DataFrame:
@@ -58,17 +94,7 @@ def compare_within_groups(
     listed: each unit returns one row per linked node with its number of linked
     documents and one node that it is connected to.
     """
-    ship_package(members.sparkSession)
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / F.lit(block)).cast("int")
-    cut = (
-        members.join(sizes, "group")
-        .withColumn("_blocks", blocks)
-        .withColumn("_own", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .select("group", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "_own", "node", "copies", payload)
-    )
-    spread = cut.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
+    spread = deal_blocks(members, block)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for unit in _units(frames, ["group", "i", "j"]):
@@ -110,6 +136,21 @@ def _units(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataF
         yield pd.concat(rest)
 
 
+def _whole_units(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """The rows of sorted batches, cut only where the keys change, with the number of each row's run of equal keys."""
+    rest = None
+    for frame in frames:
+        rest = frame if rest is None else pd.concat([rest, frame])
+        values = rest[keys].to_numpy()
+        number = np.concatenate(([0], (values[1:] != values[:-1]).any(1).cumsum()))[: len(rest)]
+        whole = np.searchsorted(number, number[-1]) if len(rest) else 0
+        if whole:
+            yield rest.iloc[:whole], number[:whole]
+            rest = rest.iloc[whole:]
+    if rest is not None and len(rest):
+        yield rest, np.zeros(len(rest), np.int64)
+
+
 def _roots(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the first member of its component."""
     root = np.full(len(linked), -1)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.components import compare_within_groups, connected_components
+from kiln.llm.components import compare_within_groups, connected_components, join_within_groups
 from kiln.llm.frames import map_columns
 from kiln.llm.shingles import mix
 from kiln.runtime import cut_lineage
@@ -87,6 +87,41 @@ def lattice_cells(unit: np.ndarray, tables: int, cosine: float, scale: float, pr
     return cells.reshape(n, -1)
 
 
+def linked_roots(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, the first one that links of ``cosine`` or more lead to.
+
+    Vectors already reached are only compared with those not reached yet, so a
+    group of near copies costs about one comparison each.
+    """
+    root = np.empty(len(unit), np.int64)
+    left = np.arange(len(unit))
+    while len(left):
+        first, left = left[0], left[1:]
+        root[first] = first
+        front = [np.array([first])]
+        while front and len(left):
+            near = (unit[front.pop()] @ unit[left].T >= cosine).any(0)
+            reached, left = left[near], left[~near]
+            root[reached] = first
+            front += [reached[i : i + 256] for i in range(0, len(reached), 256)]
+    return root
+
+
+def roots_in_cells(unit: np.ndarray, cell: np.ndarray, cosine: float) -> np.ndarray:
+    """``linked_roots`` within each run of equal ``cell`` numbers, as places in ``unit``."""
+    starts = np.flatnonzero(np.diff(cell, prepend=-1))
+    ends = np.append(starts[1:], len(cell))
+    first = np.repeat(starts, ends - starts)
+    near = np.einsum("ij,ij->i", unit, unit[first]) >= cosine
+    near[starts] = True
+    root = np.where(near, first, np.arange(len(unit)))
+    # Most cells hold two vectors or one group of near copies, which the comparison with the first one settles.
+    for start, end in zip(starts, ends):
+        if end - start > 2 and not near[start:end].all():
+            root[start:end] = start + linked_roots(unit[start:end], cosine)
+    return root
+
+
 def near_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TABLES, scale: float = SCALE) -> DataFrame:
     """Link the rows of ``vectors`` (vec_id, embedding) with cosine ``cosine`` or more.
 
@@ -115,10 +150,21 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TABLE
         return {"node": batch["node"], "cells": list(keys.view(np.int64))}
 
     placed = cut_lineage(map_columns(distinct.select("node", "embedding"), cells, "node long, cells array<long>"))
-    entries = placed.select("node", F.explode("cells").alias("cell"))
-    shared = entries.groupBy("cell").agg(F.min("node").alias("b"), F.max("node").alias("_last")).where("_last > b")
-    groups = connected_components(entries.join(shared, "cell").select(F.col("node").alias("a"), "b"))
-    members = groups.join(distinct, "node").select(F.col("root").alias("group"), "node", "copies", "embedding")
+    entries = placed.select("node", F.explode("cells").alias("group"))
+    shared = entries.groupBy("group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("group")
+    # Unrelated vectors share cells by chance, the more the larger the table: only true links may join cells up.
+    together = cut_lineage(entries.join(shared, "group")).join(distinct.select("node", "embedding"), "node")
+
+    def roots(some: list, cell: np.ndarray) -> np.ndarray:
+        root = np.arange(len(some))
+        sizes = np.array([len(v) for v in some])
+        for size in np.unique(sizes):
+            same = np.flatnonzero(sizes == size)
+            root[same] = same[roots_in_cells(_unit([some[i] for i in same]), cell[same], cosine)]
+        return root
+
+    classes = cut_lineage(connected_components(join_within_groups(together, "embedding", roots, block=2048)))
+    members = classes.join(distinct, "node").select(F.col("root").alias("group"), "node", "copies", "embedding")
 
     def similar(some: list) -> np.ndarray:
         sizes = np.array([len(v) for v in some])
@@ -129,8 +175,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TABLE
             linked[np.ix_(same, same)] = unit @ unit.T >= cosine
         return linked
 
-    found = cut_lineage(compare_within_groups(members, "embedding", similar, block=2048))
-    classes = connected_components(found.select(F.col("node").alias("a"), F.col("parent").alias("b")))
+    found = compare_within_groups(members, "embedding", similar, block=2048)
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = distinct.join(classes, "node", "left").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from kiln.llm import embedding_join
+from kiln.llm.components import compare_within_groups
 from kiln.llm.embedding_join import near_vectors
 from kiln.llm.exact_dedup import exact_duplicates
 from kiln.llm.html_text import extract_text, main_text
@@ -153,6 +155,23 @@ def test_near_vectors(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_that_share_cells_by_chance_are_not_joined_up(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    base = draw.standard_normal((300, 16))
+    rows = np.concatenate((base, base[:2] + 0.01)).tolist()
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    compared = []
+
+    def count_members(members, *args, **options):
+        compared.append(members.count())
+        return compare_within_groups(members, *args, **options)
+
+    monkeypatch.setattr(embedding_join, "compare_within_groups", count_members)
+    got = near_vectors(table, scale=0.1).where("n_links > 0").orderBy("vec_id").collect()
+    assert [(r.vec_id, r.n_links, r.component_id) for r in got] == [(0, 1, 0), (1, 1, 1), (300, 1, 0), (301, 1, 1)]
+    assert compared == [4]
+
+
 def test_languages(spark):
     draw = np.random.default_rng(2)
     kinds = {"en": ["the", "thing", "with", "what", "ship"], "de": ["der", "schau", "nicht", "zwei", "auch"], "ru": ["что", "это", "как", "для", "был"]}
