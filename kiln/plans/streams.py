@@ -15,6 +15,8 @@ then ignored), which bounds state on an endless stream.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,6 +152,24 @@ def relay_in_batches(spark: SparkSession, landing: str, schema, root: str) -> Da
     return _append(source.select("log_partition", "log_offset", "value"), root)
 
 
+def relay_in_lanes(spark: SparkSession, landing: str, lanes: int, schema, root: str) -> DataFrame:
+    """``relay_in_batches`` for messages landed in ``lanes`` (see ``roll_into_files``), all forwarded side by side.
+
+    Each lane is a stream with a checkpoint and a target folder of its own, so the
+    cap on the messages of a trigger holds for each lane.
+    """
+    started = []
+    for lane in range(lanes):
+        # As a pattern, the folder of a lane without messages may be missing.
+        source = stream_folder(spark, f"{landing}/[l]ane={lane}", schema, max_files_per_trigger=1)
+        forwarded = source.select("log_partition", "log_offset", "value")
+        started.append(append_files(forwarded, f"{root}/lane-{lane}/out", f"{root}/lane-{lane}/checkpoint"))
+    for query in started:
+        finish(query)
+    outputs = [spark.read.schema(forwarded.schema).parquet(f"{root}/lane-{lane}/out") for lane in range(lanes)]
+    return reduce(DataFrame.unionByName, outputs)
+
+
 def log_fan_out(spark: SparkSession, data_folder: str, root: str | None = None) -> DataFrame:
     """Two consumers, each with its own checkpoint, both receive every message."""
     root = root or run_dir(spark, "log_fan_out")

@@ -49,15 +49,16 @@ def kafka_topic(
     )
 
 
-def roll_into_files(messages: DataFrame, path: str, records_per_file: int, order: list[str]) -> None:
+def roll_into_files(messages: DataFrame, path: str, records_per_file: int, order: list[str], lanes: int | None = None) -> None:
     """Land messages as files of at most ``records_per_file`` rows, in ``order``, like a collector rolling by count.
 
     Read back with ``maxFilesPerTrigger=1``, each trigger then takes at most
-    ``records_per_file`` messages.
+    ``records_per_file`` messages.  With ``lanes``, ranges of messages are dealt to
+    folders ``lane=0``, ``lane=1`` and so on, which can be read side by side.
     """
-    (
-        messages.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.option("maxRecordsPerFile", records_per_file)
-        .parquet(path)
-    )
+    ranges = messages.repartitionByRange(*order)
+    if lanes is None:
+        ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", records_per_file).parquet(path)
+    else:
+        dealt = ranges.withColumn("lane", F.spark_partition_id() % lanes).sortWithinPartitions("lane", *order)
+        dealt.write.option("maxRecordsPerFile", records_per_file).partitionBy("lane").parquet(path)

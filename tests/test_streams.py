@@ -69,6 +69,16 @@ def test_relay_caps_batches_and_resumes(spark, scratch):
     assert relayed.count() == 150 and relayed.select("log_offset").distinct().count() == 150
 
 
+def test_relay_lanes_run_side_by_side_and_resume(spark, scratch):
+    schema = made_up_messages(spark, 0, 1).schema
+    for name, first in (("a", 0), ("b", 100)):
+        roll_into_files(made_up_messages(spark, first, 100), f"{scratch}/in/{name}", 20, ["log_partition", "log_offset"], lanes=3)
+        relayed = st.relay_in_lanes(spark, f"{scratch}/in/*", 3, schema, f"{scratch}/relay")
+        assert sorted(r.log_offset for r in relayed.collect()) == list(range(first + 100))
+    files = spark.read.parquet(f"{scratch}/in/*/*").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= 20
+
+
 def test_running_counts_resume_without_repeats(spark, scratch):
     schema = "line string"
     spark.createDataFrame([("a b",), ("b c c",)], schema).write.parquet(f"{scratch}/in/1")
