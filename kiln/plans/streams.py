@@ -312,7 +312,8 @@ def caller_stream_state(spark: SparkSession, data_folder: str, root: str | None
     """How often each user changed region, kept by a function over stored state as the log arrives."""
     known = broadcast_if_small(read_table(spark, data_folder, "province_areas").select("region").distinct())
     events = lg.valid_events(_log_stream(spark, data_folder), extra=("arrival",)).join(known, "region", "left_semi")
-    messages = events.select("user_id", "region", "event_ms", "arrival", "log_partition", "log_offset")
+    # As a number, the arrival needs no conversion between time zones for each user.
+    messages = events.select("user_id", "region", "event_ms", F.unix_micros("arrival").alias("arrival"), "log_partition", "log_offset")
     moves = update_state(messages, "user_id", ["arrival", "log_partition", "log_offset"], "region string, moves long, last_move_ms long", count_moves)
     latest = _aggregate(moves, root or run_dir(spark, "caller_stream_state"), ["user_id"])
     return latest.select("user_id", "region", "moves", epoch_ms_to_time(F.col("last_move_ms")).alias("last_move"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +17,11 @@ from kiln.runtime import ship_package
 Update = Callable[[tuple | None, Iterator[tuple]], tuple | None]
 
 
+@cache
+def namedtuple_of(names: tuple[str, ...]) -> type:
+    return namedtuple("Message", names, rename=True)
+
+
 def update_state(stream: DataFrame, key: str, order: list[str], state: str, update: Update) -> DataFrame:
     """Keep a state per ``key`` with the caller's ``update`` function: (key, columns of ``state``) whenever it changes.
 
@@ -29,10 +36,19 @@ def update_state(stream: DataFrame, key: str, order: list[str], state: str, upda
     fields = StructType.fromDDL(state)
     output = StructType([stream.schema[key], *fields])
 
+    names = stream.columns
+    places = [names.index(c) for c in order]
+
+    def in_order(row: tuple) -> list:
+        return [(1, 0) if row[i] is None or row[i] != row[i] else (0, row[i]) for i in places]
+
     def run(group: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(frames).sort_values(order, kind="stable")
+        # Most keys have a few rows per trigger, for which plain tuples sort far faster than data frames.
+        message = namedtuple_of(tuple(names))
+        rows = [row for frame in frames for row in zip(*(frame[c].tolist() for c in names))]
+        rows.sort(key=in_order)
         before = tuple(stored.get) if stored.exists else None
-        after = update(before, rows.itertuples(index=False))
+        after = update(before, map(message._make, rows))
         if after is not None and after != before:
             stored.update(after)
             yield pd.DataFrame([(*group, *after)], columns=output.names, dtype=object)

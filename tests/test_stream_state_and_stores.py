@@ -57,6 +57,17 @@ def test_caller_state_goes_on_after_a_restart(spark, scratch):
     assert arrive([(big, 3, "ccc"), (2, 2, "x")]) == {big: ("ccc", 3), 2: ("x", 1)}
 
 
+def test_state_function_gets_rows_in_order_with_nulls_last(spark, scratch):
+    schema = "k long, at timestamp, n long, word string"
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    rows = [(1, None, 1, "e"), (1, late, None, "d"), (1, late, 2, "c"), (1, early, 9, "b"), (1, early, 3, "a"), (2, None, None, None)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+    state = update_state(stream, "k", ["at", "n"], "words string", lambda stored, rows: ("".join(str(r.word) for r in rows),))
+    finish(changelog(state, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert {r.k: r.words for r in read_latest(spark, f"{scratch}/out", ["k"]).collect()} == {1: "abcde", 2: "None"}
+
+
 def test_reminders_come_and_go_while_the_log_streams_in(spark, scratch):
     """Each step adds made-up log lines and starts the stream again in the same folder."""
     minute, start = 60_000, 1_750_000_000_000
