@@ -111,6 +111,28 @@ def test_recommendations_by_hand(spark):
     assert found == [("ann", 1, "z", round(1 / 3**0.5 + 1 / 2**0.5, 6)), ("cid", 1, "y", round(2 / 6**0.5, 6))]
 
 
+@pytest.mark.parametrize("items, rated", [(12, 6), (300, 4)])
+def test_scores_are_summed_where_the_user_is(spark, monkeypatch, items, rated):
+    for name, size in [("TASK_USERS", 20), ("TASK_PAIRS", 50), ("CHUNK", 100)]:
+        monkeypatch.setattr(f"kiln.operators.recommend.{name}", size)
+    draw = np.random.default_rng(3)
+    stars = {(u, int(i)): int(draw.integers(2, 6)) for u in range(60) for i in draw.choice(items, rated, replace=False)}
+    likes = np.zeros((60, items))
+    for (u, i), star in stars.items():
+        likes[u, i] = star >= 4
+    both, n = likes.T @ likes, np.maximum(likes.sum(axis=0), 1)
+    np.fill_diagonal(both, 0)
+    scores = np.round(likes @ (both / np.sqrt(np.outer(n, n))), 6)
+    expected = {}
+    for u in range(60):
+        new = sorted((-scores[u, i], f"{i:03}") for i in range(items) if scores[u, i] > 0 and (u, i) not in stars)
+        expected |= {(f"u{u}", rank): (item, -score) for rank, (score, item) in enumerate(new[:5], 1)}
+    found = recommend(spark.createDataFrame([(f"u{u}", f"{i:03}", star) for (u, i), star in stars.items()], "user string, item string, rating int"))
+    assert {(r.user, r["rank"]): (r["item"], r.score) for r in found.collect()} == {k: (i, pytest.approx(s, abs=2e-6)) for k, (i, s) in expected.items()}
+    # Only each user's best items move, not a sum for every user and item.
+    assert "sum(similarity" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_many_favourites_are_paired_in_blocks(spark):
     liked = spark.range(40).select(F.lit("u").alias("user"), F.col("id").cast("string").alias("item"))
     pairs = similar_items(liked, block=8).collect()
