log_daily_load_job: lay the log down by arrival day once

Symptom: every daily run searched the whole log twice for its own messages, so the rows read grew with days times log size.
Evidence: over sf0.1 (0.2 million messages, 14 days) the job read 6,853,346 rows for 29 rows of result.
Fix: the log is written once to a table partitioned by arrival day, and each run opens its own day's partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1101 -> 1113 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 3.25 GB, longest task 4 -> 17 s, peak JVM execution memory of a task 201 -> 336 MB; at 6 GB of input CPU 4749 -> 3411 s, shuffle 31.80 -> 31.80 GB, spill 0.00 -> 0.00 GB, read 76.16 -> 19.87 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 235 -> 638 MB; with hot keys, at 1 GB of input CPU 1346 -> 774 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 3.25 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 336 MB.

@@ -34,6 +34,11 @@ def scan_partition(spark: SparkSession, table: str, column: str, value: str) ->
     return spark.table(table).where(F.col(column) == F.lit(value))
 
 
+def partition_values(spark: SparkSession, table: str) -> list[str]:
+    """The values of the one partition column of ``table`` in order, from the catalog: no file is opened."""
+    return sorted(r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+
+
 def write_bucketed(df: DataFrame, table: str, column: str, buckets: int, partition: str | None = None) -> None:
     """Save ``df`` as ``table`` hashed into ``buckets`` files on ``column`` (per partition, if any).
 

@@ -12,7 +12,7 @@ from kiln.operators import logs as lg
 from kiln.operators.incremental import append_missing
 from kiln.operators.ordering import running_total
 from kiln.operators.roster import parse_roster_lines
-from kiln.operators.warehouse import create_database, create_partitioned_table, load_partitions
+from kiln.operators.warehouse import create_database, create_partitioned_table, load_partitions, partition_values, scan_partition
 from kiln.plans.logs import LOG_EVENTS_SQL, messages
 from kiln.plans.warehouse import ROSTER_PARSED_SQL
 from kiln.runtime import cut_lineage, run_dir, unique_name
@@ -61,10 +61,13 @@ def log_daily_load_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load the log one arrival day after the other and report how each run changed each event day."""
     database = unique_name("log_loads")
     create_database(spark, database, f"{run_dir(spark, 'log_loads')}/db")
-    raw = messages(spark, data_folder)
-    days = raw.select(utc8_day(F.unix_millis("arrival")).alias("day")).distinct().orderBy("day").collect()  # one run each
-    for (day,) in days:
-        load_log_day(raw, day, f"{database}.log_lines", f"{database}.invalid_messages")
+    # Laid down by arrival day once, so that a run opens its own day's messages instead of searching the whole log.
+    arrived = f"{database}.arrived"
+    by_day = messages(spark, data_folder).withColumn("arrival_day", utc8_day(F.unix_millis("arrival")))
+    by_day.write.partitionBy("arrival_day").saveAsTable(arrived)
+    days = partition_values(spark, arrived)  # one run each
+    for day in days:
+        load_log_day(scan_partition(spark, arrived, "arrival_day", day), dt.date.fromisoformat(day), f"{database}.log_lines", f"{database}.invalid_messages")
     if not days:
         create_partitioned_table(spark, f"{database}.log_lines", LOG_TABLE, "event_day")
     return load_report(spark.table(f"{database}.log_lines"))

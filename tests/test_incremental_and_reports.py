@@ -58,6 +58,27 @@ def test_loading_a_day_again_adds_nothing(spark, scratch):
     assert report == {(1, 1): (2, 2, 2), (2, 1): (1, 3, 3), (2, 2): (1, 1, 1)}
 
 
+def test_each_run_is_given_its_own_days_messages(spark, scratch, monkeypatch):
+    late, next_day = dt.datetime(2025, 6, 1, 15, 59, 59), dt.datetime(2025, 6, 1, 16)  # 16:00 is midnight at UTC+8
+    empty = [(0, 5, next_day.replace(tzinfo=dt.timezone.utc), None), (0, 6, next_day.replace(tzinfo=dt.timezone.utc), "")]
+    rows = [message(0, late, 7, 1), message(1, next_day, 7, 1), message(2, next_day, 8, 2), message(3, late, 0, None), message(4, late, 7, 1), *empty]
+    log = spark.createDataFrame(rows, "log_partition int, log_offset long, arrival timestamp, value string")
+    log.write.parquet(f"{scratch}/full/log_records.parquet")
+    log.limit(0).write.parquet(f"{scratch}/none/log_records.parquet")
+    given, load = {}, loads.load_log_day
+
+    def recorded(raw, day, table, invalid):
+        given[day.day] = sorted(r.log_offset for r in raw.collect())
+        load(raw, day, table, invalid)
+        given["invalid"] = sorted((r.load_day.day, r.log_offset) for r in spark.table(invalid).collect())
+
+    monkeypatch.setattr(loads, "load_log_day", recorded)
+    report = sorted(tuple(r) for r in loads.log_daily_load_job(spark, f"{scratch}/full").collect())
+    assert given == {1: [0, 3, 4], 2: [1, 2, 5, 6], "invalid": [(1, 3), (2, 5), (2, 6)]}
+    assert report == [(dt.date(2025, 6, 1), dt.date(2025, 6, 1), 1, 1, 1), (dt.date(2025, 6, 2), dt.date(2025, 6, 1), 1, 2, 2)]
+    assert loads.log_daily_load_job(spark, f"{scratch}/none").count() == 0
+
+
 def test_roster_files_are_added_to_what_the_table_holds(spark, scratch):
     database = unique_name("files")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
