@@ -1,6 +1,7 @@
 """Incremental loads, word weights, recommendations, yearly reviews and forecasts, on small rows made up for the tests."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -178,6 +179,22 @@ def test_yearly_review_by_hand(spark):
     assert found == {9: (2025, 2, 15.5, 10.0, 2, "B", 0.5), 8: (2025, 1, 1.0, 1.0, 2, None, 0.0)}
 
 
+def test_yearly_review_of_ties_repeated_lines_and_nulls(spark):
+    day = dt.date
+    orders = spark.createDataFrame([
+        (1, 9, day(2025, 7, 1), 4.0), (2, 9, day(2025, 3, 1), 1.0), (3, 9, day(2025, 7, 2), 2.0), (4, 9, day(2025, 3, 2), 3.0), (5, 9, day(2024, 5, 1), 7.0),
+        (6, 8, day(2025, 1, 1), 10.0), (7, 8, None, 1.0), (8, 8, day(2025, 2, 1), None),
+    ], "o_orderkey long, o_custkey long, o_orderdate date, o_totalprice double")
+    lines = spark.createDataFrame([(1, 1, 2.0), (1, 1, 2.0), (2, 2, 3.0), (2, 4, 9.0), (3, 3, 1.0), (6, None, 5.0), (7, 1, 5.0)], "l_orderkey long, l_partkey long, l_quantity double")
+    part = spark.createDataFrame([(1, "b"), (2, "B"), (3, "B"), (4, None)], "p_partkey long, p_type string")
+    found = yearly_reviews(orders, lines, part)
+    assert {tuple(r) for r in found.collect()} == {(9, 2025, 4, 10.0, 4.0, 3, "B", 0.0), (9, 2024, 1, 7.0, 7.0, 5, None, 0.0), (8, 2025, 1, 10.0, 10.0, 1, None, 0.0)}
+    # Nothing is added up by part or month first, which would move nearly every row once more.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    groups = {tuple(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Aggregate \[(customer[^\]]*)\]", plan)}
+    assert groups == {("customer", "year"), ("customer", "year", "p_type")}
+
+
 def test_forecasts_follow_a_season_and_a_trend_and_ignore_chance():
     months = np.arange(72)
     season = 100 + 50 * np.sin(months * np.pi / 6)
