@@ -18,6 +18,10 @@ LOG_ACTIONS = (
     "Register", "Login", "View", "Click", "Double_Click", "Buy",
     "Shopping_Car", "Add", "Edit", "Delete", "Comment", "Logout",
 )
+# A line with seven fields, two numbers and a known action; the second form only has numbers that surely fit a BIGINT.
+VALID_LINE, LINE_IN_RANGE = (
+    rf"^(?:[^\t]*\t){{3}}{number}\t{number}\t[^\t]*\t(?:{'|'.join(LOG_ACTIONS)})\z" for number in ("[0-9]{1,19}", "(?:[0-9]{1,18}|[0-8][0-9]{18})")
+)
 FIELD_NAMES = ("ip", "region", "local_time", "epoch_ms", "user_id", "site", "action")
 UTC8_OFFSET_MS = 8 * 3600 * 1000
 DAY_MS = 86_400_000
@@ -57,14 +61,8 @@ def parsed_log_columns(value: Column) -> dict[str, Column]:
     fields = log_fields(value)
     epoch_ms = unsigned_long19(F.get(fields, 3))
     user_id = unsigned_long19(F.get(fields, 4))
-    action = F.get(fields, 6)
-    valid = (
-        value.isNotNull()
-        & (F.size(fields) == 7)
-        & epoch_ms.isNotNull()
-        & user_id.isNotNull()
-        & action.isin(*LOG_ACTIONS)
-    )
+    # One look at the whole line settles nearly all of them: a filter splits the line anew for each field that it names.
+    valid = value.rlike(LINE_IN_RANGE) | (value.rlike(VALID_LINE) & epoch_ms.isNotNull() & user_id.isNotNull())
     return {
         "ip": F.get(fields, 0),
         "region": F.get(fields, 1),
@@ -73,6 +71,6 @@ def parsed_log_columns(value: Column) -> dict[str, Column]:
         "event_time": epoch_ms_to_time(epoch_ms),
         "user_id": user_id,
         "site": F.get(fields, 5),
-        "action": action,
+        "action": F.get(fields, 6),
         "valid": F.coalesce(valid, F.lit(False)),
     }

@@ -1,6 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.functions.logs import LOG_ACTIONS
 from kiln.operators import logs as lg
 from kiln.plans import logs as plans
 from tests.duckdb_compare import assert_matches_sql
@@ -36,6 +39,25 @@ def lines_df(spark, lines):
     )
 
 
+def test_valid_lines_are_told_by_one_look_at_the_line(spark):
+    """Lines made up for the test, with numbers around the greatest BIGINT, odd blanks and missing or extra fields."""
+    numbers = ["0", "7", "9" * 18, "8" * 19, "0" * 18 + "1", str(2**63 - 1), str(2**63), "9" * 19, "1" * 20, "", "-1", "+1", " 1", "1.0", "\u0661"]
+    lines = [f"ip\t\t\t{a}\t{b}\tsite\tBuy" for a in numbers for b in numbers]
+    lines += [f"i\np\t北京\t\t1\t2\t{site}\t{action}" for site in ("", "a\nb", "a\tb") for action in ("View", "view", "View ", "View\n", "View\r", "View\tView", "Buy|View", "")]
+    lines += [None, "", "\t" * 6, "1\t2\tBuy", "x\tip\t\t\t1\t2\tsite\tBuy"]
+
+    def valid(line):
+        f = (line or "").split("\t")
+        return len(f) == 7 and all(re.fullmatch("[0-9]{1,19}", n) and int(n) < 2**63 for n in f[3:5]) and f[6] in LOG_ACTIONS
+
+    df = spark.createDataFrame([(0, i, line) for i, line in enumerate(lines)], "log_partition int, log_offset long, value string")
+    events = lg.valid_events(df)
+    expected = {i: tuple(map(int, line.split("\t")[3:5])) for i, line in enumerate(lines) if valid(line)}
+    assert {r.log_offset: (r.event_ms, r.user_id) for r in events.collect()} == expected and len(expected) > 36
+    assert {r.log_offset for r in lg.malformed_messages(df).collect()} == set(range(len(lines))) - set(expected)
+    assert "Filter coalesce((RLIKE(value" in events._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_filter_and_parse_rules(spark):
     base = "1.2.3.4\t北京\t2025-06-06 11:52:18\t1749181938662\t7385912606247310221\t%s\t%s"
     lines = [base % ("shop.example", "Shopping_Car"), base % ("BuyNow.example", "View"), base % ("shop.example", "buy"),
